@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ def _cols(cols: Sequence[ColumnLike]) -> list[Column]:
 
 
 def with_dense_index(df: DataFrame, order_by: Sequence[ColumnLike], name: str,
-                     start: int = 1, partitions: int | None = None) -> DataFrame:
+                     start: int = 1, partitions: int | None = None,
+                     transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``name`` numbering rows start, start+1, ... in ascending ``order_by``.
 
     A global ``row_number()`` window would pull every row into one task. Here
@@ -29,13 +30,19 @@ def with_dense_index(df: DataFrame, order_by: Sequence[ColumnLike], name: str,
     offsets added to each position. Rows that tie on ``order_by`` get
     consecutive numbers in an unspecified order, so ``order_by`` should be a
     total order or ties should be interchangeable.
+
+    ``transform``, a row-wise projection, runs after the sort and before the
+    checkpoint: the range sampling then reads only the order columns, and the
+    projection's work is done once, spread over all range partitions.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or target_partitions(spark)
     order = _cols(order_by)
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_ix_part", F.spark_partition_id())
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if transform is not None:
+        ordered = transform(ordered)
+    tagged = (ordered.withColumn("_ix_part", F.spark_partition_id())
               .withColumn("_ix_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33))
               .checkpoint(eager=True))

@@ -27,17 +27,17 @@ CLEAN_COLUMNS = (
 _MEASURES = ("sales", "discount", "profit", "shipping_cost")
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, keep_raw=("order_id", "order_date", "ship_date")) -> DataFrame:
     """Every landed line with cleaned cells, without ``seq``.
 
-    Keeps the delivery metadata and the raw date and order id text (prefixed
-    ``raw_``) so the same frame feeds the cleaned rows and the quarantine.
+    Keeps the delivery metadata and the raw text of the ``keep_raw`` cells
+    (prefixed ``raw_``) so one frame can feed cleaned rows and reports on the
+    original cells.
     """
     cells = {c: null_if_token(F.col(c)) for c in EXPORT_COLUMNS}
-    out = {c: F.col(c) for c in DELIVERY_COLUMNS}
-    out["raw_order_id"] = F.col("order_id")
-    out["raw_order_date"] = F.col("order_date")
-    out["raw_ship_date"] = F.col("ship_date")
+    out = {c: F.col(c) for c in DELIVERY_COLUMNS + (("seq",) if "seq" in raw.columns else ())}
+    for c in keep_raw:
+        out[f"raw_{c}"] = F.col(c)
     for c in EXPORT_COLUMNS:
         if c in ("order_date", "ship_date"):
             out[c] = parse_export_date(cells[c])
@@ -53,9 +53,15 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     return raw.select(*[col.alias(name) for name, col in out.items()])
 
 
-def numbered_lines(raw: DataFrame) -> DataFrame:
-    """Typed lines with ``seq``, numbering all landed lines from 1 in file order."""
-    return with_dense_index(typed_lines(raw), list(FILE_ORDER), "seq")
+def numbered_lines(raw: DataFrame, keep_raw=()) -> DataFrame:
+    """Typed lines with ``seq``, numbering all landed lines from 1 in file order.
+
+    The raw lines are numbered first, so the range sampling reads only the
+    three order columns, and the cleaning then runs once, spread over all the
+    range partitions.
+    """
+    return with_dense_index(raw, list(FILE_ORDER), "seq",
+                            transform=lambda ordered: typed_lines(ordered, keep_raw))
 
 
 def clean_rows(numbered: DataFrame) -> DataFrame:

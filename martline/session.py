@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,16 +36,19 @@ def build_session(master: str | None = None, app_name: str = "martline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or keep state write below it. It is read
-    from the session and never invented here: a machine-local folder would
-    not survive the loss of an executor.
+    Jobs that must cut lineage or keep state write below it. It is read from
+    the session. Only a single-machine session (``local`` master) without the
+    setting gets a fresh folder of its own, since there the machine's disk is
+    the whole cluster; on a cluster a missing setting is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
-    spark.sparkContext.setCheckpointDir(path)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
+        path = tempfile.mkdtemp(prefix="martline-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
