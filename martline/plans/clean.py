@@ -53,7 +53,10 @@ def typed_lines(raw: DataFrame, keep_raw=("order_id", "order_date", "ship_date")
     return raw.select(*[col.alias(name) for name, col in out.items()])
 
 
-def numbered_lines(raw: DataFrame, keep_raw=()) -> DataFrame:
+QUARANTINE_RAW = ("order_id", "order_date", "ship_date")
+
+
+def numbered_lines(raw: DataFrame, keep_raw=QUARANTINE_RAW) -> DataFrame:
     """Typed lines with ``seq``, numbering all landed lines from 1 in file order.
 
     The raw lines are numbered first, so the range sampling reads only the
