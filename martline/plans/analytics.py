@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.calendar import delivery_days
 from martline.operators.keys import with_dense_index
+from martline.plans.star import STAR_BUILD_SQL as _STAR
 from martline.plans.star import StarDimensions, build_dimensions, resolve_lines
 from martline.sources.tables import source_tables
 
@@ -321,3 +322,79 @@ def category_mix_by_market(spark: SparkSession, folder: str) -> DataFrame:
     # one row per (market, pair): the market total is a window over that small aggregate
     market_total = F.sum("sales").over(Window.partitionBy("market"))
     return per.withColumn("share", _ratio(F.col("sales"), market_total))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+
+
+MONTHLY_SALES_BY_CATEGORY_SQL = _STAR + """
+SELECT CAST(order_date_key / 10000 AS INTEGER) AS year,
+  CAST(order_date_key // 100 % 100 AS INTEGER) AS month, p.category, count(*) AS lines,
+  CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(sales) AS DECIMAL(22,2)) AS sales,
+  CAST(sum(profit) AS DECIMAL(22,2)) AS profit
+FROM f_sales f JOIN d_product p USING (product_key) GROUP BY ALL
+"""
+
+DISCOUNT_BAND_PROFITABILITY_SQL = _STAR + """
+SELECT CASE WHEN discount = 0 THEN 'none' WHEN discount <= 0.2 THEN 'low'
+            WHEN discount <= 0.4 THEN 'mid' ELSE 'high' END AS band,
+  count(*) AS lines, CAST(sum(sales) AS DECIMAL(22,2)) AS sales,
+  CAST(sum(profit) AS DECIMAL(22,2)) AS profit, count(*) FILTER (WHERE profit < 0) AS loss_lines
+FROM f_sales GROUP BY ALL
+"""
+
+DELIVERY_DAYS_BY_SHIPMODE_SQL = _STAR + """
+SELECT ship_mode, order_priority, count(*) AS lines, avg(delivery_days) AS avg_days,
+  min(delivery_days) AS min_days, max(delivery_days) AS max_days,
+  count(*) FILTER (WHERE delivery_days = 0) AS same_day_lines
+FROM f_sales JOIN d_shipmode USING (ship_mode_key) GROUP BY ALL
+"""
+
+WEEKDAY_SALES_SQL = _STAR + """
+SELECT d.day_of_week, d.day_name, d.is_weekend, count(*) AS lines,
+  count(DISTINCT order_id) AS orders, CAST(sum(sales) AS DECIMAL(22,2)) AS sales
+FROM f_sales f JOIN d_date d ON d.date_key = f.order_date_key GROUP BY ALL
+"""
+
+TOP_CUSTOMERS_BY_MARKET_SQL = _STAR + """
+SELECT market, CAST(rank AS INTEGER) AS rank, customer_id, sales FROM (
+  SELECT market, customer_id, sales,
+    row_number() OVER (PARTITION BY market ORDER BY sales DESC, customer_id COLLATE C) AS rank
+  FROM (SELECT l.market, c.customer_id, CAST(sum(f.sales) AS DECIMAL(22,2)) AS sales
+        FROM f_sales f JOIN d_location l USING (location_key) JOIN d_customer c USING (customer_key)
+        GROUP BY ALL) t) r
+WHERE rank <= 10
+"""
+
+LOSS_MAKING_PRODUCTS_SQL = """
+SELECT l.product_id, p.product_name, count(*) AS lines, CAST(sum(sales) AS DECIMAL(22,2)) AS sales,
+  CAST(sum(profit) AS DECIMAL(22,2)) AS profit, avg(CAST(discount AS DOUBLE)) AS avg_discount
+FROM db_order_lines l LEFT JOIN db_products p USING (product_id)
+GROUP BY l.product_id, p.product_name HAVING sum(profit) < 0
+"""
+
+ORDER_SIZE_DISTRIBUTION_SQL = """
+SELECT lines, count(*) AS orders, avg(value) AS avg_value FROM (
+  SELECT o.order_id, count(l.line_id) AS lines, COALESCE(sum(l.sales), 0) AS value
+  FROM db_orders o LEFT JOIN db_order_lines l USING (order_id) GROUP BY o.order_id) t
+GROUP BY lines
+"""
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM db_orders),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+  count(*) AS customers, s.cohort_size
+FROM m JOIN c USING (customer_id) JOIN s USING (cohort_month) GROUP BY ALL
+"""
+
+REPEAT_PURCHASE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, order_date FROM db_orders),
+g AS (SELECT customer_id, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)
+        AS gap FROM d)
+SELECT customer_id, count(*) AS order_days, avg(gap) AS avg_gap, CAST(min(gap) AS INTEGER) AS min_gap,
+  CAST(max(gap) AS INTEGER) AS max_gap
+FROM g GROUP BY customer_id HAVING count(*) >= 2
+"""

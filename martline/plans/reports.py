@@ -15,6 +15,8 @@ from martline.operators.history import point_in_time_key, scd2_versions
 from martline.operators.keys import first_by_key
 from martline.operators.quality import duplicate_keys, null_counts, orphans, too_wide
 from martline.operators.text import fold_accents_case
+from martline.plans.clean import CLEAN_EXTRACT_SQL as _CLEAN
+from martline.plans.clean import TYPED_LINES_SQL as _TYPED
 from martline.plans.clean import (
     CLEAN_COLUMNS, clean_extract, numbered_lines, read_export, typed_lines)
 from martline.sources.export import EXPORT_COLUMNS, check_required, header_map
@@ -273,3 +275,37 @@ def fact_dates_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
     which = F.concat_ws(", ", F.when(out_order, F.lit("order")), F.when(out_ship, F.lit("ship")))
     return (lines.filter(out_order | out_ship)
             .select("line_id", "order_id", "order_date", "ship_date", which.alias("which")))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+
+
+LATE_ROWS_SQL = f"""
+SELECT src_file, src_line, order_id, order_date, CAST(loaded_at AS DATE) AS delivery_date,
+  CAST(CAST(loaded_at AS DATE) - order_date AS INTEGER) AS days_late
+FROM ({_TYPED}) t WHERE order_date IS NOT NULL AND CAST(loaded_at AS DATE) - order_date > 30
+"""
+
+SHIP_BEFORE_ORDER_LINES_SQL = f"""
+SELECT seq, order_id, order_date, ship_date, CAST(order_date - ship_date AS INTEGER) AS days_early
+FROM ({_CLEAN}) c WHERE ship_date < order_date
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT row_id, order_id, product_id, count(*) AS copies, count(DISTINCT src_file) AS files,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM extract_lines
+GROUP BY row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
+  city, state, country, postal_code, region, market, product_id, category, sub_category,
+  product_name, sales, quantity, discount, profit, shipping_cost, order_priority
+HAVING count(*) > 1
+"""
+
+FACT_DATES_OUTSIDE_CALENDAR_SQL = """
+WITH b AS (SELECT min(order_date) AS lo, max(ship_date) AS hi FROM db_orders)
+SELECT l.line_id, l.order_id, o.order_date, o.ship_date,
+  concat_ws(', ', CASE WHEN o.order_date NOT BETWEEN b.lo AND b.hi THEN 'order' END,
+                  CASE WHEN o.ship_date NOT BETWEEN b.lo AND b.hi THEN 'ship' END) AS which
+FROM db_order_lines l JOIN db_orders o USING (order_id) CROSS JOIN b
+WHERE o.order_date NOT BETWEEN b.lo AND b.hi OR o.ship_date NOT BETWEEN b.lo AND b.hi
+"""

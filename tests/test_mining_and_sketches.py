@@ -41,7 +41,7 @@ def test_heavy_hitters_error_bound(spark):
     assert 50 - n / 21 <= got.get("warm", 0) <= 50
 
 
-def test_top_products_contract_bounds(spark, data_root):
+def test_top_products_error_bounds(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     lines = clean.clean_extract(spark, folder).filter(F.col("product_id").isNotNull())
     n = lines.count()
