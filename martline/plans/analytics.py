@@ -1,8 +1,10 @@
-"""Analytics over the star schema and the order-entry tables.
+"""Analytics over the sales fact and the order-entry tables.
 
-The fact rows here skip the surrogate ``sales_key`` numbering, which no
-aggregate needs. Year, quarter and month are read from the integer date keys
-(yyyymmdd), so the calendar joins only where its names are wanted.
+Fact analytics read :func:`martline.plans.star.fact_view`: the lines the
+sales fact keeps, carrying their product, customer version, place and ship
+mode attributes. Grouping by attributes needs no surrogate keys, so no
+dimension is numbered unless a result shows its key. Year, quarter and month
+come from the integer order date key (yyyymmdd).
 """
 
 from __future__ import annotations
@@ -10,31 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martline.functions.calendar import delivery_days
+from martline.functions.calendar import calendar_columns
 from martline.operators.keys import with_dense_index
 from martline.plans.star import STAR_BUILD_SQL as _STAR
-from martline.plans.star import StarDimensions, build_dimensions, resolve_lines
+from martline.plans.star import (
+    dim_product_from, fact_view)
 from martline.sources.tables import source_tables
 
 MONEY = "decimal(22,2)"
 
 
-def fact_rows(resolved: DataFrame) -> DataFrame:
-    """Fact rows without the sales key: every line whose lookups all succeeded."""
-    ok = F.col("_in_calendar")
-    for c in ("product_key", "customer_key", "location_key", "ship_mode_key"):
-        ok = ok & F.col(c).isNotNull()
-    return resolved.filter(ok).select(
-        "order_id", "product_key", "customer_key", "location_key", "ship_mode_key",
-        "order_date_key", "ship_date_key", "sales", "quantity",
-        F.col("discount").cast("decimal(6,4)").alias("discount"), "profit", "shipping_cost",
-        delivery_days(F.col("order_date"), F.col("ship_date")).cast("int").alias("delivery_days"))
-
-
-def star(spark: SparkSession, folder: str) -> tuple[DataFrame, StarDimensions]:
-    src = source_tables(spark, folder)
-    dims = build_dimensions(spark, src)
-    return fact_rows(resolve_lines(src, dims)), dims
+def facts(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_view(source_tables(spark, folder))
 
 
 def _year(key: str = "order_date_key"):
@@ -53,31 +42,25 @@ def _sum_money(c: str):
     return F.sum(c).cast(MONEY)
 
 
+def _ratio(num, den):
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
 def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    return (facts.join(dims.dim_product.select("product_key", "category"), "product_key")
+    return (facts(spark, folder)
             .groupBy(_year().alias("year"), _month().alias("month"), "category")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("quantity"),
                  _sum_money("sales").alias("sales"), _sum_money("profit").alias("profit")))
 
 
-def _ratio(num, den):
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
 def profit_margin_by_market_segment(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    out = (facts.join(dims.dim_location.select("location_key", "market"), "location_key")
-           .join(dims.dim_customer.select("customer_key", "segment"), "customer_key")
-           .groupBy("market", "segment")
+    out = (facts(spark, folder).groupBy("market", "segment")
            .agg(_sum_money("sales").alias("sales"), _sum_money("profit").alias("profit")))
     return out.withColumn("margin", _ratio(F.col("profit"), F.col("sales")))
 
 
 def delivery_days_by_shipmode(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    return (facts.join(dims.dim_shipmode, "ship_mode_key")
-            .groupBy("ship_mode", "order_priority")
+    return (facts(spark, folder).groupBy("ship_mode", "order_priority")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.avg("delivery_days").cast("double").alias("avg_days"),
                  F.min("delivery_days").alias("min_days"), F.max("delivery_days").alias("max_days"),
@@ -87,10 +70,8 @@ def delivery_days_by_shipmode(spark: SparkSession, folder: str) -> DataFrame:
 def top_customers_by_market(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` best customers per market by sales; the per-market limit runs partially
     before the shuffle, so no market's customers gather in one task."""
-    facts, dims = star(spark, folder)
-    per_customer = (facts.join(dims.dim_location.select("location_key", "market"), "location_key")
-                    .join(dims.dim_customer.select("customer_key", "customer_id"), "customer_key")
-                    .groupBy("market", "customer_id").agg(_sum_money("sales").alias("sales")))
+    per_customer = (facts(spark, folder).groupBy("market", "customer_id")
+                    .agg(_sum_money("sales").alias("sales")))
     w = Window.partitionBy("market").orderBy(F.col("sales").desc(), F.col("customer_id"))
     return (per_customer.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= n).select("market", "rank", "customer_id", "sales"))
@@ -101,21 +82,15 @@ def discount_band(c):
 
 
 def discount_band_profitability(spark: SparkSession, folder: str) -> DataFrame:
-    facts, _ = star(spark, folder)
-    return (facts.groupBy(discount_band(F.col("discount")).alias("band"))
+    return (facts(spark, folder).groupBy(discount_band(F.col("discount")).alias("band"))
             .agg(F.count(F.lit(1)).alias("lines"), _sum_money("sales").alias("sales"),
                  _sum_money("profit").alias("profit"),
                  F.count_if(F.col("profit") < 0).alias("loss_lines")))
 
 
-def _market_year_sales(facts: DataFrame, dims: StarDimensions) -> DataFrame:
-    return (facts.join(dims.dim_location.select("location_key", "market"), "location_key")
-            .groupBy("market", _year().alias("year")).agg(_sum_money("sales").alias("sales")))
-
-
 def yoy_sales_growth_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    yearly = _market_year_sales(facts, dims)
+    yearly = (facts(spark, folder).groupBy("market", _year().alias("year"))
+              .agg(_sum_money("sales").alias("sales")))
     prior = yearly.select("market", (F.col("year") + 1).alias("year"),
                           F.col("sales").alias("prior_sales"))
     out = yearly.join(prior, ["market", "year"], "left")
@@ -126,30 +101,30 @@ def yoy_sales_growth_by_market(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekday_sales(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    days = dims.dim_date.select(F.col("date_key").alias("order_date_key"), "day_of_week",
-                                "day_name", "is_weekend")
-    return (facts.join(days, "order_date_key")
-            .groupBy("day_of_week", "day_name", "is_weekend")
+    """Sales per ordering weekday; the calendar attributes are computed from the date,
+    exactly as the calendar table holds them."""
+    cal = calendar_columns(F.col("order_date"))
+    return (facts(spark, folder)
+            .groupBy(cal["day_of_week"].alias("day_of_week"), cal["day_name"].alias("day_name"),
+                     cal["is_weekend"].alias("is_weekend"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
                  _sum_money("sales").alias("sales")))
 
 
 def product_rank_in_subcategory(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    per_product = (facts.groupBy("product_key").agg(_sum_money("sales").alias("sales"))
-                   .join(dims.dim_product.select("product_key", "category", "sub_category",
-                                                 "product_id"), "product_key"))
+    src = source_tables(spark, folder)
+    per_product = fact_view(src).groupBy("product_id").agg(_sum_money("sales").alias("sales"))
+    keys = dim_product_from(src["products"], src["categories"], src["suppliers"])
+    ranked = per_product.join(keys.select("product_key", "product_id", "category", "sub_category"),
+                              "product_id")
     w = Window.partitionBy("category", "sub_category").orderBy(F.col("sales").desc())
-    return per_product.select("product_key", "category", "sub_category", "product_id", "sales",
-                              F.rank().over(w).cast("int").alias("rank"))
+    return ranked.select("product_key", "category", "sub_category", "product_id", "sales",
+                         F.rank().over(w).cast("int").alias("rank"))
 
 
 def supplier_sales_share(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    per = (facts.join(dims.dim_product.select("product_key", "supplier_name"), "product_key")
-           .groupBy("supplier_name")
-           .agg(F.count_distinct("product_key").alias("products"),
+    per = (facts(spark, folder).groupBy("supplier_name")
+           .agg(F.count_distinct("product_id").alias("products"),
                 _sum_money("sales").alias("sales")))
     # one row per supplier name: the total is a window over that small aggregate
     total = F.sum("sales").over(Window.partitionBy())
@@ -157,10 +132,7 @@ def supplier_sales_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    rows = (facts.join(dims.dim_location.select("location_key", "market"), "location_key")
-            .join(dims.dim_product.select("product_key", "category"), "product_key")
-            .withColumn("year", _year()))
+    rows = facts(spark, folder).withColumn("year", _year())
     out = rows.rollup("market", "category", "year").agg(
         F.count(F.lit(1)).alias("lines"), _sum_money("sales").alias("sales"),
         F.grouping_id().alias("_gid"))
@@ -171,9 +143,8 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarterly_sales_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dims = star(spark, folder)
-    rows = (facts.join(dims.dim_location.select("location_key", "market"), "location_key")
-            .select("market", _year().alias("year"), _quarter().alias("quarter"), "sales"))
+    rows = facts(spark, folder).select("market", _year().alias("year"), _quarter().alias("quarter"),
+                                       "sales")
     wide = rows.groupBy("market", "year").pivot("quarter", [1, 2, 3, 4]).agg(_sum_money("sales"))
     return wide.select("market", "year", *[F.col(str(q)).alias(f"q{q}_sales") for q in (1, 2, 3, 4)])
 
@@ -181,10 +152,7 @@ def quarterly_sales_pivot(spark: SparkSession, folder: str) -> DataFrame:
 def customer_running_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and cumulative sales per customer. The window runs per customer over one row
     per ordering day, so a busy customer costs no more than its number of days."""
-    facts, dims = star(spark, folder)
-    daily = (facts.join(dims.dim_customer.select("customer_key", "customer_id"), "customer_key")
-             .groupBy("customer_id", F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd")
-                      .alias("order_date"))
+    daily = (facts(spark, folder).groupBy("customer_id", "order_date")
              .agg(_sum_money("sales").alias("day_sales")))
     w = (Window.partitionBy("customer_id").orderBy("order_date")
          .rowsBetween(Window.unboundedPreceding, 0))
@@ -193,30 +161,24 @@ def customer_running_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_fact_to_lines(spark: SparkSession, folder: str) -> DataFrame:
     src = source_tables(spark, folder)
-    dims = build_dimensions(spark, src)
-    resolved = resolve_lines(src, dims)
-    facts = fact_rows(resolved)
-    from martline.plans.star import rejects_from
-    rejects = rejects_from(resolved)
+    kept = fact_view(src)
     source = src["order_lines"].groupBy("order_id").agg(
         F.count(F.lit(1)).alias("source_lines"), _sum_money("sales").alias("source_sales"))
-    fact = facts.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_lines"),
-                                         _sum_money("sales").alias("fact_sales"))
-    rej = rejects.groupBy("order_id").agg(F.count(F.lit(1)).alias("rejected_lines"))
-    return (source.join(fact, "order_id", "left").join(rej, "order_id", "left")
-            .select("order_id", "source_lines", "source_sales",
-                    F.coalesce("fact_lines", F.lit(0)).cast("long").alias("fact_lines"),
-                    F.coalesce("fact_sales", F.lit(0)).cast(MONEY).alias("fact_sales"),
-                    F.coalesce("rejected_lines", F.lit(0)).cast("long").alias("rejected_lines")))
+    fact = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_lines"),
+                                        _sum_money("sales").alias("fact_sales"))
+    out = (source.join(fact, "order_id", "left")
+           .select("order_id", "source_lines", "source_sales",
+                   F.coalesce("fact_lines", F.lit(0)).cast("long").alias("fact_lines"),
+                   F.coalesce("fact_sales", F.lit(0)).cast(MONEY).alias("fact_sales")))
+    # every line the fact does not keep is a rejected line
+    return out.withColumn("rejected_lines", (F.col("source_lines") - F.col("fact_lines")).cast("long"))
 
 
 def approx_delivery_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile delivery days per ship mode from a quantile
     sketch; the rank error is at most 1/``accuracy`` of the mode's rows."""
-    facts, dims = star(spark, folder)
     q = F.percentile_approx("delivery_days", [0.5, 0.9, 0.99], accuracy)
-    return (facts.join(dims.dim_shipmode.select("ship_mode_key", "ship_mode"), "ship_mode_key")
-            .groupBy("ship_mode").agg(q.alias("q"))
+    return (facts(spark, folder).groupBy("ship_mode").agg(q.alias("q"))
             .select("ship_mode", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
 
@@ -398,3 +360,77 @@ SELECT customer_id, count(*) AS order_days, avg(gap) AS avg_gap, CAST(min(gap) A
   CAST(max(gap) AS INTEGER) AS max_gap
 FROM g GROUP BY customer_id HAVING count(*) >= 2
 """
+
+_FACT_ATTRS = """
+, fa AS (
+  SELECT f.*, p.product_id, p.category, p.sub_category, p.supplier_name, c.customer_id,
+    c.segment, l.market, CAST(order_date_key / 10000 AS INTEGER) AS year,
+    CAST((order_date_key // 100 % 100 - 1) // 3 + 1 AS INTEGER) AS quarter,
+    CAST(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS order_date
+  FROM f_sales f JOIN d_product p USING (product_key) JOIN d_customer c USING (customer_key)
+  JOIN d_location l USING (location_key))
+"""
+
+PROFIT_MARGIN_BY_MARKET_SEGMENT_SQL = _STAR + _FACT_ATTRS + """
+SELECT market, segment, CAST(sum(sales) AS DECIMAL(22,2)) AS sales,
+  CAST(sum(profit) AS DECIMAL(22,2)) AS profit,
+  CASE WHEN sum(sales) <> 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) END AS margin
+FROM fa GROUP BY ALL
+"""
+
+YOY_SALES_GROWTH_BY_MARKET_SQL = _STAR + _FACT_ATTRS + """
+, y AS (SELECT market, year, CAST(sum(sales) AS DECIMAL(22,2)) AS sales FROM fa GROUP BY ALL)
+SELECT a.market, a.year, a.sales, b.sales AS prior_sales,
+  CASE WHEN b.sales <> 0 THEN CAST(a.sales - b.sales AS DOUBLE) / CAST(b.sales AS DOUBLE) END AS growth
+FROM y a LEFT JOIN y b ON b.market = a.market AND b.year = a.year - 1
+"""
+
+SALES_ROLLUP_SQL = _STAR + _FACT_ATTRS + """
+SELECT CAST(CASE grouping(market, category, year) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1
+            ELSE 0 END AS INTEGER) AS level,
+  market, category, year, count(*) AS lines, CAST(sum(sales) AS DECIMAL(22,2)) AS sales
+FROM fa GROUP BY ROLLUP (market, category, year)
+"""
+
+QUARTERLY_SALES_PIVOT_SQL = _STAR + _FACT_ATTRS + """
+SELECT market, year,
+  CAST(sum(sales) FILTER (WHERE quarter = 1) AS DECIMAL(22,2)) AS q1_sales,
+  CAST(sum(sales) FILTER (WHERE quarter = 2) AS DECIMAL(22,2)) AS q2_sales,
+  CAST(sum(sales) FILTER (WHERE quarter = 3) AS DECIMAL(22,2)) AS q3_sales,
+  CAST(sum(sales) FILTER (WHERE quarter = 4) AS DECIMAL(22,2)) AS q4_sales
+FROM fa GROUP BY ALL
+"""
+
+SUPPLIER_SALES_SHARE_SQL = _STAR + _FACT_ATTRS + """
+SELECT supplier_name, count(DISTINCT product_key) AS products,
+  CAST(sum(sales) AS DECIMAL(22,2)) AS sales,
+  CAST(sum(sales) AS DOUBLE) / (SELECT CAST(sum(sales) AS DOUBLE) FROM fa) AS share
+FROM fa GROUP BY ALL
+"""
+
+PRODUCT_RANK_IN_SUBCATEGORY_SQL = _STAR + _FACT_ATTRS + """
+SELECT product_key, category, sub_category, product_id, sales,
+  CAST(rank() OVER (PARTITION BY category, sub_category ORDER BY sales DESC) AS INTEGER) AS rank
+FROM (SELECT product_key, category, sub_category, product_id,
+        CAST(sum(sales) AS DECIMAL(22,2)) AS sales FROM fa GROUP BY ALL) t
+"""
+
+CUSTOMER_RUNNING_SALES_SQL = _STAR + _FACT_ATTRS + """
+SELECT customer_id, order_date, day_sales,
+  CAST(sum(day_sales) OVER (PARTITION BY customer_id ORDER BY order_date
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS running_sales
+FROM (SELECT customer_id, order_date, CAST(sum(sales) AS DECIMAL(22,2)) AS day_sales
+      FROM fa GROUP BY ALL) t
+"""
+
+RECONCILE_FACT_TO_LINES_SQL = _STAR + """
+SELECT s.order_id, s.source_lines, s.source_sales, COALESCE(f.fact_lines, 0) AS fact_lines,
+  CAST(COALESCE(f.fact_sales, 0) AS DECIMAL(22,2)) AS fact_sales,
+  COALESCE(r.rejected_lines, 0) AS rejected_lines
+FROM (SELECT order_id, count(*) AS source_lines, CAST(sum(sales) AS DECIMAL(22,2)) AS source_sales
+      FROM db_order_lines GROUP BY order_id) s
+LEFT JOIN (SELECT order_id, count(*) AS fact_lines, sum(sales) AS fact_sales
+           FROM f_sales GROUP BY order_id) f USING (order_id)
+LEFT JOIN (SELECT order_id, count(*) AS rejected_lines FROM f_rejects GROUP BY order_id) r
+  USING (order_id)
+"""

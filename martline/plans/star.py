@@ -198,6 +198,56 @@ def first_reasons(rejects: DataFrame, n: int = 10) -> DataFrame:
                       "reason", "rejected_rows")
 
 
+def fact_view(src: dict[str, DataFrame]) -> DataFrame:
+    """The lines the sales fact keeps, with natural attributes instead of surrogate keys.
+
+    The same lookups and checks as the fact: the product must have a category,
+    a customer version must be valid on the order date (earliest start first),
+    the place (city, state, country, market) and the (ship mode, priority)
+    pair must exist, and both dates must lie in the calendar. No dimension is
+    numbered, so analytics that only group by attributes skip that work.
+    """
+    lo, hi = calendar_bounds(src["orders"])
+    cats = src["categories"].select("category_id", F.col("category_name").alias("category"),
+                                    "sub_category")
+    products = (src["products"].join(cats, "category_id", "inner")
+                .join(src["suppliers"].select("supplier_id", "supplier_name"), "supplier_id", "left")
+                .select("product_id", "product_name", "category", "sub_category",
+                        F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name")))
+    first_seen = src["orders"].groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+    versions = scd2_versions(src["customers"].join(first_seen, "customer_id", "inner"),
+                             "customer_id", ["customer_name", "segment"], "order_date", None)
+    places = (src["locations"].select("city", "state", "country", "market").distinct()
+              .withColumn("_place_ok", F.lit(True)))
+    pairs = (src["orders"].select("shipper_id", "order_priority").distinct()
+             .join(src["shippers"], "shipper_id").select("ship_mode", "order_priority").distinct()
+             .withColumn("_ship_ok", F.lit(True)))
+    orders = (src["orders"]
+              .join(src["locations"].select("location_id", "city", "state", "country", "market"),
+                    "location_id", "left")
+              .join(src["shippers"], "shipper_id", "left"))
+    orders = point_in_time_key(orders, versions, "customer_id", "order_date", "valid_from",
+                               as_name="_version_from", carry=("customer_name", "segment"),
+                               tie_break=["customer_name", "segment"])
+    orders = (orders.join(places, ["city", "state", "country", "market"], "left")
+              .join(pairs, ["ship_mode", "order_priority"], "left")
+              .select("order_id", "customer_id", "segment", "order_date", "ship_date", "market",
+                      "ship_mode", "order_priority", "_version_from", "_place_ok", "_ship_ok"))
+    lines = src["order_lines"].join(products, "product_id", "left")
+    resolved = lines.join(orders, "order_id", "left")
+    lo_c, hi_c = F.lit(lo), F.lit(hi)
+    keep = (F.col("category").isNotNull() & F.col("_version_from").isNotNull()
+            & F.col("_place_ok").isNotNull() & F.col("_ship_ok").isNotNull()
+            & F.col("order_date").between(lo_c, hi_c) & F.col("ship_date").between(lo_c, hi_c))
+    return resolved.filter(keep).select(
+        "line_id", "order_id", "product_id", "product_name", "category", "sub_category",
+        "supplier_name", "customer_id", "segment", "market", "ship_mode", "order_priority",
+        "order_date", date_key(F.col("order_date")).cast("int").alias("order_date_key"),
+        "sales", "quantity", F.col("discount").cast("decimal(6,4)").alias("discount"), "profit",
+        "shipping_cost",
+        delivery_days(F.col("order_date"), F.col("ship_date")).cast("int").alias("delivery_days"))
+
+
 # Jobs over a folder of stored tables ------------------------------------------------
 
 def _dims(spark: SparkSession, folder: str):
