@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.schemas import TableSpec
@@ -58,12 +58,9 @@ def too_wide(df: DataFrame, id_col: str, widths: dict[str, int]) -> DataFrame:
             .select(id_col, "e.column_name", "e.value", "e.length"))
 
 
-def spec_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows of a table breaking its spec: a null in a NOT NULL column or a too wide value.
-
-    Returns the table's key and a reason per violation.
-    """
-    key = list(spec.key)
+def violation_reason(df: DataFrame, spec: TableSpec) -> Column:
+    """Why a row breaks its table spec: NOT NULL columns that are null and values too
+    wide, joined with ', '; empty text when the row is fine."""
     checks = []
     for c in spec.columns:
         if c.name not in df.columns:
@@ -73,5 +70,10 @@ def spec_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
         if c.width is not None:
             checks.append(F.when(F.length(c.name) > c.width,
                                  F.lit(f"{c.name} longer than {c.width}")))
-    reason = F.concat_ws(", ", *checks)
-    return (df.select(*key, reason.alias("reason")).filter(F.col("reason") != ""))
+    return F.concat_ws(", ", *checks)
+
+
+def spec_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of a table breaking its spec, with the table's key and the reason."""
+    return (df.select(*spec.key, violation_reason(df, spec).alias("reason"))
+            .filter(F.col("reason") != ""))

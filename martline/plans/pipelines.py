@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.quality import orphans, spec_violations
+from martline.operators.quality import orphans, violation_reason
 from martline.plans.clean import clean_rows, invalid_date_cells, numbered_lines, read_export
 from martline.plans.normalized import NormalizedModel, build_normalized
 from martline.plans.reports import FOREIGN_KEYS
@@ -27,46 +27,82 @@ class ValidationError(RuntimeError):
     """A built table breaks a declared key, NOT NULL column, width or foreign key."""
 
 
-def validate_normalized(tables: dict[str, DataFrame]) -> None:
-    """Check keys, NOT NULL columns, widths and foreign keys of the eight tables."""
-    problems = []
-    for spec in NORMALIZED:
+def table_checks(tables: dict[str, DataFrame], specs) -> dict[str, dict]:
+    """Row count, repeated keys and spec violations of each table, in one job.
+
+    Each table contributes one aggregate row; the rows are unioned so Spark
+    plans all checks together.
+    """
+    parts = []
+    for spec in specs:
         df = tables[spec.name]
-        dup = df.groupBy(*spec.key).count().filter("count > 1").limit(1).count()
-        if dup:
-            problems.append(f"{spec.name}: repeated key {spec.key}")
-        bad = spec_violations(df, spec).limit(1).collect()
-        if bad:
-            problems.append(f"{spec.name}: {bad[0]['reason']}")
-    for child, fk, parent, pk, key in FOREIGN_KEYS:
-        if orphans(tables[child], fk, tables[parent], pk, key, f"{child}.{fk}").limit(1).count():
-            problems.append(f"{child}.{fk} has no parent in {parent}")
+        key = F.struct(*spec.key)
+        null_key = F.lit(False)
+        for k in spec.key:
+            null_key = null_key | F.col(k).isNull()
+        reason = violation_reason(df, spec)
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"),
+                            F.count_distinct(key).alias("keys"),
+                            F.count_if(null_key).alias("null_keys"),
+                            F.count_if(reason != "").alias("violations"),
+                            F.max(F.when(reason != "", reason)).alias("reason"))
+                     .select(F.lit(spec.name).alias("table_name"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["table_name"]: r.asDict() for r in out.collect()}
+
+
+def orphan_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Children without a parent per foreign key, in one job."""
+    parts = [orphans(tables[child], fk, tables[parent], pk, key, f"{child}.{fk}")
+             .groupBy("fk_column").count()
+             for child, fk, parent, pk, key in FOREIGN_KEYS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["fk_column"]: r["count"] for r in out.collect()}
+
+
+def validate(tables: dict[str, DataFrame], specs, foreign_keys: bool) -> dict[str, int]:
+    """Raise unless keys are unique and present, NOT NULL columns and widths hold, and
+    (optionally) every foreign key finds its parent. Returns row counts."""
+    checks = table_checks(tables, specs)
+    problems = []
+    for name, c in checks.items():
+        if c["keys"] != c["rows"] or c["null_keys"]:
+            problems.append(f"{name}: key not unique")
+        if c["violations"]:
+            problems.append(f"{name}: {c['reason']}")
+    if foreign_keys:
+        problems += [f"{fk} has no parent" for fk, n in orphan_counts(tables).items() if n]
     if problems:
         raise ValidationError("; ".join(problems))
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table used several times (validation, writing, counting)."""
-    return df.checkpoint(eager=True)
+    return {name: c["rows"] for name, c in checks.items()}
 
 
 def load_normalized_model(spark: SparkSession, raw: DataFrame, store: TableStore,
                           run_id: str | None = None) -> tuple[NormalizedModel, DataFrame]:
-    """Build, validate and write the normalized tables and their rejects as one run."""
+    """Build, validate and write the normalized tables and their rejects as one run.
+
+    The tables are written into the new run's folders, which no reader sees
+    until the commit; the written files are validated (keys, NOT NULL
+    columns, widths, foreign keys) and the run is committed only when all of
+    them hold.
+    """
     run_id = run_id or new_run_id()
-    clean = _materialize(clean_rows(numbered_lines(raw)))
-    model = build_normalized(clean)
-    tables = {name: _materialize(df) for name, df in model.tables().items()}
-    validate_normalized(tables)
-    counts = []
-    for name, df in tables.items():
+    model = build_normalized(clean_rows(numbered_lines(raw)))
+    staged = {}
+    for name, df in model.tables().items():
         store.write(name, df, run_id)
-        counts.append((name, spark.read.parquet(store.table_dir(name, run_id)).count()))
+        staged[name] = spark.read.parquet(store.table_dir(name, run_id))
+    counts = validate(staged, NORMALIZED, foreign_keys=True)
     store.write("normalized_rejects", model.rejects, run_id)
-    store.commit(run_id, list(tables) + ["normalized_rejects"])
-    result = NormalizedModel(**{n: store.read(n) for n in tables},
-                             rejects=store.read("normalized_rejects"))
-    return result, spark.createDataFrame(counts, COUNT_SCHEMA)
+    store.commit(run_id, list(staged) + ["normalized_rejects"])
+    result = NormalizedModel(**staged,
+                             rejects=spark.read.parquet(store.table_dir("normalized_rejects", run_id)))
+    rows = [(name, counts[name]) for name in staged]
+    return result, spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
 STAR_ORDER = ("dim_date", "dim_product", "dim_customer", "dim_location", "dim_shipmode")
@@ -87,7 +123,7 @@ def load_star_schema(spark: SparkSession, src: dict[str, DataFrame], store: Tabl
         written = spark.read.parquet(store.table_dir(name, run_id))
         setattr(dims, name, written)
         counts.append((name, written.count()))
-    resolved = _materialize(resolve_lines(src, dims))
+    resolved = resolve_lines(src, dims).checkpoint(eager=True)
     for name, df in (("fact_sales", facts_from(resolved)), ("fact_rejects", rejects_from(resolved))):
         store.write(name, df, run_id)
         counts.append((name, spark.read.parquet(store.table_dir(name, run_id)).count()))
@@ -123,7 +159,7 @@ def extract_to_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_metrics(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """Stage one's load report as (metric, value) rows."""
-    numbered = _materialize(numbered_lines(raw))
+    numbered = numbered_lines(raw)
     clean = clean_rows(numbered)
     model = build_normalized(clean)
     invalid = invalid_date_cells(numbered).agg(F.sum("invalid_cells")).first()[0] or 0

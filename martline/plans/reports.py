@@ -302,10 +302,12 @@ HAVING count(*) > 1
 """
 
 FACT_DATES_OUTSIDE_CALENDAR_SQL = """
-WITH b AS (SELECT min(order_date) AS lo, max(ship_date) AS hi FROM db_orders)
-SELECT l.line_id, l.order_id, o.order_date, o.ship_date,
-  concat_ws(', ', CASE WHEN o.order_date NOT BETWEEN b.lo AND b.hi THEN 'order' END,
-                  CASE WHEN o.ship_date NOT BETWEEN b.lo AND b.hi THEN 'ship' END) AS which
-FROM db_order_lines l JOIN db_orders o USING (order_id) CROSS JOIN b
-WHERE o.order_date NOT BETWEEN b.lo AND b.hi OR o.ship_date NOT BETWEEN b.lo AND b.hi
+WITH b AS (SELECT min(order_date) AS lo, max(ship_date) AS hi FROM db_orders),
+x AS (SELECT l.line_id, l.order_id, o.order_date, o.ship_date,
+        o.order_date NOT BETWEEN (SELECT lo FROM b) AND (SELECT hi FROM b) AS bad_order,
+        o.ship_date NOT BETWEEN (SELECT lo FROM b) AND (SELECT hi FROM b) AS bad_ship
+      FROM db_order_lines l JOIN db_orders o USING (order_id))
+SELECT line_id, order_id, order_date, ship_date,
+  concat_ws(', ', CASE WHEN bad_order THEN 'order' END, CASE WHEN bad_ship THEN 'ship' END) AS which
+FROM x WHERE bad_order OR bad_ship
 """

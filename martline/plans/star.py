@@ -363,9 +363,10 @@ resolved AS (
     sm.ship_mode_key,
     CAST(strftime(l.order_date, '%Y%m%d') AS INTEGER) AS order_date_key,
     CAST(strftime(l.ship_date, '%Y%m%d') AS INTEGER) AS ship_date_key,
-    COALESCE(l.order_date BETWEEN b.lo AND b.hi AND l.ship_date BETWEEN b.lo AND b.hi, false)
+    COALESCE(l.order_date BETWEEN (SELECT lo FROM bounds) AND (SELECT hi FROM bounds)
+             AND l.ship_date BETWEEN (SELECT lo FROM bounds) AND (SELECT hi FROM bounds), false)
       AS in_calendar
-  FROM src_lines l CROSS JOIN bounds b
+  FROM src_lines l
   LEFT JOIN d_product p ON p.product_id = l.product_id
   LEFT JOIN d_shipmode sm ON sm.ship_mode = l.ship_mode AND sm.order_priority = l.order_priority),
 f_sales AS (
