@@ -36,7 +36,7 @@ def scd2_versions(observations: DataFrame, id_col: str, attrs: Sequence[str], da
     if key_name is None:
         return versions
     order = list(key_order or [id_col, "valid_from", *attrs])
-    keyed = with_dense_index(versions, order, key_name)
+    keyed = with_dense_index(versions, order, key_name, costly_input=True)
     return keyed.select(key_name, id_col, *attrs, "valid_from", "valid_to", "is_current")
 
 

@@ -18,7 +18,8 @@ def _cols(cols: Sequence[ColumnLike]) -> list[Column]:
 
 def with_dense_index(df: DataFrame, order_by: Sequence[ColumnLike], name: str,
                      start: int = 1, partitions: int | None = None,
-                     transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                     transform: Callable[[DataFrame], DataFrame] | None = None,
+                     costly_input: bool = False) -> DataFrame:
     """Add ``name`` numbering rows start, start+1, ... in ascending ``order_by``.
 
     A global ``row_number()`` window would pull every row into one task. Here
@@ -34,11 +35,17 @@ def with_dense_index(df: DataFrame, order_by: Sequence[ColumnLike], name: str,
     ``transform``, a row-wise projection, runs after the sort and before the
     checkpoint: the range sampling then reads only the order columns, and the
     projection's work is done once, spread over all range partitions.
+
+    The range sampling evaluates the input once more before the shuffle; for
+    an input that is costly to compute (joins, aggregates) ``costly_input``
+    checkpoints it first, so both passes read the stored rows.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or target_partitions(spark)
     order = _cols(order_by)
+    if costly_input:
+        df = df.checkpoint(eager=True)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     if transform is not None:
         ordered = transform(ordered)

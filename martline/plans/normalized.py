@@ -33,37 +33,74 @@ def customers(clean: DataFrame) -> DataFrame:
 
 LOCATION_COLUMNS = ("city", "state", "country", "postal_code", "region", "market")
 
+# Each lookup table: its id, and its columns in the order that numbers the ids.
+LOOKUP_TABLES = {
+    "locations": ("location_id", ("country", "city", "state", "postal_code", "region", "market")),
+    "shippers": ("shipper_id", ("ship_mode",)),
+    "suppliers": ("supplier_id", ("supplier_name",)),
+    "categories": ("category_id", ("category_name", "sub_category")),
+}
+_SLOTS = 6
+
+
+def _lookup_entry(name: str, values: list, ok) -> F.Column:
+    padded = values + [F.lit(None).cast("string")] * (_SLOTS - len(values))
+    return F.when(ok, F.struct(F.lit(name).alias("table"),
+                               *[v.alias(f"k{i}") for i, v in enumerate(padded)]))
+
+
+def lookup_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    """Locations, shippers, suppliers and categories from one pass over the extract.
+
+    Every row yields its four candidate tuples (when they fit their columns);
+    one ``distinct`` and one dense numbering, ordered by table and then by the
+    table's own columns, serve all four, and each table's ids restart at 1.
+    The cleaned extract is read once instead of once per table.
+    """
+    place_ok = (_fits("city", 100) & _fits("state", 100) & _fits("country", 100)
+                & (F.col("postal_code").isNull() | (F.length("postal_code") <= 20))
+                & _fits("region", 50) & _fits("market", 20))
+    entries = F.array(
+        _lookup_entry("locations", [F.col(c) for c in LOOKUP_TABLES["locations"][1]], place_ok),
+        _lookup_entry("shippers", [F.col("ship_mode")], _fits("ship_mode", 30)),
+        _lookup_entry("suppliers", [F.col("supplier_name")], _fits("supplier_name", 150)),
+        _lookup_entry("categories", [F.col("category"), F.col("sub_category")],
+                      _fits("category", 50) & _fits("sub_category", 50)))
+    tuples = (clean.select(F.explode(entries).alias("e")).filter(F.col("e").isNotNull())
+              .select("e.*").distinct())
+    numbered = with_dense_index(tuples, ["table"] + [f"k{i}" for i in range(_SLOTS)], "_n",
+                                costly_input=True)
+    # one row per table: bounded
+    firsts = numbered.groupBy("table").agg(F.min("_n").alias("_first"))
+    numbered = numbered.join(F.broadcast(firsts), "table").withColumn(
+        "_id", F.col("_n") - F.col("_first") + 1)
+    out = {}
+    for name, (id_col, cols) in LOOKUP_TABLES.items():
+        rows = numbered.filter(F.col("table") == name)
+        out[name] = rows.select(F.col("_id").alias(id_col),
+                                *[F.col(f"k{i}").alias(c) for i, c in enumerate(cols)])
+    out["locations"] = out["locations"].select("location_id", *LOCATION_COLUMNS)
+    return out
+
 
 def locations(clean: DataFrame) -> DataFrame:
     """Distinct six-part delivery places under dense ids."""
-    places = (clean.select(*LOCATION_COLUMNS).distinct()
-              .filter(_fits("city", 100) & _fits("state", 100) & _fits("country", 100)
-                      & (F.col("postal_code").isNull() | (F.length("postal_code") <= 20))
-                      & _fits("region", 50) & _fits("market", 20)))
-    keyed = with_dense_index(places, ["country", "city", "state", "postal_code", "region",
-                                      "market"], "location_id")
-    return keyed.select("location_id", *LOCATION_COLUMNS)
+    return lookup_tables(clean)["locations"]
 
 
 def shippers(clean: DataFrame) -> DataFrame:
     """Distinct ship modes under dense ids."""
-    modes = clean.select("ship_mode").distinct().filter(_fits("ship_mode", 30))
-    return with_dense_index(modes, ["ship_mode"], "shipper_id").select("shipper_id", "ship_mode")
+    return lookup_tables(clean)["shippers"]
 
 
 def suppliers(clean: DataFrame) -> DataFrame:
     """Distinct supplier names over all cleaned rows under dense ids."""
-    names = clean.select("supplier_name").distinct().filter(_fits("supplier_name", 150))
-    return (with_dense_index(names, ["supplier_name"], "supplier_id")
-            .select("supplier_id", "supplier_name"))
+    return lookup_tables(clean)["suppliers"]
 
 
 def categories(clean: DataFrame) -> DataFrame:
     """Distinct (category, sub-category) pairs under dense ids."""
-    pairs = (clean.select(F.col("category").alias("category_name"), "sub_category").distinct()
-             .filter(_fits("category_name", 50) & _fits("sub_category", 50)))
-    return (with_dense_index(pairs, ["category_name", "sub_category"], "category_id")
-            .select("category_id", "category_name", "sub_category"))
+    return lookup_tables(clean)["categories"]
 
 
 def products(clean: DataFrame, categories_df: DataFrame, suppliers_df: DataFrame) -> DataFrame:
@@ -128,7 +165,7 @@ def flag_lines(clean: DataFrame, orders_df: DataFrame, products_df: DataFrame) -
 def order_lines(flagged: DataFrame) -> DataFrame:
     """Every storable cleaned row, duplicates included, numbered in ``seq`` order."""
     kept = flagged.filter(F.col("_order_ok") & F.col("_product_ok") & F.col("_measure_ok"))
-    return (with_dense_index(kept, ["seq"], "line_id")
+    return (with_dense_index(kept, ["seq"], "line_id", costly_input=True)
             .select("line_id", "order_id", "product_id", "sales", "quantity", "discount",
                     "profit", "shipping_cost"))
 
@@ -165,10 +202,9 @@ class NormalizedModel:
 def build_normalized(clean: DataFrame) -> NormalizedModel:
     """All eight tables and the line rejects from one cleaned extract."""
     cust = customers(clean)
-    locs = locations(clean)
-    ships = shippers(clean)
-    sups = suppliers(clean)
-    cats = categories(clean)
+    lookups = lookup_tables(clean)
+    locs, ships = lookups["locations"], lookups["shippers"]
+    sups, cats = lookups["suppliers"], lookups["categories"]
     prods = products(clean, cats, sups)
     ords = orders(clean, cust, locs, ships)
     flagged = flag_lines(clean, ords, prods)
@@ -200,18 +236,21 @@ def norm_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def norm_products(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_extract(spark, folder)
-    return products(clean, categories(clean), suppliers(clean))
+    lookups = lookup_tables(clean)
+    return products(clean, lookups["categories"], lookups["suppliers"])
 
 
 def norm_orders(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_extract(spark, folder)
-    return orders(clean, customers(clean), locations(clean), shippers(clean))
+    lookups = lookup_tables(clean)
+    return orders(clean, customers(clean), lookups["locations"], lookups["shippers"])
 
 
 def _flagged(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_extract(spark, folder)
-    prods = products(clean, categories(clean), suppliers(clean))
-    ords = orders(clean, customers(clean), locations(clean), shippers(clean))
+    lookups = lookup_tables(clean)
+    prods = products(clean, lookups["categories"], lookups["suppliers"])
+    ords = orders(clean, customers(clean), lookups["locations"], lookups["shippers"])
     return flag_lines(clean, ords, prods)
 
 

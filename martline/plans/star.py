@@ -142,7 +142,7 @@ def _all_keys_present():
 def facts_from(resolved: DataFrame) -> DataFrame:
     """Lines with every key resolved, numbered by order date then line id."""
     kept = resolved.filter(_all_keys_present())
-    keyed = with_dense_index(kept, ["order_date", "line_id"], "sales_key")
+    keyed = with_dense_index(kept, ["order_date", "line_id"], "sales_key", costly_input=True)
     return keyed.select(
         "sales_key", "order_id", "product_key", "customer_key", "location_key", "ship_mode_key",
         "order_date_key", "ship_date_key",
