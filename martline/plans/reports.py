@@ -311,3 +311,102 @@ SELECT line_id, order_id, order_date, ship_date,
   concat_ws(', ', CASE WHEN bad_order THEN 'order' END, CASE WHEN bad_ship THEN 'ship' END) AS which
 FROM x WHERE bad_order OR bad_ship
 """
+
+_NOT_NULL_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("seq", "row_id")]
+
+CHECK_NOT_NULL_SQL = f"""
+WITH clean AS ({_CLEAN}),
+counts AS (SELECT {', '.join(f'count(*) - count({c}) AS {c}' for c in _NOT_NULL_COLUMNS)} FROM clean)
+SELECT column_name, column_name NOT IN ('postal_code', 'supplier_name') AS required,
+  CAST(null_cells AS BIGINT) AS null_cells
+FROM (UNPIVOT counts ON {', '.join(_NOT_NULL_COLUMNS)} INTO NAME column_name VALUE null_cells) u
+"""
+
+
+def _conflict_sql(key: str, columns: dict[str, str]) -> str:
+    parts = []
+    for name, expr in columns.items():
+        parts.append(f"""
+  SELECT v.{key}, '{name}' AS column_name, count(*) AS distinct_values, f.first_value
+  FROM (SELECT DISTINCT {key}, {expr} AS value FROM clean WHERE {key} IS NOT NULL) v
+  JOIN (SELECT {key}, {expr} AS first_value FROM firsts) f USING ({key})
+  GROUP BY v.{key}, f.first_value""")
+    return " UNION ALL ".join(parts)
+
+
+_ORDER_COLUMNS_SQL = {c: (f"strftime({c}, '%Y-%m-%d')" if c.endswith("_date") else c)
+                      for c in ORDER_LEVEL_COLUMNS}
+
+CONFLICTING_ORDER_HEADERS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY seq) AS rn
+                          FROM clean WHERE order_id IS NOT NULL) t WHERE rn = 1),
+per AS ({_conflict_sql('order_id', _ORDER_COLUMNS_SQL)})
+SELECT order_id, column_name, distinct_values, first_value FROM per WHERE distinct_values >= 2
+"""
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""
+WITH clean AS ({_CLEAN}),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY seq) AS rn
+                          FROM clean WHERE product_id IS NOT NULL) t WHERE rn = 1),
+n AS (SELECT product_id, count(*) AS names FROM
+        (SELECT DISTINCT product_id, product_name FROM clean WHERE product_id IS NOT NULL) d
+      GROUP BY product_id),
+c AS (SELECT product_id, count(*) AS categories FROM
+        (SELECT DISTINCT product_id, category, sub_category FROM clean WHERE product_id IS NOT NULL) d
+      GROUP BY product_id)
+SELECT product_id, names, categories, f.product_name AS first_name
+FROM n JOIN c USING (product_id) JOIN firsts f USING (product_id)
+WHERE names > 1 OR categories > 1
+"""
+
+
+def _natural_key_sql(table: str, key: tuple[str, ...], id_col: str) -> str:
+    text = " || '|' || ".join(f"COALESCE(CAST({c} AS VARCHAR), '')" for c in key)
+    return (f"SELECT '{table}' AS table_name, {text} AS key_value, count(*) AS copies, "
+            f"CAST(min({id_col}) AS BIGINT) AS first_id FROM {table} "
+            f"GROUP BY {', '.join(key)} HAVING count(*) > 1")
+
+
+CHECK_NATURAL_KEYS_SQL = " UNION ALL ".join(_natural_key_sql(t, k, i) for t, k, i in NATURAL_KEYS)
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT 'db_{child}.{fk}' AS fk_column, CAST(c.{key} AS VARCHAR) AS child_key, "
+    f"CAST(c.{fk} AS VARCHAR) AS fk_value FROM db_{child} c "
+    f"WHERE c.{fk} IS NOT NULL AND c.{fk} NOT IN (SELECT {pk} FROM db_{parent} WHERE {pk} IS NOT NULL)"
+    for child, fk, parent, pk, key in FOREIGN_KEYS)
+
+_VERSIONS_SQL = f"""
+clean AS ({_CLEAN}),
+firsts AS (SELECT * FROM (SELECT order_id, customer_id, customer_name, segment, order_date,
+             row_number() OVER (PARTITION BY order_id ORDER BY seq) AS rn
+           FROM clean WHERE order_id IS NOT NULL) t
+           WHERE rn = 1 AND customer_id IS NOT NULL AND customer_name IS NOT NULL
+             AND segment IS NOT NULL),
+v AS (SELECT customer_id, customer_name, segment, min(order_date) AS valid_from
+      FROM firsts GROUP BY ALL),
+versions AS (
+  SELECT row_number() OVER (ORDER BY customer_id COLLATE C, valid_from, customer_name COLLATE C,
+      segment COLLATE C) AS version_key, customer_id, customer_name, segment, valid_from,
+    CAST(lead(valid_from) OVER w - 1 AS DATE) AS valid_to,
+    CASE WHEN lead(valid_from) OVER w IS NULL THEN 1 ELSE 0 END AS is_current
+  FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from, customer_name COLLATE C,
+                      segment COLLATE C)),
+pit AS (
+  SELECT c.seq, c.customer_id, c.order_date, c.sales, (
+    SELECT v.version_key FROM versions v
+    WHERE v.customer_id = c.customer_id AND c.order_date >= v.valid_from
+      AND c.order_date <= COALESCE(v.valid_to, DATE '9999-12-31')
+    ORDER BY v.valid_from, v.version_key LIMIT 1) AS version_key
+  FROM clean c)
+"""
+
+CUSTOMER_VERSIONS_FROM_ORDERS_SQL = "WITH " + _VERSIONS_SQL + "SELECT * FROM versions"
+
+POINT_IN_TIME_CUSTOMER_KEYS_SQL = ("WITH " + _VERSIONS_SQL
+                                   + "SELECT seq, customer_id, order_date, version_key FROM pit")
+
+SALES_BY_SEGMENT_AS_OF_ORDER_SQL = "WITH " + _VERSIONS_SQL + """
+SELECT CAST(year(p.order_date) AS INTEGER) AS year, v.segment, count(*) AS lines, sum(p.sales) AS sales
+FROM pit p LEFT JOIN versions v USING (version_key) GROUP BY ALL
+"""

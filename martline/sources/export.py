@@ -14,6 +14,14 @@ EXPORT_COLUMNS = (
     "quantity", "discount", "profit", "shipping_cost", "order_priority",
 )
 
+# The export cells in the order the landed table stores them (market before region).
+LANDED_COLUMNS = (
+    "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
+    "customer_name", "segment", "city", "state", "country", "postal_code", "market", "region",
+    "product_id", "category", "sub_category", "product_name", "sales", "quantity", "discount",
+    "profit", "shipping_cost", "order_priority",
+)
+
 # Delivery metadata carried by every landed line.
 DELIVERY_COLUMNS = ("src_file", "src_line", "loaded_at")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from martline.operators.keys import with_dense_index
 from martline.plans.clean import (
     CLEAN_COLUMNS, FILE_ORDER, clean_rows, rejected_rows, typed_lines)
-from martline.sources.export import EXPORT_COLUMNS, EXPORT_SCHEMA
+from martline.sources.export import EXPORT_COLUMNS, EXPORT_SCHEMA, LANDED_COLUMNS
 from martline.sources.store import TableStore, new_run_id
 
 
@@ -98,7 +98,7 @@ def _cells_key() -> F.Column:
     return F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in EXPORT_COLUMNS])
 
 
-DEDUP_COLUMNS = ("src_file", "src_line", "loaded_at") + EXPORT_COLUMNS
+DEDUP_COLUMNS = ("src_file", "src_line", "loaded_at") + LANDED_COLUMNS
 
 
 def dedup_batch(batch: DataFrame, store: TableStore, run_id: str) -> list[str]:
