@@ -97,6 +97,29 @@ def invalid_date_cells(typed: DataFrame) -> DataFrame:
         F.sum(F.greatest(bad_order, bad_ship)).alias("rows_dropped"))
 
 
+UNNUMBERED_COLUMNS = FILE_ORDER + tuple(c for c in CLEAN_COLUMNS if c != "seq")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer
+    partitions than that (a few large files), since cleaning is CPU bound;
+    a scan that already splits into enough partitions is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def unnumbered_clean_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned lines without ``seq``, keeping the file-order columns instead.
+
+    For jobs that only need "first row" semantics or no order at all, this
+    avoids the global sort behind ``seq``: rows that tie on (loaded_at,
+    src_file, src_line) are copies, so that order picks the same first rows.
+    """
+    typed = typed_lines(spread(raw), keep_raw=())
+    return (typed.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
+            .select(*UNNUMBERED_COLUMNS))
+
+
 def clean_export(raw: DataFrame) -> DataFrame:
     """The cleaned extract of a conformed export frame."""
     return clean_rows(numbered_lines(raw))
@@ -113,6 +136,11 @@ def clean_extract(spark: SparkSession, folder: str) -> DataFrame:
     return clean_export(read_export(spark, folder))
 
 
+def clean_extract_unnumbered(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned extract with file-order columns in place of ``seq``."""
+    return unnumbered_clean_rows(read_export(spark, folder))
+
+
 def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines the cleaning drops because a date cannot be read."""
     return rejected_rows(typed_lines(read_export(spark, folder)))

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.plans.clean import clean_extract
+from martline.plans.clean import clean_extract_unnumbered
 from martline.sources.tables import source_tables
 
 SPLIT = dt.date(2014, 1, 1)
@@ -127,7 +127,7 @@ def sales_forecast_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly 2014 sales per market: the market's 2013 total, grown by the overall
     2012-to-2013 growth, spread over the months by the seasonal shares of all markets
     and years before 2014 (pooled, so one noisy month does not carry over)."""
-    clean = clean_extract(spark, folder).filter(F.col("market").isNotNull())
+    clean = clean_extract_unnumbered(spark, folder).filter(F.col("market").isNotNull())
     monthly = (clean.filter(F.col("order_date") < F.lit(SPLIT))
                .groupBy("market", F.year("order_date").alias("year"),
                         F.month("order_date").alias("m"))

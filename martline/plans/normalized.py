@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 
 from martline.functions.rounding import round_discount, round_money
 from martline.operators.keys import first_by_key, key_map, lookup, with_dense_index
-from martline.plans.clean import CLEAN_EXTRACT_SQL, clean_extract
+from martline.plans.clean import (
+    CLEAN_EXTRACT_SQL, FILE_ORDER, clean_extract, clean_extract_unnumbered)
 
 
 def _fits(c: str, width: int) -> Column:
     return F.col(c).isNotNull() & (F.length(c) <= width)
 
 
+def _first_order(clean: DataFrame) -> list[str]:
+    """``seq`` when the extract is numbered, else the file-order columns (same first rows)."""
+    return ["seq"] if "seq" in clean.columns else list(FILE_ORDER)
+
+
 def customers(clean: DataFrame) -> DataFrame:
     """One row per customer id, named and segmented by its first row."""
     first = first_by_key(clean.filter(F.col("customer_id").isNotNull()),
-                         ["customer_id"], ["seq"], ["customer_name", "segment"])
+                         ["customer_id"], _first_order(clean), ["customer_name", "segment"])
     return first.filter(_fits("customer_id", 20) & _fits("customer_name", 100)
                         & _fits("segment", 20))
 
@@ -105,7 +111,8 @@ def categories(clean: DataFrame) -> DataFrame:
 
 def products(clean: DataFrame, categories_df: DataFrame, suppliers_df: DataFrame) -> DataFrame:
     """First row per product id; category id required, supplier id optional."""
-    first = first_by_key(clean.filter(F.col("product_id").isNotNull()), ["product_id"], ["seq"],
+    first = first_by_key(clean.filter(F.col("product_id").isNotNull()), ["product_id"],
+                         _first_order(clean),
                          ["product_name", "category", "sub_category", "supplier_name"])
     cats = categories_df.select(F.col("category_name").alias("category"), "sub_category",
                                 "category_id")
@@ -127,7 +134,7 @@ def orders(clean: DataFrame, customers_df: DataFrame, locations_df: DataFrame,
     The location is looked up by city, state, country and market only; where
     several ids share them the highest id wins.
     """
-    first = first_by_key(clean.filter(_fits("order_id", 25)), ["order_id"], ["seq"],
+    first = first_by_key(clean.filter(_fits("order_id", 25)), ["order_id"], _first_order(clean),
                          list(ORDER_HEADER))
     places = key_map(locations_df, ["city", "state", "country", "market"], "location_id", "max")
     resolved = lookup(first, places, ["city", "state", "country", "market"], "location_id")
@@ -215,33 +222,33 @@ def build_normalized(clean: DataFrame) -> NormalizedModel:
 # Jobs over a folder of stored tables ------------------------------------------------
 
 def norm_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return customers(clean_extract(spark, folder))
+    return customers(clean_extract_unnumbered(spark, folder))
 
 
 def norm_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return locations(clean_extract(spark, folder))
+    return locations(clean_extract_unnumbered(spark, folder))
 
 
 def norm_shippers(spark: SparkSession, folder: str) -> DataFrame:
-    return shippers(clean_extract(spark, folder))
+    return shippers(clean_extract_unnumbered(spark, folder))
 
 
 def norm_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return suppliers(clean_extract(spark, folder))
+    return suppliers(clean_extract_unnumbered(spark, folder))
 
 
 def norm_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return categories(clean_extract(spark, folder))
+    return categories(clean_extract_unnumbered(spark, folder))
 
 
 def norm_products(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_extract(spark, folder)
+    clean = clean_extract_unnumbered(spark, folder)
     lookups = lookup_tables(clean)
     return products(clean, lookups["categories"], lookups["suppliers"])
 
 
 def norm_orders(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_extract(spark, folder)
+    clean = clean_extract_unnumbered(spark, folder)
     lookups = lookup_tables(clean)
     return orders(clean, customers(clean), lookups["locations"], lookups["shippers"])
 

@@ -192,11 +192,11 @@ def insert_ignore(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFr
 
 def insert_ignore_customers(spark: SparkSession, folder: str) -> DataFrame:
     """db_customers plus the customers of the export it does not hold yet."""
-    from martline.plans.clean import clean_extract
+    from martline.plans.clean import clean_extract_unnumbered
     from martline.plans.normalized import customers
     stored = source_tables(spark, folder)["customers"].select("customer_id", "customer_name",
                                                              "segment")
-    batch = customers(clean_extract(spark, folder))
+    batch = customers(clean_extract_unnumbered(spark, folder))
     return stored.unionByName(insert_ignore(stored, batch, ["customer_id"]))
 
 

@@ -18,7 +18,8 @@ from martline.operators.text import fold_accents_case
 from martline.plans.clean import CLEAN_EXTRACT_SQL as _CLEAN
 from martline.plans.clean import TYPED_LINES_SQL as _TYPED
 from martline.plans.clean import (
-    CLEAN_COLUMNS, clean_extract, numbered_lines, read_export, typed_lines)
+    CLEAN_COLUMNS, FILE_ORDER, clean_extract, clean_extract_unnumbered, numbered_lines, read_export,
+    typed_lines)
 from martline.sources.export import EXPORT_COLUMNS, check_required, header_map
 from martline.sources.tables import read_table, source_tables, table_path
 from martline.plans.star import calendar_bounds
@@ -41,7 +42,7 @@ OPTIONAL_CLEAN_COLUMNS = ("postal_code", "supplier_name")
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per cleaned column, flagging the columns stored as NOT NULL."""
-    clean = clean_extract(spark, folder)
+    clean = clean_extract_unnumbered(spark, folder)
     columns = [c for c in CLEAN_COLUMNS if c not in ("seq", "row_id")]
     return (null_counts(clean, columns)
             .select("column_name",
@@ -99,12 +100,14 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _value_conflicts(clean: DataFrame, key: str, columns: dict) -> DataFrame:
-    """Per key and named value: the count of distinct values (null is one) and the first one."""
+    """Per key and named value: the count of distinct values (null is one) and the first
+    one in file order."""
     cells = F.array(*[F.struct(F.lit(name).alias("column_name"), expr.alias("value"))
                       for name, expr in columns.items()])
-    stacked = clean.select(key, "seq", F.explode(cells).alias("c")).select(
-        key, "seq", "c.column_name", "c.value")
-    per_value = stacked.groupBy(key, "column_name", "value").agg(F.min("seq").alias("first_seq"))
+    order = F.struct(*FILE_ORDER)
+    stacked = clean.select(key, order.alias("_o"), F.explode(cells).alias("c")).select(
+        key, "_o", "c.column_name", "c.value")
+    per_value = stacked.groupBy(key, "column_name", "value").agg(F.min("_o").alias("first_seq"))
     return per_value.groupBy(key, "column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"),
         F.min(F.struct("first_seq", "value")).alias("first"))
@@ -116,7 +119,7 @@ ORDER_LEVEL_COLUMNS = ("customer_id", "order_date", "ship_date", "ship_mode", "c
 
 def conflicting_order_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose lines disagree on a field the load takes from the first line."""
-    clean = clean_extract(spark, folder).filter(F.col("order_id").isNotNull())
+    clean = clean_extract_unnumbered(spark, folder).filter(F.col("order_id").isNotNull())
     columns = {c: (F.date_format(c, "yyyy-MM-dd") if c.endswith("_date") else F.col(c))
                for c in ORDER_LEVEL_COLUMNS}
     out = _value_conflicts(clean, "order_id", columns)
@@ -127,13 +130,13 @@ def conflicting_order_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Product ids carrying more than one name or category pair."""
-    clean = clean_extract(spark, folder).filter(F.col("product_id").isNotNull())
+    clean = clean_extract_unnumbered(spark, folder).filter(F.col("product_id").isNotNull())
     columns = {"names": F.to_json(F.array(F.col("product_name"))),
                "categories": F.to_json(F.array(F.col("category"), F.col("sub_category")))}
     out = _value_conflicts(clean, "product_id", columns)
     wide = out.groupBy("product_id").pivot("column_name", ["names", "categories"]).agg(
         F.first("distinct_values"))
-    first = first_by_key(clean, ["product_id"], ["seq"], ["product_name"])
+    first = first_by_key(clean, ["product_id"], list(FILE_ORDER), ["product_name"])
     return (wide.filter((F.col("names") > 1) | (F.col("categories") > 1))
             .join(first, "product_id")
             .select("product_id", F.col("names").cast("long"), F.col("categories").cast("long"),
@@ -161,8 +164,12 @@ def ship_before_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 # Customer history from the export ---------------------------------------------------
 
 def versions_from_orders(clean: DataFrame) -> DataFrame:
-    """Type 2 customer versions from the name and segment each order's first line carries."""
-    firsts = first_by_key(clean.filter(F.col("order_id").isNotNull()), ["order_id"], ["seq"],
+    """Type 2 customer versions from the name and segment each order's first line carries.
+
+    ``clean`` is the cleaned extract, numbered (``seq``) or not (file-order columns).
+    """
+    order = ["seq"] if "seq" in clean.columns else list(FILE_ORDER)
+    firsts = first_by_key(clean.filter(F.col("order_id").isNotNull()), ["order_id"], order,
                           ["customer_id", "customer_name", "segment", "order_date"])
     observed = firsts.filter(F.col("customer_id").isNotNull()
                              & F.col("customer_name").isNotNull() & F.col("segment").isNotNull())
@@ -171,7 +178,7 @@ def versions_from_orders(clean: DataFrame) -> DataFrame:
 
 
 def customer_versions_from_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return versions_from_orders(clean_extract(spark, folder))
+    return versions_from_orders(clean_extract_unnumbered(spark, folder))
 
 
 def lines_with_versions(clean: DataFrame, carry=()) -> DataFrame:
@@ -188,7 +195,7 @@ def point_in_time_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_segment_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly sales by the segment the customer had when ordering."""
-    clean = clean_extract(spark, folder)
+    clean = clean_extract_unnumbered(spark, folder)
     lines = lines_with_versions(clean, carry=("segment",)).drop(clean["segment"])
     return (lines.groupBy(F.year("order_date").alias("year"), "segment")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")))
