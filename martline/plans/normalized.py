@@ -9,6 +9,7 @@ so a rerun gives the same ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -172,7 +173,7 @@ def flag_lines(clean: DataFrame, orders_df: DataFrame, products_df: DataFrame) -
 def order_lines(flagged: DataFrame) -> DataFrame:
     """Every storable cleaned row, duplicates included, numbered in ``seq`` order."""
     kept = flagged.filter(F.col("_order_ok") & F.col("_product_ok") & F.col("_measure_ok"))
-    return (with_dense_index(kept, ["seq"], "line_id", costly_input=True)
+    return (with_dense_index(kept, ["seq"], "line_id")
             .select("line_id", "order_id", "product_id", "sales", "quantity", "discount",
                     "profit", "shipping_cost"))
 
@@ -206,17 +207,28 @@ class NormalizedModel:
                 "orders": self.orders, "order_lines": self.order_lines}
 
 
-def build_normalized(clean: DataFrame) -> NormalizedModel:
-    """All eight tables and the line rejects from one cleaned extract."""
-    cust = customers(clean)
+def build_normalized(clean: DataFrame,
+                     stage: Callable[[str, DataFrame], DataFrame] | None = None) -> NormalizedModel:
+    """All eight tables and the line rejects from one cleaned extract, parents first.
+
+    ``stage(name, table)`` is called on each finished table before its children
+    use it and returns the frame they should read; a load passes one that
+    writes the table and reads it back, so no parent is computed twice. The
+    cleaned rows are flagged once against the final orders and products, and
+    that frame feeds both the order lines and the rejects.
+    """
+    keep = stage or (lambda name, df: df)
+    cust = keep("customers", customers(clean))
     lookups = lookup_tables(clean)
-    locs, ships = lookups["locations"], lookups["shippers"]
-    sups, cats = lookups["suppliers"], lookups["categories"]
-    prods = products(clean, cats, sups)
-    ords = orders(clean, cust, locs, ships)
-    flagged = flag_lines(clean, ords, prods)
-    return NormalizedModel(cust, locs, ships, sups, cats, prods, ords,
-                           order_lines(flagged), line_rejects(flagged))
+    locs = keep("locations", lookups["locations"])
+    ships = keep("shippers", lookups["shippers"])
+    sups = keep("suppliers", lookups["suppliers"])
+    cats = keep("categories", lookups["categories"])
+    prods = keep("products", products(clean, cats, sups))
+    ords = keep("orders", orders(clean, cust, locs, ships))
+    flagged = flag_lines(clean, ords, prods).checkpoint(eager=True)
+    lines = keep("order_lines", order_lines(flagged))
+    return NormalizedModel(cust, locs, ships, sups, cats, prods, ords, lines, line_rejects(flagged))
 
 
 # Jobs over a folder of stored tables ------------------------------------------------
@@ -258,7 +270,7 @@ def _flagged(spark: SparkSession, folder: str) -> DataFrame:
     lookups = lookup_tables(clean)
     prods = products(clean, lookups["categories"], lookups["suppliers"])
     ords = orders(clean, customers(clean), lookups["locations"], lookups["shippers"])
-    return flag_lines(clean, ords, prods)
+    return flag_lines(clean, ords, prods).checkpoint(eager=True)
 
 
 def norm_order_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,11 +91,14 @@ def load_normalized_model(spark: SparkSession, raw: DataFrame, store: TableStore
     them hold.
     """
     run_id = run_id or new_run_id()
-    model = build_normalized(clean_rows(numbered_lines(raw)))
     staged = {}
-    for name, df in model.tables().items():
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
         store.write(name, df, run_id)
         staged[name] = spark.read.parquet(store.table_dir(name, run_id))
+        return staged[name]
+
+    model = build_normalized(clean_rows(numbered_lines(raw)), stage)
     counts = validate(staged, NORMALIZED, foreign_keys=True)
     store.write("normalized_rejects", model.rejects, run_id)
     store.commit(run_id, list(staged) + ["normalized_rejects"])
