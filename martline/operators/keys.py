@@ -111,3 +111,38 @@ def split_resolved(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, D
     for c in required:
         ok = ok & F.col(c).isNotNull()
     return df.filter(ok), df.filter(~ok)
+
+
+def dense_index_each(frames: dict[str, tuple[DataFrame, Sequence[str]]], name: str
+                     ) -> dict[str, DataFrame]:
+    """Number several small tables at once, each from 1 in the order of its own columns.
+
+    ``frames`` maps a table name to (table, order columns). The order columns
+    must identify a row within their table. Their values are cast to text
+    (dates as yyyy-MM-dd, which sorts as the dates do) and unioned with the
+    table name first, so one numbering pass serves all tables; each row's
+    number minus its table's first number is its key.
+    """
+    width = max(len(cols) for _, cols in frames.values())
+    parts = []
+    for table, (df, cols) in frames.items():
+        texts = [F.col(c).cast("string") for c in cols]
+        texts += [F.lit(None).cast("string")] * (width - len(cols))
+        parts.append(df.select(F.lit(table).alias("_tbl"),
+                               *[t.alias(f"_k{i}") for i, t in enumerate(texts)]))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    numbered = with_dense_index(union, ["_tbl"] + [f"_k{i}" for i in range(width)], "_n",
+                                costly_input=True)
+    # one row per table: bounded
+    firsts = numbered.groupBy("_tbl").agg(F.min("_n").alias("_first"))
+    numbered = numbered.join(F.broadcast(firsts), "_tbl").withColumn(
+        name, F.col("_n") - F.col("_first") + 1)
+    out = {}
+    for table, (df, cols) in frames.items():
+        keys = numbered.filter(F.col("_tbl") == table).select(
+            name, *[F.col(f"_k{i}").alias(f"_j{i}") for i in range(len(cols))])
+        cond = [F.col(c).cast("string").eqNullSafe(F.col(f"_j{i}")) for i, c in enumerate(cols)]
+        out[table] = df.join(keys, cond).drop(*[f"_j{i}" for i in range(len(cols))])
+    return out

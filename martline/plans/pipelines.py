@@ -127,7 +127,8 @@ def load_star_schema(spark: SparkSession, src: dict[str, DataFrame], store: Tabl
         setattr(dims, name, written)
         counts.append((name, written.count()))
     resolved = resolve_lines(src, dims).checkpoint(eager=True)
-    for name, df in (("fact_sales", facts_from(resolved)), ("fact_rejects", rejects_from(resolved))):
+    for name, df in (("fact_sales", facts_from(resolved, resolved_is_stored=True)),
+                     ("fact_rejects", rejects_from(resolved))):
         store.write(name, df, run_id)
         counts.append((name, spark.read.parquet(store.table_dir(name, run_id)).count()))
     store.commit(run_id, [n for n, _ in counts])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.calendar import calendar_columns, date_key, delivery_days
 from martline.operators.history import point_in_time_key, scd2_versions
-from martline.operators.keys import key_map, lookup, with_dense_index
+from martline.operators.keys import dense_index_each, key_map, lookup, with_dense_index
 from martline.sources.tables import source_tables
 
 
@@ -95,13 +95,42 @@ class StarDimensions:
 
 
 def build_dimensions(spark: SparkSession, src: dict[str, DataFrame]) -> StarDimensions:
+    """The calendar and the four keyed dimensions; the four are numbered in one pass."""
     lo, hi = calendar_bounds(src["orders"])
+    cats = src["categories"].select("category_id", F.col("category_name").alias("category"),
+                                    "sub_category")
+    products = (src["products"].join(cats, "category_id", "inner")
+                .join(src["suppliers"].select("supplier_id", "supplier_name"), "supplier_id", "left")
+                .select("product_id", "product_name", "sub_category", "category",
+                        F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name")))
+    first_seen = src["orders"].groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+    versions = scd2_versions(src["customers"].join(first_seen, "customer_id", "inner"),
+                             "customer_id", ["customer_name", "segment"], "order_date", None)
+    places = src["locations"].select("city", "state", "country", "market", "region",
+                                     F.coalesce("postal_code", F.lit("N/A")).alias("postal_code")
+                                     ).distinct()
+    pairs = (src["orders"].select("shipper_id", "order_priority").distinct()
+             .join(src["shippers"], "shipper_id", "inner")
+             .select("ship_mode", "order_priority").distinct())
+    keyed = dense_index_each({
+        "product": (products, ["category", "sub_category", "product_name", "product_id"]),
+        "customer": (versions, ["customer_id", "valid_from", "customer_name", "segment"]),
+        "location": (places, ["market", "country", "state", "city", "region", "postal_code"]),
+        "shipmode": (pairs, ["ship_mode", "order_priority"]),
+    }, "_key")
     return StarDimensions(
         dim_date=dim_date_between(spark, lo, hi),
-        dim_product=dim_product_from(src["products"], src["categories"], src["suppliers"]),
-        dim_customer=dim_customer_from(src["customers"], src["orders"]),
-        dim_location=dim_location_from(src["locations"]),
-        dim_shipmode=dim_shipmode_from(src["orders"], src["shippers"]),
+        dim_product=keyed["product"].select(
+            F.col("_key").alias("product_key"), "product_id", "product_name", "sub_category",
+            "category", "supplier_name"),
+        dim_customer=keyed["customer"].select(
+            F.col("_key").alias("customer_key"), "customer_id", "customer_name", "segment",
+            "valid_from", "valid_to", "is_current"),
+        dim_location=keyed["location"].select(
+            F.col("_key").alias("location_key"), "city", "state", "country", "market", "region",
+            "postal_code"),
+        dim_shipmode=keyed["shipmode"].select(
+            F.col("_key").alias("ship_mode_key"), "ship_mode", "order_priority"),
         calendar_lo=lo, calendar_hi=hi)
 
 
@@ -139,10 +168,15 @@ def _all_keys_present():
     return ok
 
 
-def facts_from(resolved: DataFrame) -> DataFrame:
-    """Lines with every key resolved, numbered by order date then line id."""
+def facts_from(resolved: DataFrame, resolved_is_stored: bool = False) -> DataFrame:
+    """Lines with every key resolved, numbered by order date then line id.
+
+    Unless ``resolved`` is already stored (checkpointed or written), it is
+    checkpointed before numbering so its joins run once.
+    """
     kept = resolved.filter(_all_keys_present())
-    keyed = with_dense_index(kept, ["order_date", "line_id"], "sales_key", costly_input=True)
+    keyed = with_dense_index(kept, ["order_date", "line_id"], "sales_key",
+                             costly_input=not resolved_is_stored)
     return keyed.select(
         "sales_key", "order_id", "product_key", "customer_key", "location_key", "ship_mode_key",
         "order_date_key", "ship_date_key",
