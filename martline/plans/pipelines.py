@@ -212,3 +212,32 @@ def append_new_rows(store: TableStore, name: str, batch: DataFrame, key: list[st
     store.write(name, new, run_id)
     store.commit(run_id, [name], mode="append")
     return new.count()
+
+
+def create_tables(spark: SparkSession, store: TableStore, specs, run_id: str | None = None) -> None:
+    """Create the declared tables empty, with their schemas, as one committed run.
+
+    Committing replaces whatever the store showed for those tables, which is how
+    a star schema is reset before a full load.
+    """
+    run_id = run_id or new_run_id()
+    for spec in specs:
+        store.write(spec.name, spark.createDataFrame([], spec.schema), run_id)
+    store.commit(run_id, [spec.name for spec in specs])
+
+
+def append_strict(store: TableStore, spec, df: DataFrame, run_id: str | None = None) -> int:
+    """Append every row of ``df`` to a stored table, or nothing at all.
+
+    The rows are staged, then the staged rows together with the stored ones are
+    checked for key repeats, NULL in NOT NULL columns and too wide values; any
+    violation raises and the staged run is never committed.
+    """
+    spark = df.sparkSession
+    run_id = run_id or new_run_id()
+    store.write(spec.name, df.select(*spec.names), run_id)
+    staged = spark.read.parquet(store.table_dir(spec.name, run_id))
+    combined = store.read(spec.name).unionByName(staged) if store.has(spec.name) else staged
+    validate({spec.name: combined}, [spec], foreign_keys=False)
+    store.commit(run_id, [spec.name], mode="append")
+    return staged.count()

@@ -46,3 +46,21 @@ def test_insert_ignore_keeps_stored_rows(spark, scratch_dir):
     batch = spark.createDataFrame([("CUS1", "y"), ("CUS2", "a")], "customer_id string, name string")
     assert pipelines.append_new_rows(store, "customers", batch, ["customer_id"]) == 1
     assert sorted(tuple(r) for r in store.read("customers").collect()) == [("CUS1", "x"), ("CUS2", "a")]
+
+
+def test_create_tables_and_strict_append(spark, scratch_dir):
+    from martline.schemas import CUSTOMERS, NORMALIZED, STAR
+    store = TableStore(spark, os.path.join(scratch_dir, "strict"))
+    pipelines.create_tables(spark, store, NORMALIZED + STAR)
+    assert store.read("order_lines").count() == 0
+    declared = [s for s in STAR if s.name == "fact_sales"][0].schema
+    got = store.read("fact_sales").schema
+    # Parquet reads every column back as nullable; names and types must match
+    assert [(f.name, f.dataType) for f in got] == [(f.name, f.dataType) for f in declared]
+    rows = spark.createDataFrame([("CUS1", "Ana", "Consumer")], CUSTOMERS.schema)
+    assert pipelines.append_strict(store, CUSTOMERS, rows) == 1
+    # a repeated key and a too long segment: nothing of the batch is committed
+    bad = spark.createDataFrame([("CUS1", "Bo", "Consumer"), ("CUS2", "Cy", "S" * 30)], CUSTOMERS.schema)
+    with pytest.raises(pipelines.ValidationError):
+        pipelines.append_strict(store, CUSTOMERS, bad)
+    assert [tuple(r) for r in store.read("customers").collect()] == [("CUS1", "Ana", "Consumer")]
