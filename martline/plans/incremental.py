@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.rounding import round_discount, round_money
-from martline.operators.keys import first_by_key, lookup, with_dense_index
+from martline.operators.keys import dense_index_each, first_by_key, lookup, with_dense_index
 from martline.plans.clean import clean_rows, numbered_lines, read_export
-from martline.plans.normalized import LOCATION_COLUMNS, ORDER_HEADER, _fits
+from martline.plans.normalized import (
+    LOCATION_COLUMNS, LOOKUP_TABLES, ORDER_HEADER, _fits, candidate_rows, lookup_candidates)
 from martline.plans.pipelines import COUNT_SCHEMA
 from martline.session import shared_dir
 from martline.sources.store import TableStore, new_run_id
@@ -63,13 +64,6 @@ def _max_id(df: DataFrame, col: str) -> int:
     return df.agg(F.max(col)).first()[0] or 0
 
 
-def _append_distinct(new: DataFrame, stored: DataFrame, cols: list[str], order: list[str],
-                     id_col: str) -> DataFrame:
-    """Tuples of ``new`` not stored yet, numbered after the largest stored id."""
-    fresh = new.join(stored.select(*cols), cols, "left_anti")
-    return with_dense_index(fresh, order, id_col, start=_max_id(stored, id_col) + 1)
-
-
 def load_step(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_id: str) -> None:
     """Append one step's new rows to the stored tables (written under ``run_id``)."""
     clean = clean_rows(numbered_lines(raw_step))
@@ -86,25 +80,16 @@ def load_step(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_i
     cust = cust.checkpoint(eager=True)
     out["customers"] = cust.filter(_fits("customer_id", 20) & _fits("customer_name", 100)
                                    & _fits("segment", 20))
-    places = (clean.select(*LOCATION_COLUMNS).distinct()
-              .filter(_fits("city", 100) & _fits("state", 100) & _fits("country", 100)
-                      & (F.length("postal_code") <= 20) & _fits("region", 50) & _fits("market", 20)))
-    out["locations"] = _append_distinct(places, st["locations"], list(LOCATION_COLUMNS),
-                                        ["country", "city", "state", "postal_code", "region",
-                                         "market"], "location_id").select(
-        "location_id", *LOCATION_COLUMNS)
-    modes = clean.select("ship_mode").distinct().filter(_fits("ship_mode", 30))
-    out["shippers"] = _append_distinct(modes, st["shippers"], ["ship_mode"], ["ship_mode"],
-                                       "shipper_id").select("shipper_id", "ship_mode")
-    names = clean.select("supplier_name").distinct().filter(_fits("supplier_name", 150))
-    out["suppliers"] = _append_distinct(names, st["suppliers"], ["supplier_name"],
-                                        ["supplier_name"], "supplier_id").select(
-        "supplier_id", "supplier_name")
-    pairs = (clean.select(F.col("category").alias("category_name"), "sub_category").distinct()
-             .filter(_fits("category_name", 50) & _fits("sub_category", 50)))
-    out["categories"] = _append_distinct(pairs, st["categories"], ["category_name", "sub_category"],
-                                         ["category_name", "sub_category"], "category_id").select(
-        "category_id", "category_name", "sub_category")
+    candidates = lookup_candidates(clean).checkpoint(eager=True)
+    fresh = {}
+    for name, (id_col, cols) in LOOKUP_TABLES.items():
+        rows = candidate_rows(candidates, name)
+        fresh[name] = (rows.join(st[name].select(*cols), list(cols), "left_anti"), list(cols))
+    keyed = dense_index_each(fresh, "_n")
+    for name, (id_col, cols) in LOOKUP_TABLES.items():
+        top = _max_id(st[name], id_col)
+        out[name] = keyed[name].select((F.col("_n") + F.lit(top)).alias(id_col), *cols)
+    out["locations"] = out["locations"].select("location_id", *LOCATION_COLUMNS)
 
     all_cats = st["categories"].unionByName(out["categories"])
     all_sups = st["suppliers"].unionByName(out["suppliers"])

@@ -56,13 +56,11 @@ def _lookup_entry(name: str, values: list, ok) -> F.Column:
                                *[v.alias(f"k{i}") for i, v in enumerate(padded)]))
 
 
-def lookup_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """Locations, shippers, suppliers and categories from one pass over the extract.
+def lookup_candidates(clean: DataFrame) -> DataFrame:
+    """Distinct (table, k0..k5) tuples of the four lookup tables, in one pass.
 
-    Every row yields its four candidate tuples (when they fit their columns);
-    one ``distinct`` and one dense numbering, ordered by table and then by the
-    table's own columns, serve all four, and each table's ids restart at 1.
-    The cleaned extract is read once instead of once per table.
+    Every row yields its four candidate tuples, when they fit their columns;
+    the columns of each table sit in its numbering order.
     """
     place_ok = (_fits("city", 100) & _fits("state", 100) & _fits("country", 100)
                 & (F.col("postal_code").isNull() | (F.length("postal_code") <= 20))
@@ -73,9 +71,27 @@ def lookup_tables(clean: DataFrame) -> dict[str, DataFrame]:
         _lookup_entry("suppliers", [F.col("supplier_name")], _fits("supplier_name", 150)),
         _lookup_entry("categories", [F.col("category"), F.col("sub_category")],
                       _fits("category", 50) & _fits("sub_category", 50)))
-    tuples = (clean.select(F.explode(entries).alias("e")).filter(F.col("e").isNotNull())
-              .select("e.*").distinct())
-    numbered = with_dense_index(tuples, ["table"] + [f"k{i}" for i in range(_SLOTS)], "_n",
+    return (clean.select(F.explode(entries).alias("e")).filter(F.col("e").isNotNull())
+            .select("e.*").distinct())
+
+
+def candidate_rows(candidates: DataFrame, name: str) -> DataFrame:
+    """One lookup table's candidate tuples under its own column names."""
+    cols = LOOKUP_TABLES[name][1]
+    return candidates.filter(F.col("table") == name).select(
+        *[F.col(f"k{i}").alias(c) for i, c in enumerate(cols)])
+
+
+def lookup_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    """Locations, shippers, suppliers and categories from one pass over the extract.
+
+    One ``distinct`` over the candidate tuples and one dense numbering,
+    ordered by table and then by the table's own columns, serve all four, and
+    each table's ids restart at 1. The cleaned extract is read once instead of
+    once per table.
+    """
+    numbered = with_dense_index(lookup_candidates(clean),
+                                ["table"] + [f"k{i}" for i in range(_SLOTS)], "_n",
                                 costly_input=True)
     # one row per table: bounded
     firsts = numbered.groupBy("table").agg(F.min("_n").alias("_first"))
