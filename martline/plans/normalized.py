@@ -270,13 +270,15 @@ def norm_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def norm_products(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_extract_unnumbered(spark, folder)
+    # several branches read the cleaned lines: store them once (no sort needed)
+    clean = clean_extract_unnumbered(spark, folder).checkpoint(eager=True)
     lookups = lookup_tables(clean)
     return products(clean, lookups["categories"], lookups["suppliers"])
 
 
 def norm_orders(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_extract_unnumbered(spark, folder)
+    # several branches read the cleaned lines: store them once (no sort needed)
+    clean = clean_extract_unnumbered(spark, folder).checkpoint(eager=True)
     lookups = lookup_tables(clean)
     return orders(clean, customers(clean), lookups["locations"], lookups["shippers"])
 
