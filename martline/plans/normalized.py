@@ -170,7 +170,7 @@ def flag_lines(clean: DataFrame, orders_df: DataFrame, products_df: DataFrame) -
     """Cleaned rows with rounded measures and whether each can be stored as an order line."""
     has_order = orders_df.select("order_id", F.lit(True).alias("_has_order"))
     has_product = products_df.select("product_id", F.lit(True).alias("_has_product"))
-    rows = (clean.select("seq", "order_id", "product_id", "quantity",
+    rows = (clean.select(*_first_order(clean), "order_id", "product_id", "quantity",
                          round_money(F.col("sales"), 12).alias("sales"),
                          round_discount(F.col("discount"), 5, 2).alias("discount"),
                          round_money(F.col("profit"), 12).alias("profit"),
@@ -187,9 +187,9 @@ def flag_lines(clean: DataFrame, orders_df: DataFrame, products_df: DataFrame) -
 
 
 def order_lines(flagged: DataFrame) -> DataFrame:
-    """Every storable cleaned row, duplicates included, numbered in ``seq`` order."""
+    """Every storable cleaned row, duplicates included, numbered in file order."""
     kept = flagged.filter(F.col("_order_ok") & F.col("_product_ok") & F.col("_measure_ok"))
-    return (with_dense_index(kept, ["seq"], "line_id")
+    return (with_dense_index(kept, _first_order(kept), "line_id")
             .select("line_id", "order_id", "product_id", "sales", "quantity", "discount",
                     "profit", "shipping_cost"))
 
@@ -292,7 +292,13 @@ def _flagged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def norm_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return order_lines(_flagged(spark, folder))
+    """Line ids follow file order, which needs no ``seq``: copies that tie on the
+    file-order columns are interchangeable."""
+    clean = clean_extract_unnumbered(spark, folder).checkpoint(eager=True)
+    lookups = lookup_tables(clean)
+    prods = products(clean, lookups["categories"], lookups["suppliers"])
+    ords = orders(clean, customers(clean), lookups["locations"], lookups["shippers"])
+    return order_lines(flag_lines(clean, ords, prods).checkpoint(eager=True))
 
 
 def normalized_rejects(spark: SparkSession, folder: str) -> DataFrame:
