@@ -232,14 +232,14 @@ def first_reasons(rejects: DataFrame, n: int = 10) -> DataFrame:
                       "reason", "rejected_rows")
 
 
-def fact_view(src: dict[str, DataFrame]) -> DataFrame:
-    """The lines the sales fact keeps, with natural attributes instead of surrogate keys.
+def resolve_natural(src: dict[str, DataFrame]) -> DataFrame:
+    """Every order line with its natural attributes and whether each lookup of the
+    sales fact would succeed, without numbering any dimension.
 
     The same lookups and checks as the fact: the product must have a category,
     a customer version must be valid on the order date (earliest start first),
     the place (city, state, country, market) and the (ship mode, priority)
-    pair must exist, and both dates must lie in the calendar. No dimension is
-    numbered, so analytics that only group by attributes skip that work.
+    pair must exist, and both dates must lie in the calendar.
     """
     lo, hi = calendar_bounds(src["orders"])
     cats = src["categories"].select("category_id", F.col("category_name").alias("category"),
@@ -265,23 +265,56 @@ def fact_view(src: dict[str, DataFrame]) -> DataFrame:
                                tie_break=["customer_name", "segment"])
     orders = (orders.join(places, ["city", "state", "country", "market"], "left")
               .join(pairs, ["ship_mode", "order_priority"], "left")
-              .select("order_id", "customer_id", "segment", "order_date", "ship_date", "market",
-                      "ship_mode", "order_priority", "_version_from", "_place_ok", "_ship_ok"))
+              .select("order_id", "customer_id", "segment", "order_date", "ship_date", "city",
+                      "country", "market", "ship_mode", "order_priority", "_version_from",
+                      "_place_ok", "_ship_ok"))
     lines = src["order_lines"].join(products, "product_id", "left")
     resolved = lines.join(orders, "order_id", "left")
     lo_c, hi_c = F.lit(lo), F.lit(hi)
-    keep = (F.col("category").isNotNull() & F.col("_version_from").isNotNull()
-            & F.col("_place_ok").isNotNull() & F.col("_ship_ok").isNotNull()
-            & F.col("order_date").between(lo_c, hi_c) & F.col("ship_date").between(lo_c, hi_c))
-    return resolved.filter(keep).select(
+    return resolved.withColumns({
+        "order_date_key": date_key(F.col("order_date")).cast("int"),
+        "ship_date_key": date_key(F.col("ship_date")).cast("int"),
+        "_product_ok": F.col("category").isNotNull(),
+        "_customer_ok": F.col("_version_from").isNotNull(),
+        "_place_ok": F.col("_place_ok").isNotNull(),
+        "_ship_ok": F.col("_ship_ok").isNotNull(),
+        "_in_calendar": F.coalesce(F.col("order_date").between(lo_c, hi_c)
+                                   & F.col("ship_date").between(lo_c, hi_c), F.lit(False)),
+    })
+
+
+def _natural_ok():
+    return (F.col("_product_ok") & F.col("_customer_ok") & F.col("_place_ok") & F.col("_ship_ok")
+            & F.col("_in_calendar"))
+
+
+def fact_view(src: dict[str, DataFrame]) -> DataFrame:
+    """The lines the sales fact keeps, with natural attributes instead of surrogate keys.
+
+    No dimension is numbered, so analytics that only group by attributes skip
+    that work.
+    """
+    return resolve_natural(src).filter(_natural_ok()).select(
         "line_id", "order_id", "product_id", "product_name", "category", "sub_category",
         "supplier_name", "customer_id", "segment", "market", "ship_mode", "order_priority",
-        "order_date", date_key(F.col("order_date")).cast("int").alias("order_date_key"),
-        "sales", "quantity", F.col("discount").cast("decimal(6,4)").alias("discount"), "profit",
-        "shipping_cost",
+        "order_date", "order_date_key", "sales", "quantity",
+        F.col("discount").cast("decimal(6,4)").alias("discount"), "profit", "shipping_cost",
         delivery_days(F.col("order_date"), F.col("ship_date")).cast("int").alias("delivery_days"))
 
 
+def reject_view(src: dict[str, DataFrame]) -> DataFrame:
+    """The lines the sales fact leaves out, with the failed lookups named in order;
+    the same rows and reasons as the keyed fact load, without numbering dimensions."""
+    resolved = resolve_natural(src)
+    flagged = resolved.withColumns({
+        "product_key": F.when(F.col("_product_ok"), F.lit(1)),
+        "customer_key": F.when(F.col("_customer_ok"), F.lit(1)),
+        "location_key": F.when(F.col("_place_ok"), F.lit(1)),
+        "ship_mode_key": F.when(F.col("_ship_ok"), F.lit(1)),
+    })
+    return rejects_from(flagged)
+
+
 # Jobs over a folder of stored tables ------------------------------------------------
 
 def _dims(spark: SparkSession, folder: str):
@@ -323,7 +356,7 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return rejects_from(resolved_lines(spark, folder))
+    return reject_view(source_tables(spark, folder))
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,6 +73,9 @@ def test_planted_lookup_faults_are_rejected_with_reasons(spark, data_root):
     reasons = {r["line_id"]: r["reason"] for r in rejects.collect()}
     assert reasons[line["line_id"]] == (f"ProductID={line['product_id']}, "
                                         f"CustomerID={order['customer_id']}")
+    natural = star.reject_view(src)
+    assert natural.exceptAll(rejects).count() == 0 and rejects.exceptAll(natural).count() == 0
+    assert star.fact_view(src).count() == facts.count()
     summary = star.reject_counts(rejects).agg(F.sum("rejected_rows")).first()[0]
     assert summary == rejects.count()
     first = star.first_reasons(rejects).collect()
