@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.operators.quality import orphans, violation_reason
+from martline.plans.clean import TYPED_LINES_SQL as _TYPED_SQL
 from martline.plans.clean import clean_rows, invalid_date_cells, numbered_lines, read_export
+from martline.plans.normalized import NORMALIZED_BUILD_SQL as _NORM
 from martline.plans.normalized import NormalizedModel, build_normalized
 from martline.plans.reports import FOREIGN_KEYS
+from martline.plans.star import STAR_BUILD_SQL as _STAR_SQL
 from martline.plans.star import build_dimensions, facts_from, rejects_from, resolve_lines
 from martline.schemas import NORMALIZED
 from martline.session import shared_dir
@@ -241,3 +244,43 @@ def append_strict(store: TableStore, spec, df: DataFrame, run_id: str | None = N
     validate({spec.name: combined}, [spec], foreign_keys=False)
     store.commit(run_id, [spec.name], mode="append")
     return staged.count()
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------------
+
+_NORMALIZED_NAMES = ("customers", "locations", "shippers", "suppliers", "categories", "products",
+                     "orders", "order_lines")
+
+LOAD_NORMALIZED_SQL = _NORM + " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_written FROM n_{n}" for n in _NORMALIZED_NAMES)
+
+LOAD_STAR_SQL = _STAR_SQL + " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_written FROM {cte}" for n, cte in (
+        ("dim_date", "d_date"), ("dim_product", "d_product"), ("dim_customer", "d_customer"),
+        ("dim_location", "d_location"), ("dim_shipmode", "d_shipmode"),
+        ("fact_sales", "f_sales"), ("fact_rejects", "f_rejects")))
+
+LOAD_AUDIT_SQL = _NORM + f""", typed AS ({_TYPED_SQL}),
+metrics AS (
+  SELECT 'rows_read' AS metric, count(*) AS value FROM typed
+  UNION ALL SELECT 'invalid_date_cells', CAST(sum(CAST(order_date IS NULL AS BIGINT)
+                                                  + CAST(ship_date IS NULL AS BIGINT)) AS BIGINT) FROM typed
+  UNION ALL SELECT 'rows_clean', count(*) FROM clean
+  UNION ALL SELECT 'orders_skipped', count(*) FROM (
+    SELECT DISTINCT order_id FROM clean WHERE order_id IS NOT NULL
+    EXCEPT SELECT order_id FROM n_orders) s
+  UNION ALL SELECT 'category_pairs_unresolved', count(*) FROM (
+    SELECT DISTINCT category, sub_category FROM first_products f
+    WHERE NOT EXISTS (SELECT 1 FROM n_categories c WHERE c.category_name = f.category
+                      AND c.sub_category = f.sub_category)) u
+  UNION ALL SELECT 'lines_rejected', count(*) FROM n_rejects
+  {' '.join(f"UNION ALL SELECT 'written_{n}', count(*) FROM n_{n}" for n in _NORMALIZED_NAMES)})
+SELECT metric, CAST(value AS BIGINT) AS value FROM metrics
+"""
+
+INSERT_IGNORE_CUSTOMERS_SQL = _NORM + """
+SELECT customer_id, customer_name, segment FROM db_customers
+UNION ALL
+SELECT customer_id, customer_name, segment FROM n_customers
+WHERE customer_id NOT IN (SELECT customer_id FROM db_customers)
+"""
