@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # splits skewed partitions at runtime, and dates are computed in UTC.
@@ -62,3 +62,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def target_partitions(spark: SparkSession) -> int:
     """Partition count for explicit repartitions: the cluster's shuffle setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but later readers load only the columns they use,
+    compressed.
+    """
+    path = f"{new_run_dir(df.sparkSession, purpose)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
