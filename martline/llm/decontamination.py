@@ -72,13 +72,13 @@ def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **o
 # All pairs, by definition: which documents hold 0.8 of an item's distinct runs of five words.
 CONTAINED_ITEMS_SQL = r"""
 WITH w AS (
-  SELECT 'd' AS kind, doc_id AS id, list_filter(string_split_regex(lower(text), '[\x20\x09-\x0D]+'), x -> x <> '') AS ws
+  SELECT 'd' AS kind, doc_id AS id, list_filter(string_split_regex(lower(text), '[\x20\x09-\x0D]+'), lambda x: x <> '') AS ws
   FROM documents WHERE doc_id IS NOT NULL
   UNION ALL
-  SELECT 'i', item_id, list_filter(string_split_regex(lower(text), '[\x20\x09-\x0D]+'), x -> x <> '')
+  SELECT 'i', item_id, list_filter(string_split_regex(lower(text), '[\x20\x09-\x0D]+'), lambda x: x <> '')
   FROM benchmark WHERE item_id IS NOT NULL),
 s AS (
-  SELECT DISTINCT kind, id, unnest(list_transform(range(1, len(ws) - 3), i -> array_to_string(ws[i:i + 4], ' '))) AS shingle
+  SELECT DISTINCT kind, id, unnest(list_transform(range(1, len(ws) - 3), lambda i: array_to_string(ws[i:i + 4], ' '))) AS shingle
   FROM w WHERE len(ws) >= 5),
 n AS (SELECT id, count(*) AS n_shingles FROM s WHERE kind = 'i' GROUP BY id)
 SELECT d.id AS doc_id, i.id AS item_id, n_shingles, count(*) AS n_found, count(*) / n_shingles AS containment

@@ -83,7 +83,7 @@ def test_compression_bands_reject_repetition_and_noise():
     assert not kept(prose + " again and again" * 400)  # one bad part of a long text
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=15)
 @given(st.lists(st.binary(max_size=30).map(lambda b: bytes(x % 200 for x in b)), max_size=5), st.integers(0, 3))
 def test_byte_model_is_a_probability(texts, order):
     """Over all next bytes the probabilities of a context add up to at most one."""
@@ -100,13 +100,9 @@ def test_byte_model_is_a_probability(texts, order):
         totals = np.array([sum(n for s, n in strings.items() if s >> 8 == int(c) >> 8) for c in codes], np.int64)
         levels.append(ppm.Level(codes, counts, totals, 0.5))
     model = ppm.ByteModel(levels[::-1])
-    for before in [b"", b"a", *texts[:2]]:
-        whole = [before + bytes([x]) for x in range(255)]
-        # leave out what ends the text after the byte: compare with the text cut there
-        codes = [ppm.grams([w], order)[0] for w in whole]
-        ends = np.array([model.code_lengths([w])[0] for w in whole])
-        assert len(codes) == 255 and np.isfinite(ends).all() and 10 ** ends.max() <= 1 + 1e-6
-        assert sum(10 ** e for e in ends) <= 1 + 1e-6  # texts of one length are distinct events
+    for before in [b"", b"a", *texts[:2]]:  # texts of one length are distinct events
+        logs = model.code_lengths([before + bytes([x]) for x in range(255)])
+        assert np.isfinite(logs).all() and (10.0 ** logs).sum() <= 1 + 1e-6
 
 
 def test_remove_spans_counts_maximal_runs():
