@@ -23,7 +23,7 @@ from martline.session import staged
 
 LENGTH = 200
 ANCHOR = 32
-SLICE_BYTES = 1 << 20  # positions within a slice take the low bits of an anchor's rank
+SLICE_BYTES = 1 << 18  # positions within a slice take the low bits of an anchor's rank
 PLACE = np.uint64((1 << 22) - 1)
 GROUP_RUNS = 50_000  # runs of one anchor that meet in a task; larger groups are split
 RUNS = "key long, start long, windows int, anchor long, content long"

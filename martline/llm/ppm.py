@@ -25,13 +25,13 @@ MAX_ORDER = 5  # bytes of context
 MAX_NODES = 1 << 20  # strings of one length in the model
 MAX_WORDS = 1 << 20  # word counts in the model
 EDGE = 255  # never in UTF-8: stands before a text and codes its end
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 END_OF_TEXT = 1  # key of the end token
 SMOOTHING = 0.1
 
 
 def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """Runs of texts of about a megabyte; a longer text stands alone."""
+    """Runs of texts of about a quarter of a megabyte; a longer text stands alone."""
     start = size = 0
     for i, text in enumerate(texts):
         if size and size + len(text) > SLICE_BYTES:

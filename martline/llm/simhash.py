@@ -24,7 +24,7 @@ from martline.session import shared_dir
 
 BITS = 64
 SEED = 42
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
