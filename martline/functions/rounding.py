@@ -38,7 +38,7 @@ def fits_units(units: Column, precision: int) -> Column:
 
 def units_to_decimal(units: Column, precision: int, scale: int) -> Column:
     """Integer units (value * 10^scale) as decimal(precision, scale); null if it does not fit."""
-    whole = F.when(fits_units(units, precision), units).cast("long")
+    whole = F.when(fits_units(units, precision), units).try_cast("long")
     return (whole.cast(f"decimal({precision + 1},0)") / F.lit(10 ** scale)).try_cast(
         f"decimal({precision},{scale})")
 

@@ -8,6 +8,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martline.operators.components import connected_components
+
 
 def baskets(lines: DataFrame, basket_col: str, item_col: str) -> DataFrame:
     """One row per basket with its distinct items, sorted by their UTF-8 bytes."""
@@ -36,27 +38,14 @@ def frequent_sets(basket_df: DataFrame, min_count: int, n_baskets: int) -> DataF
                                      F.col("freq").cast("long").alias("baskets"))
 
 
-def connected_groups(edges: DataFrame, node_col: str, link_col: str, max_rounds: int = 100
-                     ) -> DataFrame:
+def connected_groups(edges: DataFrame, node_col: str, link_col: str) -> DataFrame:
     """Connected groups of nodes that share a link value, labelled by their smallest node.
 
-    ``edges`` holds (node, link) pairs: the bipartite graph of nodes and the
-    values that link them, so no pair of nodes is ever listed. Labels travel
-    node -> link -> node by grouped minimums until nothing changes; each round
-    is checkpointed so the lineage stays short.
+    ``edges`` holds (node, link) pairs. Each node is linked to the smallest node with the
+    same value, so no pair of nodes is ever listed; a null value links nothing.
     """
     e = edges.select(F.col(node_col).alias("node"), F.col(link_col).alias("link")).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        link_labels = (e.join(labels, "node").groupBy("link").agg(F.min("label").alias("label")))
-        proposed = (e.join(link_labels, "link").groupBy("node").agg(F.min("label").alias("new")))
-        nxt = (labels.join(proposed, "node", "left")
-               .select("node", F.least("label", F.coalesce("new", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if not changed:
-            break
-    return labels.select(F.col("node").alias(node_col), F.col("label").alias("group_id"))
+    first = e.filter(F.col("link").isNotNull()).groupBy("link").agg(F.min("node").alias("first"))
+    links = e.join(first, "link", "left").select("node", F.coalesce("first", "node").alias("first"))
+    return connected_components(links, "node", "first").select(
+        F.col("node").alias(node_col), F.col("component").alias("group_id"))

@@ -13,7 +13,7 @@ def _fold_accents(s: str | None) -> str | None:
     if s is None:
         return None
     decomposed = unicodedata.normalize("NFD", s)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    bare = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return bare.casefold().rstrip(" ")
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.functions.calendar import calendar_columns
-from martline.operators.keys import with_dense_index
 from martline.plans.star import STAR_BUILD_SQL as _STAR
 from martline.plans.star import (
-    dim_product_from, fact_view)
+    dim_product_from, fact_view, reject_view)
+from martline.session import staged, target_partitions
 from martline.sources.tables import source_tables
 
 MONEY = "decimal(22,2)"
@@ -159,19 +159,23 @@ def customer_running_sales(spark: SparkSession, folder: str) -> DataFrame:
     return daily.withColumn("running_sales", F.sum("day_sales").over(w).cast(MONEY))
 
 
+def reconciliation(lines: DataFrame, kept: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Source, fact and rejected lines of each order, each counted from its own table, so
+    that a line lost or doubled on the way shows as a difference."""
+    source = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("source_lines"), _sum_money("sales").alias("source_sales"))
+    fact = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_lines"), _sum_money("sales").alias("fact_sales"))
+    left_out = rejected.groupBy("order_id").agg(F.count(F.lit(1)).alias("rejected_lines"))
+    return (source.join(fact, "order_id", "left").join(left_out, "order_id", "left")
+            .select("order_id", "source_lines", "source_sales",
+                    F.coalesce("fact_lines", F.lit(0)).cast("long").alias("fact_lines"),
+                    F.coalesce("fact_sales", F.lit(0)).cast(MONEY).alias("fact_sales"),
+                    F.coalesce("rejected_lines", F.lit(0)).cast("long").alias("rejected_lines")))
+
+
 def reconcile_fact_to_lines(spark: SparkSession, folder: str) -> DataFrame:
     src = source_tables(spark, folder)
-    kept = fact_view(src)
-    source = src["order_lines"].groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("source_lines"), _sum_money("sales").alias("source_sales"))
-    fact = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_lines"),
-                                        _sum_money("sales").alias("fact_sales"))
-    out = (source.join(fact, "order_id", "left")
-           .select("order_id", "source_lines", "source_sales",
-                   F.coalesce("fact_lines", F.lit(0)).cast("long").alias("fact_lines"),
-                   F.coalesce("fact_sales", F.lit(0)).cast(MONEY).alias("fact_sales")))
-    # every line the fact does not keep is a rejected line
-    return out.withColumn("rejected_lines", (F.col("source_lines") - F.col("fact_lines")).cast("long"))
+    return reconciliation(src["order_lines"], fact_view(src), reject_view(src))
 
 
 def approx_delivery_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -210,28 +214,37 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def worse_count(df: DataFrame, value: str, worse_first: bool) -> DataFrame:
     """Add ``_worse_<value>``: how many rows have a strictly worse value.
 
-    Rows are numbered in worse-first order with the distributed dense index;
-    the first number of each distinct value, minus one, counts the rows
-    before it. No single-partition window is needed.
+    Rows are counted per distinct value first, so a value that many rows share is one row
+    in the sort. The running total is taken within range partitions and the totals of the
+    partitions before are added.
     """
     order = F.col(value).desc() if worse_first else F.col(value).asc()
-    numbered = with_dense_index(df.select(value), [order], "_pos")
-    firsts = numbered.groupBy(value).agg((F.min("_pos") - 1).alias(f"_worse_{value}"))
-    return df.join(firsts, value)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    parts = (counts.repartitionByRange(target_partitions(df.sparkSession), order)
+             .withColumn("_part", F.spark_partition_id()).checkpoint())
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # a row per partition
+    offsets = parts.groupBy("_part").agg(F.sum("_n").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    worse = (parts.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+             .join(F.broadcast(offsets), "_part")
+             .select(value, (F.col("_before") + F.col("_within")).alias(f"_worse_{value}")))
+    return df.join(worse, value)
+
+
+def rfm_measures(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of each customer with at least one order line. Orders
+    without lines count for recency and frequency too."""
+    latest = orders.agg(F.max("order_date")).first()[0]
+    order_sales = lines.groupBy("order_id").agg(F.sum("sales").alias("_sales"))
+    return (orders.join(order_sales, "order_id", "left").groupBy("customer_id")
+            .agg(F.datediff(F.lit(latest), F.max("order_date")).cast("int").alias("recency_days"),
+                 F.count(F.lit(1)).alias("frequency"), F.sum("_sales").cast(MONEY).alias("monetary"))
+            .filter(F.col("monetary").isNotNull()))
 
 
-def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    src = source_tables(spark, folder)
-    orders = src["orders"]
-    latest = orders.agg(F.max("order_date")).first()[0]
-    order_sales = src["order_lines"].groupBy("order_id").agg(F.sum("sales").alias("_sales"))
-    per = (orders.join(order_sales, "order_id")
-           .groupBy("customer_id")
-           .agg(F.max("order_date").alias("_last"), F.count_distinct("order_id").alias("frequency"),
-                F.sum("_sales").cast(MONEY).alias("monetary")))
-    per = per.select(
-        "customer_id", F.datediff(F.lit(latest), "_last").cast("int").alias("recency_days"),
-        "frequency", "monetary")
+def score_customers(per: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 by the share of customers with a worse value."""
     scored = worse_count(worse_count(worse_count(per, "recency_days", True), "frequency", False),
                          "monetary", False)
     n = per.count()
@@ -244,6 +257,11 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
                          score("_worse_monetary").alias("m_score"))
 
 
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    src = source_tables(spark, folder)
+    return score_customers(staged(rfm_measures(src["orders"], src["order_lines"]), "customer-measures"))
+
+
 def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps between consecutive ordering days per customer; the window runs over one row
     per customer and day."""

@@ -100,14 +100,6 @@ def invalid_date_cells(typed: DataFrame) -> DataFrame:
 UNNUMBERED_COLUMNS = FILE_ORDER + tuple(c for c in CLEAN_COLUMNS if c != "seq")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer
-    partitions than that (a few large files), since cleaning is CPU bound;
-    a scan that already splits into enough partitions is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def unnumbered_clean_rows(raw: DataFrame) -> DataFrame:
     """Cleaned lines without ``seq``, keeping the file-order columns instead.
 
@@ -115,7 +107,7 @@ def unnumbered_clean_rows(raw: DataFrame) -> DataFrame:
     avoids the global sort behind ``seq``: rows that tie on (loaded_at,
     src_file, src_line) are copies, so that order picks the same first rows.
     """
-    typed = typed_lines(spread(raw), keep_raw=())
+    typed = typed_lines(raw, keep_raw=())
     return (typed.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
             .select(*UNNUMBERED_COLUMNS))
 

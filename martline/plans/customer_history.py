@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martline.operators.keys import first_by_key, with_dense_index
 from martline.plans.clean import clean_rows, numbered_lines, read_export
+from martline.plans.deliveries import load_in_steps
 from martline.session import shared_dir
 from martline.sources.store import TableStore, new_run_id
 
@@ -70,35 +71,15 @@ def merge_delivery(spark: SparkSession, raw_step: DataFrame, store: TableStore,
     store.write("seen_orders", firsts.select("order_id"), run_id)
 
 
-def merge_deliveries(spark: SparkSession, raw: DataFrame, store: TableStore,
-                     deliveries_per_step: int = 1, max_steps: int | None = None) -> bool:
+def merge_deliveries(raw: DataFrame, store: TableStore, period: str = "year",
+                     max_steps: int | None = None) -> bool:
     """Merge the deliveries not yet merged into ``store``; True when all are merged."""
-    deliveries = [(r["loaded_at"], r["src_file"]) for r in
-                  raw.select("loaded_at", "src_file").distinct().orderBy("loaded_at", "src_file")
-                  .collect()]
-    through = max((s for s in store.finished_steps() if s.startswith("through=")), default=None)
-    if through is not None:
-        deliveries = [d for d in deliveries if f"through={d[0].isoformat()}|{d[1]}" > through]
-    steps = 0
-    for i in range(0, len(deliveries), deliveries_per_step):
-        if max_steps is not None and steps >= max_steps:
-            return False
-        chunk = deliveries[i:i + deliveries_per_step]
-        run_id = new_run_id()
-        merge_delivery(spark, raw.filter(F.col("src_file").isin([f for _, f in chunk])), store,
-                       run_id)
-        last = chunk[-1]
-        store.commit(run_id, ["customer_versions", "seen_orders"], mode="append",
-                     step=f"through={last[0].isoformat()}|{last[1]}")
-        steps += 1
-    return True
+    return load_in_steps(raw, store, ["customer_versions", "seen_orders"], merge_delivery, period, max_steps)
 
 
-def customer_scd2_merge(spark: SparkSession, folder: str, steps: int = 4) -> DataFrame:
-    """The customer history merged delivery after delivery, in about ``steps`` steps of
-    consecutive deliveries, into a new store below the shared folder."""
-    raw = read_export(spark, folder)
-    n = raw.select("src_file").distinct().count()
+def customer_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer history merged from one year's deliveries after the other, in a new
+    store below the shared folder."""
     store = TableStore(spark, f"{shared_dir(spark)}/martline/customer_history/{new_run_id()}")
-    merge_deliveries(spark, raw, store, deliveries_per_step=max(1, -(-n // steps)))
+    merge_deliveries(read_export(spark, folder), store)
     return current_versions(store).drop("_run")

@@ -13,10 +13,11 @@ A step is committed together with the last delivery it covers; a restart
 skips committed deliveries and redoes a half-written step into a fresh run
 folder, which is never read.
 
-An order points to the stored location of its city, state, country and market
-that sorts last by postal code and region, the choice the full load makes;
-it can differ from the full load when a later delivery adds a place with the
-same four parts that sorts after it.
+An order whose place is not stored yet waits, with its lines, until a later
+delivery brings the place. An order points to the stored location of its city,
+state, country and market that sorts last by postal code and region. A later
+delivery can add one that sorts after it, so ``read_orders`` looks the place up
+again when the table is read; stored rows stay as they are.
 """
 
 from __future__ import annotations
@@ -30,11 +31,15 @@ from martline.plans.clean import clean_rows, numbered_lines, read_export
 from martline.plans.normalized import (
     LOCATION_COLUMNS, LOOKUP_TABLES, ORDER_HEADER, _fits, candidate_rows, lookup_candidates)
 from martline.plans.pipelines import COUNT_SCHEMA
+from martline.plans.deliveries import load_in_steps
 from martline.session import shared_dir
 from martline.sources.store import TableStore, new_run_id
 
 TABLES = ("customers", "locations", "shippers", "suppliers", "categories", "products", "orders",
           "order_lines")
+STATE_TABLES = ("seen_keys", "waiting_orders", "waiting_lines")
+PLACE = ["city", "state", "country", "market"]
+HEADER = ["order_id", *ORDER_HEADER]
 
 
 def _stored(store: TableStore, name: str, schema: str) -> DataFrame:
@@ -57,6 +62,10 @@ SCHEMAS = {
                    "quantity int, discount decimal(5,2), profit decimal(12,2), "
                    "shipping_cost decimal(10,2)",
     "seen_keys": "kind string, key string",
+    "waiting_orders": "order_id string, customer_id string, order_date date, ship_date date, order_priority string, "
+                      "city string, state string, country string, market string, ship_mode string",
+    "waiting_lines": "seq bigint, order_id string, product_id string, quantity int, sales decimal(12,2), "
+                     "discount decimal(5,2), profit decimal(12,2), shipping_cost decimal(10,2)",
 }
 
 
@@ -64,10 +73,16 @@ def _max_id(df: DataFrame, col: str) -> int:
     return df.agg(F.max(col)).first()[0] or 0
 
 
+def last_places(places: DataFrame) -> DataFrame:
+    """The last stored place of each city, state, country and market."""
+    return (places.groupBy(*PLACE).agg(F.max(F.struct("postal_code", "region", "location_id")).alias("_p"))
+            .select(*PLACE, F.col("_p.location_id").alias("last_id")))
+
+
 def load_step(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_id: str) -> None:
     """Append one step's new rows to the stored tables (written under ``run_id``)."""
     clean = clean_rows(numbered_lines(raw_step))
-    st = {n: _stored(store, n, SCHEMAS[n]) for n in TABLES + ("seen_keys",)}
+    st = {n: _stored(store, n, SCHEMAS[n]) for n in TABLES + STATE_TABLES}
     seen = st["seen_keys"]
 
     def unseen(df, kind, key):
@@ -109,15 +124,13 @@ def load_step(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_i
     all_custs = st["customers"].unionByName(out["customers"])
     order = unseen(first_by_key(clean.filter(_fits("order_id", 25)), ["order_id"], ["seq"],
                                 list(ORDER_HEADER)), "order", "order_id")
-    order = order.checkpoint(eager=True)
-    four = ["city", "state", "country", "market"]
-    last_place = (all_locs.groupBy(*four)
-                  .agg(F.max(F.struct("postal_code", "region", "location_id")).alias("_p"))
-                  .select(*four, F.col("_p.location_id").alias("location_id")))
-    resolved = lookup(lookup(order, last_place, four, "location_id"), all_ships, ["ship_mode"],
-                      "shipper_id").join(all_custs.select("customer_id"), "customer_id", "left_semi")
-    out["orders"] = (resolved.filter(F.col("location_id").isNotNull()
-                                     & F.col("shipper_id").isNotNull()
+    waiting = unseen(st["waiting_orders"], "order", "order_id")
+    order = (order.join(waiting.select("order_id"), "order_id", "left_anti").select(*HEADER, F.lit(True).alias("_new"))
+             .unionByName(waiting.select(*HEADER, F.lit(False).alias("_new"))))
+    order = lookup(order, last_places(all_locs), PLACE, "last_id", "location_id").checkpoint(eager=True)
+    placed, unplaced = order.filter(F.col("location_id").isNotNull()), order.filter(F.col("location_id").isNull())
+    resolved = lookup(placed, all_ships, ["ship_mode"], "shipper_id").join(all_custs.select("customer_id"), "customer_id", "left_semi")
+    out["orders"] = (resolved.filter(F.col("shipper_id").isNotNull()
                                      & _fits("order_priority", 15))
                      .select("order_id", "customer_id", "location_id", "shipper_id", "order_date",
                              "ship_date", "order_priority"))
@@ -128,11 +141,13 @@ def load_step(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_i
 
     all_orders = st["orders"].select("order_id").unionByName(out["orders"].select("order_id"))
     all_prods = st["products"].select("product_id").unionByName(out["products"].select("product_id"))
-    lines = (clean.select("seq", "order_id", "product_id", "quantity",
+    rounded = clean.select("seq", "order_id", "product_id", "quantity",
                           round_money(F.col("sales"), 12).alias("sales"),
                           round_discount(F.col("discount"), 5, 2).alias("discount"),
                           round_money(F.col("profit"), 12).alias("profit"),
                           round_money(F.col("shipping_cost"), 10).alias("shipping_cost"))
+    ready = st["waiting_lines"].join(out["orders"].select("order_id"), "order_id", "left_semi")
+    lines = (rounded.unionByName(ready)
              .join(all_orders, "order_id", "left_semi").join(all_prods, "product_id", "left_semi")
              .filter(F.col("sales").isNotNull() & F.col("discount").isNotNull()
                      & F.col("profit").isNotNull() & F.col("shipping_cost").isNotNull()))
@@ -143,34 +158,25 @@ def load_step(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_i
                 run_id)
     decided = (cust.select(F.lit("customer").alias("kind"), F.col("customer_id").alias("key"))
                .unionByName(prod.select(F.lit("product").alias("kind"), F.col("product_id").alias("key")))
-               .unionByName(order.select(F.lit("order").alias("kind"), F.col("order_id").alias("key"))))
+               .unionByName(placed.select(F.lit("order").alias("kind"), F.col("order_id").alias("key"))))
+    store.write("waiting_orders", unplaced.filter("_new").select(*HEADER), run_id)
+    store.write("waiting_lines", rounded.join(unplaced.select("order_id"), "order_id", "left_semi")
+                .select(*st["waiting_lines"].columns), run_id)
     store.write("seen_keys", decided, run_id)
 
 
-def load_deliveries(spark: SparkSession, raw: DataFrame, store: TableStore,
-                    deliveries_per_step: int = 1, max_steps: int | None = None) -> bool:
+def load_deliveries(raw: DataFrame, store: TableStore, period: str = "year",
+                    max_steps: int | None = None) -> bool:
     """Load the deliveries not yet committed in ``store``; True when all are loaded."""
-    deliveries = [(r["loaded_at"], r["src_file"]) for r in
-                  raw.select("loaded_at", "src_file").distinct().orderBy("loaded_at", "src_file")
-                  .collect()]
-    done = store.finished_steps()
-    through = max((s for s in done if s.startswith("through=")), default=None)
-    if through is not None:
-        deliveries = [d for d in deliveries if f"through={d[0].isoformat()}|{d[1]}" > through]
-    steps = 0
-    for i in range(0, len(deliveries), deliveries_per_step):
-        if max_steps is not None and steps >= max_steps:
-            return False
-        chunk = deliveries[i:i + deliveries_per_step]
-        files = [f for _, f in chunk]
-        step_raw = raw.filter(F.col("src_file").isin(files))
-        run_id = new_run_id()
-        load_step(spark, step_raw, store, run_id)
-        last = chunk[-1]
-        store.commit(run_id, list(TABLES) + ["seen_keys"], mode="append",
-                     step=f"through={last[0].isoformat()}|{last[1]}")
-        steps += 1
-    return True
+    return load_in_steps(raw, store, TABLES + STATE_TABLES, load_step, period, max_steps)
+
+
+def read_orders(store: TableStore) -> DataFrame:
+    """The stored orders, each pointing to the place of its city, state, country and market
+    that sorts last by postal code and region among all stored by now."""
+    orders, places = store.read("orders"), store.read("locations")
+    moved = places.select("location_id", *PLACE).join(last_places(places), PLACE).select("location_id", "last_id")
+    return (orders.join(moved, "location_id").withColumn("location_id", F.col("last_id")).select(*orders.columns))
 
 
 def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -178,11 +184,9 @@ def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def load_normalized_incremental(spark: SparkSession, folder: str, steps: int = 4) -> DataFrame:
-    """The stored export loaded delivery after delivery, in about ``steps`` steps of
-    consecutive deliveries, into a new store below the shared folder."""
-    raw = read_export(spark, folder)
-    n = raw.select("src_file").distinct().count()
+def load_normalized_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored export loaded one year's deliveries after the other into a new store
+    below the shared folder."""
     store = TableStore(spark, f"{shared_dir(spark)}/martline/incremental/{new_run_id()}")
-    load_deliveries(spark, raw, store, deliveries_per_step=max(1, -(-n // steps)))
+    load_deliveries(read_export(spark, folder), store)
     return table_counts(spark, store)

@@ -18,7 +18,7 @@ from martline.plans.normalized import NormalizedModel, build_normalized
 from martline.plans.reports import FOREIGN_KEYS
 from martline.plans.star import STAR_BUILD_SQL as _STAR_SQL
 from martline.plans.star import build_dimensions, facts_from, rejects_from, resolve_lines
-from martline.schemas import NORMALIZED
+from martline.schemas import FACT_SALES, NORMALIZED, STAR
 from martline.session import shared_dir
 from martline.sources.store import TableStore, new_run_id
 from martline.sources.tables import source_tables
@@ -56,6 +56,22 @@ def table_checks(tables: dict[str, DataFrame], specs) -> dict[str, dict]:
     return {r["table_name"]: r.asDict() for r in out.collect()}
 
 
+def declared_orphans(tables: dict[str, DataFrame], spec, parents: TableStore | None = None) -> list[str]:
+    """The foreign keys declared in ``spec`` that have rows without a parent. Parents are
+    taken from ``tables``, or else from a store; a key without either is not checked."""
+    broken = []
+    for key in spec.foreign_keys:
+        parent = tables.get(key.parent)
+        if parent is None and parents is not None and parents.has(key.parent):
+            parent = parents.read(key.parent)
+        if parent is None:
+            continue
+        child = tables[spec.name].select(F.col(key.column).alias("_fk")).dropna()
+        if child.join(parent.select(F.col(key.parent_column).alias("_fk")), "_fk", "left_anti").limit(1).count():
+            broken.append(f"{spec.name}.{key.column} has no parent")
+    return broken
+
+
 def orphan_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Children without a parent per foreign key, in one job."""
     parts = [orphans(tables[child], fk, tables[parent], pk, key, f"{child}.{fk}")
@@ -123,17 +139,21 @@ def load_star_schema(spark: SparkSession, src: dict[str, DataFrame], store: Tabl
     """
     run_id = run_id or new_run_id()
     dims = build_dimensions(spark, src)
-    counts = []
+    written_tables = {}
     for name in STAR_ORDER:
         store.write(name, getattr(dims, name), run_id)
         written = spark.read.parquet(store.table_dir(name, run_id))
         setattr(dims, name, written)
-        counts.append((name, written.count()))
+        written_tables[name] = written
     resolved = resolve_lines(src, dims).checkpoint(eager=True)
     for name, df in (("fact_sales", facts_from(resolved, resolved_is_stored=True)),
                      ("fact_rejects", rejects_from(resolved))):
         store.write(name, df, run_id)
-        counts.append((name, spark.read.parquet(store.table_dir(name, run_id)).count()))
+        written_tables[name] = spark.read.parquet(store.table_dir(name, run_id))
+    checked = validate(written_tables, STAR, foreign_keys=False)
+    if broken := declared_orphans(written_tables, FACT_SALES):
+        raise ValidationError("; ".join(broken))
+    counts = [(name, checked[name] if name in checked else df.count()) for name, df in written_tables.items()]
     store.commit(run_id, [n for n, _ in counts])
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
@@ -198,13 +218,18 @@ def insert_ignore(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFr
 
 
 def insert_ignore_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """db_customers plus the customers of the export it does not hold yet."""
+    """Copy db_customers into a new store, append the customers of the export it does not
+    hold yet, and return the stored table."""
     from martline.plans.clean import clean_extract_unnumbered
     from martline.plans.normalized import customers
     stored = source_tables(spark, folder)["customers"].select("customer_id", "customer_name",
                                                              "segment")
     batch = customers(clean_extract_unnumbered(spark, folder))
-    return stored.unionByName(insert_ignore(stored, batch, ["customer_id"]))
+    store, run_id = _store(spark, f"customers/{new_run_id()}"), new_run_id()
+    store.write("customers", stored, run_id)
+    store.commit(run_id, ["customers"])
+    append_new_rows(store, "customers", batch, ["customer_id"])
+    return store.read("customers")
 
 
 def append_new_rows(store: TableStore, name: str, batch: DataFrame, key: list[str],
@@ -233,7 +258,8 @@ def append_strict(store: TableStore, spec, df: DataFrame, run_id: str | None = N
     """Append every row of ``df`` to a stored table, or nothing at all.
 
     The rows are staged, then the staged rows together with the stored ones are
-    checked for key repeats, NULL in NOT NULL columns and too wide values; any
+    checked for key repeats, NULL in NOT NULL columns, too wide values and parents
+    missing from the store; any
     violation raises and the staged run is never committed.
     """
     spark = df.sparkSession
@@ -242,6 +268,8 @@ def append_strict(store: TableStore, spec, df: DataFrame, run_id: str | None = N
     staged = spark.read.parquet(store.table_dir(spec.name, run_id))
     combined = store.read(spec.name).unionByName(staged) if store.has(spec.name) else staged
     validate({spec.name: combined}, [spec], foreign_keys=False)
+    if broken := declared_orphans({spec.name: staged}, spec, store):
+        raise ValidationError("; ".join(broken))
     store.commit(run_id, [spec.name], mode="append")
     return staged.count()
 

@@ -13,11 +13,11 @@ def test_incremental_load_resumes_and_matches_full_load(spark, data_root, scratc
     folder = os.path.join(data_root, "sf0.001")
     raw = clean.read_export(spark, folder)
     store = TableStore(spark, os.path.join(scratch_dir, "inc"))
-    assert incremental.load_deliveries(spark, raw, store, deliveries_per_step=60, max_steps=1) is False
-    assert incremental.load_deliveries(spark, raw, store, deliveries_per_step=60) is True
+    assert incremental.load_deliveries(raw, store, max_steps=1) is False
+    assert incremental.load_deliveries(raw, store) is True
     # a further run finds nothing left and changes nothing
     lines = store.read("order_lines").count()
-    assert incremental.load_deliveries(spark, raw, store, deliveries_per_step=60) is True
+    assert incremental.load_deliveries(raw, store) is True
     assert store.read("order_lines").count() == lines
     full = normalized.build_normalized(clean.clean_extract(spark, folder))
     assert _same(store.read("customers"), full.customers, ["customer_id", "customer_name", "segment"])
@@ -33,11 +33,10 @@ def test_history_merge_resumes_and_matches_batch_history(spark, data_root, scrat
     folder = os.path.join(data_root, "sf0.001")
     raw = clean.read_export(spark, folder)
     store = TableStore(spark, os.path.join(scratch_dir, "hist"))
-    assert customer_history.merge_deliveries(spark, raw, store, deliveries_per_step=50,
-                                             max_steps=2) is False
+    assert customer_history.merge_deliveries(raw, store, max_steps=2) is False
     keys_before = {(r["customer_id"], r["customer_name"], r["segment"]): r["version_key"]
                    for r in customer_history.current_versions(store).collect()}
-    assert customer_history.merge_deliveries(spark, raw, store, deliveries_per_step=50) is True
+    assert customer_history.merge_deliveries(raw, store) is True
     merged = customer_history.current_versions(store)
     cols = ["customer_id", "customer_name", "segment", "valid_from", "valid_to", "is_current"]
     assert _same(merged, reports.customer_versions_from_orders(spark, folder), cols)
