@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martline.session import staged
+
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
@@ -46,13 +48,14 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     largest = F.pow(F.lit(2.0), F.floor(F.log2("n")) + 1) - 1
     may_miss = F.floor(largest * F.lit(1 - min_containment) + 1e-9)
     # small: stored once, so that both searches read it
-    ranked = ranked.withColumn("signature", F.col("rank") <= may_miss + 1).select(
-        F.col("id").alias("item"), "hash", "shingle", "n", "signature").checkpoint()
+    ranked = ranked.withColumn("signature", F.col("rank") <= may_miss + 1)
+    ranked = staged(ranked.select(F.col("id").alias("item"), "hash", "shingle", "n", "signature"), "item-shingles")
 
     known = docs.dropna(subset=[id_col])
     signature = ranked.filter("signature").select("item", "hash")
-    candidates = (word_shingles(known, id_col, text_col, width).select("id", "hash")
-                  .join(signature, "hash").select("id", "item").distinct().checkpoint())
+    # stored with a known size: if small, it is sent to the texts instead of dealing them out
+    candidates = staged(word_shingles(known, id_col, text_col, width).select("id", "hash")
+                        .join(signature, "hash").select("id", "item").distinct(), "item-candidates")
     held = (word_shingles(known.join(candidates.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi"),
                           id_col, text_col, width)
             .join(ranked, ["hash", "shingle"]).select("id", "item", "n", "shingle").distinct()
@@ -65,7 +68,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that hold no item, all columns kept."""
-    found = contained_items(docs, items, id_col, **options).select(id_col).distinct()
+    found = staged(contained_items(docs, items, id_col, **options).select(id_col).distinct(), "item-holders")
     return docs.join(found, id_col, "left_anti").select(*docs.columns)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.components import connected_components
-from martline.session import shared_dir
+from martline.session import shared_dir, staged
 
 BITS = 64
 SEED = 42
@@ -198,5 +198,5 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> Dat
     Documents without an id stay, since nothing names them.
     """
     groups = simhash_groups(docs, id_col, **options)
-    drop = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    drop = staged(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-copies")
     return docs.join(drop, id_col, "left_anti").select(*docs.columns)
