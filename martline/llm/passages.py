@@ -118,23 +118,23 @@ def repeated_spans(docs: DataFrame, key: Column, text_col: str = "text", length:
                                     "anchor": anchor, "content": content})
 
     runs = texts.mapInPandas(scan, RUNS)
-    shared = (runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
-                                         F.max("content").alias("high"))
-              .filter("n > 1").select("anchor", "n", (F.col("low") != F.col("high")).alias("mixed")))
-    found = staged(runs.join(shared, "anchor"), "repeated-runs")
-    equal = found.filter("NOT mixed").select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    contents = staged(runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n_equal")), "run-contents")
+    shared = contents.join(contents.groupBy("anchor").agg(F.sum("n_equal").alias("n"), F.count(F.lit(1)).alias("kinds"))
+                           .filter("n > 1"), "anchor")
+    found = staged(runs.join(shared, ["anchor", "content"]), "repeated-runs")
+    equal = found.filter("n_equal > 1").select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     # one example of each differing run, cut from its text; a text's runs are bounded by its length
-    examples = (found.filter("mixed").groupBy("anchor", "content")
-                .agg(F.count(F.lit(1)).alias("n_equal"), F.first("n").alias("n"),
-                     F.min(F.struct("key", "start", "windows")).alias("at"))
+    examples = (found.filter("kinds > 1").groupBy("anchor", "content", "n_equal", "n").agg(
+                    F.min(F.struct("key", "start", "windows")).alias("at"))
                 .groupBy("at.key").agg(F.collect_list(F.struct("anchor", "content", "n_equal", "n", "at.start", "at.windows")).alias("runs")))
     cut = (texts.join(examples, "key").select("data", F.explode("runs").alias("run"))
            .select("run.anchor", "run.content", "run.n_equal", F.ceil(F.col("run.n") / GROUP_RUNS).alias("parts"),
                    F.expr(f"substring(data, cast(run.start + 1 as int), run.windows + {length - 1})").alias("data")))
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Windows found in two runs; of split groups also the others, to be compared once more."""
+        """Windows of runs that occur once which another run has too. Split groups also give
+        each window of a part once, to be compared with the other parts."""
         hashes, sizes, rows = [], [], []
         for batch in batches:
             for data in batch["data"]:
@@ -148,7 +148,8 @@ def repeated_spans(docs: DataFrame, key: Column, text_col: str = "text", length:
         twice = np.zeros(len(windows), bool)
         twice[order] = np.append(same, False) | np.append(False, same)
         of = np.repeat(np.arange(len(sizes)), sizes)
-        twice |= table["n_equal"].to_numpy()[of] > 1
+        once = table["n_equal"].to_numpy()[of] == 1
+        unsolved, twice = once & ~twice, once & twice
         at = np.arange(len(windows)) - (np.cumsum(sizes) - sizes)[of]
         edge = at == 0
         # ranges of one run: a flagged window at a run's start opens a new range
@@ -156,18 +157,19 @@ def repeated_spans(docs: DataFrame, key: Column, text_col: str = "text", length:
         closes = np.flatnonzero(twice & (np.append(edge[1:], True) | ~np.append(twice[1:], False)))
         anchor, content = table["anchor"].to_numpy(), table["content"].to_numpy()
         yield pd.DataFrame({"anchor": anchor[of[opens]], "content": content[of[opens]],
-                            "first": at[opens], "last": at[closes], "window": None})
-        alone = np.flatnonzero(~twice & (table["parts"].to_numpy()[of] > 1))
-        yield pd.DataFrame({"anchor": anchor[of[alone]], "content": content[of[alone]], "first": at[alone],
-                            "last": at[alone], "window": windows[alone].view(np.int64)})
+                            "first": at[opens], "last": at[closes], "window": None, "unsolved": False})
+        part = order[np.append(True, ~same)]
+        part = part[table["parts"].to_numpy()[of[part]] > 1]
+        yield pd.DataFrame({"anchor": anchor[of[part]], "content": content[of[part]], "first": at[part], "last": at[part],
+                            "window": windows[part].view(np.int64), "unsolved": unsolved[part]})
 
     compared = staged(cut.repartition("anchor", F.pmod("content", "parts"))
-                      .mapInPandas(match, "anchor long, content long, first int, last int, window long"), "compared-runs")
+                      .mapInPandas(match, "anchor long, content long, first int, last int, window long, unsolved boolean"), "compared-runs")
     # once for each part of a group at most, so no key is hot
     left = compared.filter("window IS NOT NULL")
     again = left.groupBy("window").count().filter("count > 1").select("window")
-    pairs = compared.filter("window IS NULL").unionByName(left.join(again, "window", "left_semi")).drop("window")
-    differing = found.filter("mixed").select("key", "start", "anchor", "content").join(pairs, ["anchor", "content"]).select(
+    pairs = compared.filter("window IS NULL").unionByName(left.filter("unsolved").join(again, "window", "left_semi"))
+    differing = found.filter("n_equal = 1").select("key", "start", "anchor", "content").join(pairs, ["anchor", "content"]).select(
         "key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
     return equal.unionByName(differing).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

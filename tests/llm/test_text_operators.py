@@ -90,7 +90,14 @@ def test_repeated_passages_against_all_windows(docs, texts, empty):
     assert passages.without_repeated_passages(empty).count() == 0
 
 
-def test_large_groups_of_runs_are_split_without_loss(docs, monkeypatch):
+def test_large_groups_of_runs_are_split_without_loss(spark, monkeypatch):
+    """One passage in many texts, cut at random places, so that most matches cross parts."""
+    passage, rng = words(20, 120), random.Random(8)
+    rows = []
+    for i in range(60):
+        a, b = sorted(rng.sample(range(len(passage)), 2))
+        rows.append((i, words(100 + i, 10) + passage[a:b] + words(200 + i, 10), None, None, i))
+    docs = spark.createDataFrame(rows, SCHEMA)
     whole = Counter(tuple(r) for r in passages.without_repeated_passages(docs).select("doc_id", "passages.*").collect())
     monkeypatch.setattr(passages, "GROUP_RUNS", 1)
     split = Counter(tuple(r) for r in passages.without_repeated_passages(docs).select("doc_id", "passages.*").collect())
