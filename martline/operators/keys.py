@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.session import shared_dir, target_partitions
+from martline.session import staged, target_partitions
 
 ColumnLike = str | Column
 
@@ -25,34 +25,32 @@ def with_dense_index(df: DataFrame, order_by: Sequence[ColumnLike], name: str,
     A global ``row_number()`` window would pull every row into one task. Here
     the rows are range-partitioned and sorted in parallel and each row is
     tagged with its partition and its position inside it. That tagged frame is
-    checkpointed to the shared folder, so the partition counts and the rows
-    read the same frozen layout even if an executor is lost. The running
+    stored in the shared folder, so the partition counts and the rows read the same frozen
+    layout even if an executor is lost, and later readers load only the columns they use. The running
     totals of the counts (one row per partition, a bounded broadcast) are the
     offsets added to each position. Rows that tie on ``order_by`` get
     consecutive numbers in an unspecified order, so ``order_by`` should be a
     total order or ties should be interchangeable.
 
     ``transform``, a row-wise projection, runs after the sort and before the
-    checkpoint: the range sampling then reads only the order columns, and the
+    frame is stored: the range sampling then reads only the order columns, and the
     projection's work is done once, spread over all range partitions.
 
     The range sampling evaluates the input once more before the shuffle; for
     an input that is costly to compute (joins, aggregates) ``costly_input``
-    checkpoints it first, so both passes read the stored rows.
+    stores it first, so both passes read the stored rows.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or target_partitions(spark)
     order = _cols(order_by)
     if costly_input:
-        df = df.checkpoint(eager=True)
+        df = staged(df, "index-input")
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     if transform is not None:
         ordered = transform(ordered)
-    tagged = (ordered.withColumn("_ix_part", F.spark_partition_id())
-              .withColumn("_ix_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-              .checkpoint(eager=True))
+    tagged = staged(ordered.withColumn("_ix_part", F.spark_partition_id())
+                    .withColumn("_ix_pos", F.monotonically_increasing_id()
+                                - F.shiftleft(F.spark_partition_id().cast("long"), 33)), "index")
     sizes = tagged.groupBy("_ix_part").agg(F.count(F.lit(1)).alias("_ix_n"))
     offsets = sizes.select(
         "_ix_part",
@@ -105,14 +103,6 @@ def lookup(df: DataFrame, keys: DataFrame, on: Sequence[str], key_col: str,
     return df.join(right, cond, "left").drop(*renamed.values())
 
 
-def split_resolved(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose required keys are all non-null, and the rest."""
-    ok = F.lit(True)
-    for c in required:
-        ok = ok & F.col(c).isNotNull()
-    return df.filter(ok), df.filter(~ok)
-
-
 def dense_index_each(frames: dict[str, tuple[DataFrame, Sequence[str]]], name: str
                      ) -> dict[str, DataFrame]:
     """Number several small tables at once, each from 1 in the order of its own columns.

@@ -8,6 +8,7 @@ nulls in required columns, and values too wide for their column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,35 @@ def violation_reason(df: DataFrame, spec: TableSpec) -> Column:
     return F.concat_ws(", ", *checks)
 
 
-def spec_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows of a table breaking its spec, with the table's key and the reason."""
-    return (df.select(*spec.key, violation_reason(df, spec).alias("reason"))
-            .filter(F.col("reason") != ""))
+def constraint_counts(tables: dict[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+    """Rows checked and rows in breach for every constraint the specs declare.
+
+    Keys and references are counted per value before they are compared, so a value that
+    many rows share costs one row.
+    """
+    parts = []
+
+    def add(spec: TableSpec, kind: str, columns: Sequence[str], counts: DataFrame) -> None:
+        parts.append(counts.select(
+            F.lit(spec.name).alias("table_name"), F.lit(kind).alias("kind"), F.lit(", ".join(columns)).alias("column_names"),
+            F.coalesce("rows", F.lit(0)).alias("rows_checked"), F.coalesce("bad", F.lit(0)).alias("violations")))
+
+    for spec in specs:
+        table = tables[spec.name]
+        for kind, key in [("primary key", spec.key), *[("unique", u) for u in spec.unique]]:
+            values = table.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+            add(spec, kind, key, values.agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("bad")))
+        for ref in spec.foreign_keys:
+            parents = tables[ref.parent].select(F.col(ref.parent_column).alias("_parent")).distinct()
+            values = (table.groupBy(F.col(ref.column).alias("_fk")).agg(F.count(F.lit(1)).alias("n"))
+                      .join(parents, F.col("_fk") == F.col("_parent"), "left"))
+            lost = F.col("_fk").isNotNull() & F.col("_parent").isNull()
+            add(spec, "foreign key", [ref.column], values.agg(F.sum("n").alias("rows"), F.sum(F.when(lost, F.col("n"))).alias("bad")))
+        tests = [("not null", c.name, F.col(c.name).isNull()) for c in spec.columns if not c.nullable]
+        tests += [("width", c.name, F.length(c.name) > c.width) for c in spec.columns if c.width is not None]
+        counts = table.agg(F.count(F.lit(1)).alias("rows_checked"), *[F.count_if(t).alias(f"_{i}") for i, (_, _, t) in enumerate(tests)])
+        each = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("column_names"), F.col(f"_{i}").alias("violations"))
+                         for i, (kind, name, _) in enumerate(tests)])
+        parts.append(counts.select(F.lit(spec.name).alias("table_name"), "rows_checked", F.explode(each).alias("e"))
+                     .select("table_name", "e.kind", "e.column_names", "rows_checked", "e.violations"))
+    return reduce(DataFrame.unionByName, parts)

@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martline.operators.history import scd2_versions
 from martline.operators.keys import first_by_key, with_dense_index
-from martline.plans.clean import clean_rows, numbered_lines, read_export
-from martline.plans.deliveries import load_in_steps
+from martline.plans.clean import FILE_ORDER, read_export, unnumbered_clean_rows
+from martline.plans.deliveries import FILE, load_in_steps
 from martline.session import shared_dir
 from martline.sources.store import TableStore, new_run_id
 
@@ -39,9 +40,9 @@ def current_versions(store: TableStore) -> DataFrame:
 
 
 def merge_delivery(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_id: str) -> None:
-    clean = clean_rows(numbered_lines(raw_step))
-    firsts = first_by_key(clean.filter(F.col("order_id").isNotNull()), ["order_id"], ["seq"],
-                          ["customer_id", "customer_name", "segment", "order_date"])
+    clean = unnumbered_clean_rows(raw_step)
+    firsts = first_by_key(clean.filter(F.col("order_id").isNotNull()), ["order_id"], FILE_ORDER,
+                          ["customer_id", "customer_name", "segment", "order_date", *FILE])
     if store.has("seen_orders"):
         firsts = firsts.join(store.read("seen_orders"), "order_id", "left_anti")
     firsts = firsts.checkpoint(eager=True)
@@ -68,7 +69,7 @@ def merge_delivery(spark: SparkSession, raw_step: DataFrame, store: TableStore,
     store.write("customer_versions", rows.select(
         "version_key", "customer_id", *ATTRS, "valid_from", "valid_to", "is_current",
         F.lit(run_id).alias("_run")), run_id)
-    store.write("seen_orders", firsts.select("order_id"), run_id)
+    store.write("seen_orders", firsts, run_id)
 
 
 def merge_deliveries(raw: DataFrame, store: TableStore, period: str = "year",
@@ -77,9 +78,39 @@ def merge_deliveries(raw: DataFrame, store: TableStore, period: str = "year",
     return load_in_steps(raw, store, ["customer_versions", "seen_orders"], merge_delivery, period, max_steps)
 
 
+def versions_as_of(store: TableStore, delivery: str | None = None, before: str | None = None) -> DataFrame:
+    """The history table as it stood once a delivery was merged.
+
+    The delivery is named by its file, or is the last one that landed before a moment. Each
+    order's first line is stored with the delivery that brought it, so the versions known then
+    follow from the stored lines; their keys are those of the current table. Without such a
+    delivery there are no rows.
+    """
+    landed = F.col("src_file") == delivery if delivery else F.col("loaded_at") < F.lit(before).cast("timestamp_ntz")
+    last = store.read("deliveries").filter(landed).agg(F.max(F.struct(*FILE)).alias("_last")).dropna()
+    seen = store.read("seen_orders").dropna(subset=["customer_id", *ATTRS])
+    # one row: the delivery
+    known = seen.join(F.broadcast(last), F.struct(*FILE) <= F.col("_last"))
+    versions = scd2_versions(known, "customer_id", ATTRS, "order_date", None)
+    keys = current_versions(store).select("version_key", "customer_id", *ATTRS)
+    return versions.join(keys, ["customer_id", *ATTRS]).select(
+        "version_key", "customer_id", *ATTRS, "valid_from", "valid_to", "is_current")
+
+
+def _merged_store(spark: SparkSession, folder: str) -> TableStore:
+    store = TableStore(spark, f"{shared_dir(spark)}/martline/customer_history/{new_run_id()}")
+    merge_deliveries(read_export(spark, folder), store)
+    return store
+
+
 def customer_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The customer history merged from one year's deliveries after the other, in a new
     store below the shared folder."""
-    store = TableStore(spark, f"{shared_dir(spark)}/martline/customer_history/{new_run_id()}")
-    merge_deliveries(read_export(spark, folder), store)
-    return current_versions(store).drop("_run")
+    return current_versions(_merged_store(spark, folder)).drop("_run")
+
+
+def customer_history_as_of(spark: SparkSession, folder: str, delivery: str | None = None,
+                           before: str = "2013-07-01 00:00:00") -> DataFrame:
+    """The customer history as it stood after the last delivery before mid-2013, or after the
+    one named, answered from a merged store."""
+    return versions_as_of(_merged_store(spark, folder), delivery, before)

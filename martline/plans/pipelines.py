@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.quality import orphans, violation_reason
+from martline.operators.quality import constraint_counts, orphans, violation_reason
 from martline.plans.clean import TYPED_LINES_SQL as _TYPED_SQL
-from martline.plans.clean import clean_rows, invalid_date_cells, numbered_lines, read_export
+from martline.plans.clean import clean_rows, invalid_date_cells, numbered_lines, read_export, rejected_rows
 from martline.plans.normalized import NORMALIZED_BUILD_SQL as _NORM
 from martline.plans.normalized import NormalizedModel, build_normalized
 from martline.plans.reports import FOREIGN_KEYS
 from martline.plans.star import STAR_BUILD_SQL as _STAR_SQL
 from martline.plans.star import build_dimensions, facts_from, rejects_from, resolve_lines
 from martline.schemas import FACT_SALES, NORMALIZED, STAR
-from martline.session import shared_dir
+from martline.session import shared_dir, staged
 from martline.sources.store import TableStore, new_run_id
 from martline.sources.tables import source_tables
 
@@ -102,7 +102,8 @@ def validate(tables: dict[str, DataFrame], specs, foreign_keys: bool) -> dict[st
 
 def load_normalized_model(spark: SparkSession, raw: DataFrame, store: TableStore,
                           run_id: str | None = None) -> tuple[NormalizedModel, DataFrame]:
-    """Build, validate and write the normalized tables and their rejects as one run.
+    """Build, validate and write the normalized tables and their rejects as one run, with the
+    export rows whose dates cannot be read in ``quarantine``.
 
     The tables are written into the new run's folders, which no reader sees
     until the commit; the written files are validated (keys, NOT NULL
@@ -110,50 +111,61 @@ def load_normalized_model(spark: SparkSession, raw: DataFrame, store: TableStore
     them hold.
     """
     run_id = run_id or new_run_id()
-    staged = {}
+    written = {}
 
-    def stage(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame) -> DataFrame:
         store.write(name, df, run_id)
-        staged[name] = spark.read.parquet(store.table_dir(name, run_id))
-        return staged[name]
+        written[name] = spark.read.parquet(store.table_dir(name, run_id))
+        return written[name]
 
-    model = build_normalized(clean_rows(numbered_lines(raw)), stage)
-    counts = validate(staged, NORMALIZED, foreign_keys=True)
+    numbered = numbered_lines(raw)
+    store.write("quarantine", rejected_rows(numbered), run_id)
+    model = build_normalized(clean_rows(numbered), write)
+    counts = validate(written, NORMALIZED, foreign_keys=True)
     store.write("normalized_rejects", model.rejects, run_id)
-    store.commit(run_id, list(staged) + ["normalized_rejects"])
-    result = NormalizedModel(**staged,
+    store.commit(run_id, [*written, "normalized_rejects", "quarantine"])
+    result = NormalizedModel(**written,
                              rejects=spark.read.parquet(store.table_dir("normalized_rejects", run_id)))
-    rows = [(name, counts[name]) for name in staged]
+    rows = [(name, counts[name]) for name in written]
     return result, spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
 STAR_ORDER = ("dim_date", "dim_product", "dim_customer", "dim_location", "dim_shipmode")
 
 
-def load_star_schema(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
-                     run_id: str | None = None) -> DataFrame:
-    """Build and write the calendar, the four dimensions, the fact and its rejects.
+def write_star(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
+               run_id: str) -> dict[str, DataFrame]:
+    """Build the calendar, the four dimensions, the fact and its rejects and write them as
+    one run, not yet committed. Returns the tables as written.
 
     Raises before writing anything when the source has no orders. The fact
     resolves its keys against the dimensions as written.
     """
-    run_id = run_id or new_run_id()
     dims = build_dimensions(spark, src)
-    written_tables = {}
-    for name in STAR_ORDER:
-        store.write(name, getattr(dims, name), run_id)
-        written = spark.read.parquet(store.table_dir(name, run_id))
-        setattr(dims, name, written)
-        written_tables[name] = written
-    resolved = resolve_lines(src, dims).checkpoint(eager=True)
-    for name, df in (("fact_sales", facts_from(resolved, resolved_is_stored=True)),
-                     ("fact_rejects", rejects_from(resolved))):
+    tables = {}
+
+    def write(name: str, df: DataFrame) -> None:
         store.write(name, df, run_id)
-        written_tables[name] = spark.read.parquet(store.table_dir(name, run_id))
-    checked = validate(written_tables, STAR, foreign_keys=False)
-    if broken := declared_orphans(written_tables, FACT_SALES):
+        tables[name] = spark.read.parquet(store.table_dir(name, run_id))
+
+    for name in STAR_ORDER:
+        write(name, getattr(dims, name))
+        setattr(dims, name, tables[name])
+    resolved = staged(resolve_lines(src, dims), "resolved-lines")
+    write("fact_sales", facts_from(resolved, resolved_is_stored=True))
+    write("fact_rejects", rejects_from(resolved))
+    return tables
+
+
+def load_star_schema(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
+                     run_id: str | None = None) -> DataFrame:
+    """Write the star schema and commit it if its declared keys, columns and references hold."""
+    run_id = run_id or new_run_id()
+    tables = write_star(spark, src, store, run_id)
+    checked = validate(tables, STAR, foreign_keys=False)
+    if broken := declared_orphans(tables, FACT_SALES):
         raise ValidationError("; ".join(broken))
-    counts = [(name, checked[name] if name in checked else df.count()) for name, df in written_tables.items()]
+    counts = [(name, checked[name] if name in checked else df.count()) for name, df in tables.items()]
     store.commit(run_id, [n for n, _ in counts])
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
@@ -173,6 +185,19 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     return load_star_schema(spark, source_tables(spark, folder), _store(spark, "star"))
 
 
+def check_star_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema, count the rows that break each declared constraint, and
+    publish the tables only if there are none."""
+    store, run_id = _store(spark, "star"), new_run_id()
+    tables = write_star(spark, source_tables(spark, folder), store, run_id)
+    counts = constraint_counts(tables, STAR)
+    # the calendar's texts are made here, not read
+    report = staged(counts.filter((F.col("table_name") != "dim_date") | (F.col("kind") != "width")), "star-constraints")
+    if report.filter("violations > 0").isEmpty():
+        store.commit(run_id, list(tables))
+    return report
+
+
 def extract_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Both stages in turn: stage two reads the eight tables stage one committed.
 
@@ -312,3 +337,23 @@ UNION ALL
 SELECT customer_id, customer_name, segment FROM n_customers
 WHERE customer_id NOT IN (SELECT customer_id FROM db_customers)
 """
+
+_STAR_TABLES = {"dim_date": "d_date", "dim_product": "d_product", "dim_customer": "d_customer",
+                "dim_location": "d_location", "dim_shipmode": "d_shipmode", "fact_sales": "f_sales"}
+
+
+def _constraint_sql(spec) -> list[str]:
+    table = _STAR_TABLES[spec.name]
+    tests = [(kind, ", ".join(key), f"({', '.join(key)}) IN (SELECT ({', '.join(key)}) FROM {table} GROUP BY ALL HAVING count(*) > 1)")
+             for kind, key in [("primary key", spec.key), *[("unique", u) for u in spec.unique]]]
+    tests += [("foreign key", k.column, f"{k.column} NOT IN (SELECT {k.parent_column} FROM {_STAR_TABLES[k.parent]})")
+              for k in spec.foreign_keys]
+    tests += [("not null", c.name, f"{c.name} IS NULL") for c in spec.columns if not c.nullable]
+    tests += [("width", c.name, f"length({c.name}) > {c.width}") for c in spec.columns
+              if c.width is not None and spec.name != "dim_date"]
+    return [f"SELECT '{spec.name}' AS table_name, '{kind}' AS kind, '{columns}' AS column_names, "
+            f"count(*) AS rows_checked, (SELECT count(*) FROM {table} WHERE {test}) AS violations FROM {table}"
+            for kind, columns, test in tests]
+
+
+CHECK_STAR_CONSTRAINTS_SQL = _STAR_SQL + " UNION ALL ".join(part for spec in STAR for part in _constraint_sql(spec))

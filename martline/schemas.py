@@ -33,6 +33,7 @@ class TableSpec:
     columns: tuple[Col, ...]
     key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = field(default_factory=tuple)
+    unique: tuple[tuple[str, ...], ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -42,9 +43,6 @@ class TableSpec:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
-    def ddl(self) -> str:
-        return ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in self.columns)
-
 
 S = T.StringType()
 L = T.LongType()
@@ -117,7 +115,7 @@ DIM_PRODUCT = TableSpec("dim_product", (
     Col("product_key", L), Col("product_id", S, width=20), Col("product_name", S, width=200),
     Col("sub_category", S, width=50), Col("category", S, width=50),
     Col("supplier_name", S, width=150),
-), key=("product_key",))
+), key=("product_key",), unique=(("product_id",),))
 
 DIM_CUSTOMER = TableSpec("dim_customer", (
     Col("customer_key", L), Col("customer_id", S, width=20), Col("customer_name", S, width=100),
@@ -133,7 +131,7 @@ DIM_LOCATION = TableSpec("dim_location", (
 
 DIM_SHIPMODE = TableSpec("dim_shipmode", (
     Col("ship_mode_key", L), Col("ship_mode", S, width=30), Col("order_priority", S, width=15),
-), key=("ship_mode_key",))
+), key=("ship_mode_key",), unique=(("ship_mode", "order_priority"),))
 
 FACT_SALES = TableSpec("fact_sales", (
     Col("sales_key", L), Col("order_id", S, width=25), Col("product_key", L),

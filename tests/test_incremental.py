@@ -44,3 +44,12 @@ def test_history_merge_resumes_and_matches_batch_history(spark, data_root, scrat
              for r in merged.collect()}
     assert all(after[k] == v for k, v in keys_before.items())
     assert len(set(after.values())) == len(after)
+    # as it stood after an earlier delivery: the batch history of the deliveries up to it
+    last = raw.filter("loaded_at < timestamp_ntz'2012-07-01 00:00:00'").selectExpr(
+        "max(struct(loaded_at, src_file)) AS d").first()["d"]
+    then = raw.filter(f"struct(loaded_at, src_file) <= struct(timestamp_ntz'{last['loaded_at']}', '{last['src_file']}')")
+    past = customer_history.versions_as_of(store, delivery=last["src_file"])
+    assert 0 < past.count() < merged.count()
+    assert _same(past, reports.versions_from_orders(clean.unnumbered_clean_rows(then)), cols)
+    assert _same(past, merged.join(past.select("version_key"), "version_key"), ["version_key", *cols[:3]])
+    assert customer_history.versions_as_of(store, before="1999-01-01 00:00:00").count() == 0
