@@ -41,11 +41,6 @@ def calendar_columns(d: Column) -> dict[str, Column]:
     }
 
 
-def date_spine(lo: Column, hi: Column) -> Column:
-    """Exploded days from lo to hi inclusive; nothing when hi is before lo."""
-    return F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))))
-
-
 def delivery_days(order_date: Column, ship_date: Column) -> Column:
     """Days from order to shipment, floored at 0."""
     return F.greatest(F.datediff(ship_date, order_date), F.lit(0))

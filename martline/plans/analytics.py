@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.functions.calendar import calendar_columns
+from martline.plans.clean import clean_extract
+from martline.plans.normalized import NORMALIZED_BUILD_SQL, build_normalized
 from martline.plans.star import STAR_BUILD_SQL as _STAR
 from martline.plans.star import (
     dim_product_from, fact_view, reject_view)
@@ -289,8 +291,6 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def category_mix_by_market(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each market's sales per category and sub-category, over the normalized
     tables built from the export."""
-    from martline.plans.clean import clean_extract
-    from martline.plans.normalized import build_normalized
     model = build_normalized(clean_extract(spark, folder))
     rows = (model.order_lines.select("order_id", "product_id", "sales")
             .join(model.orders.select("order_id", "location_id"), "order_id")
@@ -452,3 +452,11 @@ LEFT JOIN (SELECT order_id, count(*) AS fact_lines, sum(sales) AS fact_sales
 LEFT JOIN (SELECT order_id, count(*) AS rejected_lines FROM f_rejects GROUP BY order_id) r
   USING (order_id)
 """
+
+CATEGORY_MIX_BY_MARKET_SQL = NORMALIZED_BUILD_SQL + """
+SELECT market, category_name, sub_category, sum(sales) AS sales,
+  sum(sales)::DOUBLE / nullif(sum(sum(sales)) OVER (PARTITION BY market), 0)::DOUBLE AS share
+FROM n_order_lines JOIN n_orders USING (order_id) JOIN n_locations USING (location_id)
+JOIN n_products USING (product_id) JOIN n_categories USING (category_id)
+GROUP BY market, category_name, sub_category
+"""

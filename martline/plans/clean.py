@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from martline.functions.cleaning import (
     first_word, null_if_token, parse_export_date, parse_plain_number, parse_quantity)
 from martline.operators.keys import with_dense_index
+from martline.session import shared_dir
 from martline.sources.export import DELIVERY_COLUMNS, EXPORT_COLUMNS, read_export_table
+from martline.sources.store import TableStore, new_run_id
 from martline.sources.tables import table_path
 
 FILE_ORDER = ("loaded_at", "src_file", "src_line")
@@ -134,8 +136,12 @@ def clean_extract_unnumbered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines the cleaning drops because a date cannot be read."""
-    return rejected_rows(typed_lines(read_export(spark, folder)))
+    """Store the export lines that the cleaning drops because a date cannot be read as the new
+    quarantine table, and return them."""
+    store, run_id = TableStore(spark, f"{shared_dir(spark)}/martline/quarantine"), new_run_id()
+    path = store.write("quarantine", rejected_rows(typed_lines(read_export(spark, folder))), run_id)
+    store.commit(run_id, ["quarantine"])
+    return spark.read.parquet(path)
 
 
 def invalid_date_count(spark: SparkSession, folder: str) -> DataFrame:
