@@ -34,10 +34,13 @@ def test_every_customer_gets_one_of_four_used_segments(spark, folder):
     assert {(r["customer_id"], r["segment"]) for r in again} == {(r["customer_id"], r["segment"]) for r in rows}
 
 
-@pytest.mark.xfail(reason="the model ranks customers worse than recency alone (AUC 0.58 against 0.60)")
-def test_churn_is_likelier_for_those_who_did_not_return(spark, folder, scratch_dir):
-    """Score as of half a year before the end, then look who ordered afterwards."""
-    src = source_tables(spark, folder)
+def test_churn_is_likelier_for_those_who_did_not_return(spark, data_root, scratch_dir):
+    """Score as of half a year before the end, then look who ordered afterwards.
+
+    The largest tables: among the 150 active customers of the next smaller ones, chance
+    moves the measure by about 0.05.
+    """
+    src = source_tables(spark, os.path.join(data_root, "sf0.1"))
     last = src["orders"].agg(F.max("order_date")).first()[0]
     cut = last - dt.timedelta(days=180)
     known = os.path.join(scratch_dir, "known")
@@ -55,4 +58,4 @@ def test_churn_is_likelier_for_those_who_did_not_return(spark, folder, scratch_d
 
     by_model = auc(lambda r: r["churn_probability"])
     print("AUC", by_model, "by recency alone", auc(lambda r: r["recency_days"]))
-    assert by_model > 0.5 and by_model >= auc(lambda r: r["recency_days"]) - 0.01
+    assert by_model > 0.5 and by_model > auc(lambda r: r["recency_days"])
