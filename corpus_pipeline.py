@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
+    """Keep one row of each group of near-copies, that with the smallest id."""
     return simhash.one_of_each_group(docs)
 
 

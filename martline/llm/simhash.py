@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.components import connected_components
-from martline.session import shared_dir, staged
+from martline.session import numbered, shared_dir, staged
 
 BITS = 64
 SEED = 42
@@ -193,10 +193,13 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents with the smallest id of their group, all columns kept.
+    """One row of each group of near-copies, all columns kept.
 
-    Documents without an id stay, since nothing names them.
+    It is the one with the smallest id; of rows that share the id any one, and one without
+    an id only if no row of the group has any.
     """
-    groups = simhash_groups(docs, id_col, **options)
-    drop = staged(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-copies")
-    return docs.join(drop, id_col, "left_anti").select(*docs.columns)
+    rows = numbered(docs, "numbered-texts", "_row")
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    groups = simhash_groups(rows.withColumn("_order", order), "_order", **options)
+    drop = staged(groups.filter("_order.row != component_id.row").select(F.col("_order.row").alias("_row")), "near-copies")
+    return rows.join(drop, "_row", "left_anti").select(*docs.columns)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # splits skewed partitions at runtime, and dates are computed in UTC.
@@ -73,3 +74,8 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, purpose)}/data"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, purpose: str, name: str) -> DataFrame:
+    """``df`` with a number of its own for each row in ``name``, stored so that it stays the same."""
+    return staged(df.withColumn(name, F.monotonically_increasing_id()), purpose)

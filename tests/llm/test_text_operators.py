@@ -74,6 +74,17 @@ def want_first(want):
     return [i for i, c in want if i is not None and i == c]
 
 
+def test_one_row_stays_of_repeated_rows(spark):
+    """Rows stored twice, with and without an id, and two texts under one id."""
+    a, b, c, d = (words(seed, 60) for seed in (31, 32, 33, 34))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (3, c), (2, c), (3, d)]
+    table = spark.createDataFrame([(i, t, None, None, n) for n, (i, t) in enumerate(rows)], SCHEMA).repartition(3)
+    kept = simhash.one_of_each_group(table)
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(1, a), (None, b), (2, c), (3, d)])
+    left = passages.without_repeated_passages(kept)
+    assert left.filter("passages.n_removed > 0").count() == 0
+
+
 def test_repeated_passages_against_all_windows(docs, texts, empty):
     length = 200
     data = [(r[0], (r[1] or "").encode()) for r in texts]
