@@ -4,8 +4,8 @@ The model is a trie of byte contexts with the counts of what follows them. A byt
 in the longest context seen in training; if it never followed there, an escape is paid
 (as likely as the counts of rare followers suggest) and the next shorter context is
 tried, without the symbols the longer one would have coded. Training counts come from all
-training texts. Contexts and words too rare to fit a bounded table are left to the shorter
-contexts, and for words to a join, so the model sent to the tasks has a bounded size.
+training texts. The model sent to the tasks has a bounded size: it holds the frequent words and byte
+strings, and those too rare for it are looked up by a join in tables that hold all.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martline.llm.words import word_keys
-from martline.session import shared_dir
+from martline.session import shared_dir, staged
 
 MAX_ORDER = 5  # bytes of context
-MAX_NODES = 1 << 20  # strings of one length in the model
+MAX_NODES = 1 << 20  # strings of one length in the model sent to the tasks
 MAX_WORDS = 1 << 20  # word counts in the model
 EDGE = 255  # never in UTF-8: stands before a text and codes its end
 SLICE_BYTES = 1 << 18
@@ -149,6 +149,10 @@ class ByteModel:
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """log10 probability of each text, its end included."""
         codes, starts = grams(texts, self.order)
+        return np.add.reduceat(self.costs(codes), starts)
+
+    def costs(self, codes: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each string after those before it."""
         score, left = np.zeros(len(codes)), np.arange(len(codes))
         for k in range(self.order, -1, -1):
             symbol = self.symbols.find(_tagged(codes[left], k + 1))
@@ -158,7 +162,51 @@ class ByteModel:
             # a context never seen costs nothing: its index is -1, where the step is zero
             score[left] += self.steps[self.contexts.find(_tagged(codes[left] >> np.uint64(8), k))]
         score[left] -= np.log10(256.0)  # bytes that no training text has
-        return np.add.reduceat(score, starts)
+        return score
+
+
+@dataclass
+class LongStrings:
+    """Lengths of which there are too many strings for ``ByteModel``, which has the shorter ones.
+
+    ``codes`` and ``logs`` are the most frequent strings of the greatest length and what
+    their last byte costs. ``tables`` has for each length, the greatest first, the share
+    of every string in its context (key, share) and the cost to escape from every context
+    (key, step).
+    """
+    codes: np.ndarray
+    logs: np.ndarray
+    tables: list[tuple[int, DataFrame, DataFrame]]
+
+    def costs(self, strings: DataFrame, shorter: ByteModel) -> DataFrame:
+        """(string, cost) for distinct strings of the greatest length, seen in training or not."""
+        @F.pandas_udf("double")
+        def short_cost(keys: pd.Series) -> pd.Series:
+            return pd.Series(shorter.costs(keys.to_numpy().view(np.uint64)))
+
+        cost, passed = F.lit(None).cast("double"), F.lit(0.0)
+        for length, shares, steps in self.tables:
+            share, step = f"share{length}", f"step{length}"
+            suffix = F.col("string").bitwiseAND((1 << 8 * length) - 1)
+            strings = (strings.withColumns({"suffix": suffix, "context": F.shiftright(suffix, 8)})
+                       .join(shares.select(F.col("key").alias("suffix"), F.col("share").alias(share)), "suffix", "left")
+                       .join(steps.select(F.col("key").alias("context"), F.col("step").alias(step)), "context", "left")
+                       .drop("suffix", "context"))
+            cost = F.coalesce(cost, passed + F.log10(share))
+            passed = passed + F.coalesce(step, F.lit(0.0))
+        return strings.select("string", F.coalesce(cost, passed + short_cost("string")).alias("cost"))
+
+
+def escape_steps(shares: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """(key, step): what it costs to escape from each context of strings of ``length`` bytes.
+
+    ``shorter`` has the shares of the strings without their first byte. No key is hot: at
+    most 256 strings have such a string or a context in common.
+    """
+    left = lambda share: F.log10(F.greatest(1 - F.sum(share), F.lit(1e-9)))
+    return (shares.withColumn("suffix", F.col("key").bitwiseAND((1 << 8 * (length - 1)) - 1))
+            .join(shorter.select(F.col("key").alias("suffix"), F.col("share").alias("excluded")), "suffix")
+            .groupBy(F.shiftright("key", 8).alias("key")).agg((left("share") - left("excluded")).alias("step")))
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -242,8 +290,10 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
 
 @dataclass
 class TextModel:
-    """``words`` has every training word's count; the frequent ones are at hand as well."""
+    """``words`` has every training word's count; the frequent ones are at hand as well.
+    ``long_strings`` is None if ``byte_model`` has the strings of all lengths."""
     byte_model: ByteModel
+    long_strings: LongStrings | None
     words: DataFrame
     frequent: list[np.ndarray]
     tokens: int
@@ -251,9 +301,10 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, text_col: str = "text", order: int = MAX_ORDER) -> TextModel:
-    """Count all of ``docs`` and keep what is frequent enough for a bounded model.
+    """Count all of ``docs`` and gather what is frequent in a bounded model.
 
-    At most ``MAX_WORDS`` words and ``MAX_NODES`` strings of each length come to the driver.
+    At most ``MAX_WORDS`` words and ``MAX_NODES`` strings of each length come to the driver;
+    lengths with more strings stay in tables, whole.
     A string shorter than the longest counts once for each byte that was seen before it, since
     it codes only where longer contexts fail.
     """
@@ -261,17 +312,30 @@ def fit_text_model(docs: DataFrame, text_col: str = "text", order: int = MAX_ORD
     counts = gather_counts(docs, text_col, order).checkpoint()
     words = counts.filter("kind = 0").select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    levels, strings = [], counts.filter("kind = 1").select("key", "n")
+    levels, all_shares, strings = [], [], counts.filter("kind = 1").select("key", "n")
     for length in range(order + 1, 0, -1):
-        once, twice = strings.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+        size, once, twice = strings.agg(
+            F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
         # a context has 256 followers at most
         total = F.sum("n").over(Window.partitionBy(F.shiftright("key", 8)))
-        level = _arrays(most_frequent(strings.withColumn("total", total), MAX_NODES))
         discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-        levels.append(Level(level[0].astype(np.uint64), level[1], level[2], discount))
+        strings = strings.withColumn("total", total)
+        shares = strings.select("key", "n", ((F.col("n") - discount) / F.col("total")).alias("share"))
+        if size > MAX_NODES and length > 1:  # there are 256 single bytes at most
+            strings = shares = staged(shares, "byte-strings")
+        else:
+            level = _arrays(strings)
+            levels.append(Level(level[0].astype(np.uint64), level[1], level[2], discount))
+        all_shares.append(shares)
         strings = strings.groupBy(F.col("key").bitwiseAND((1 << 8 * (length - 1)) - 1).alias("key")).agg(
             F.count(F.lit(1)).alias("n"))
-    return TextModel(ByteModel(levels[::-1]), words, _arrays(most_frequent(words, MAX_WORDS)), tokens, distinct)
+    long_strings, n_long = None, order + 1 - len(levels)
+    if n_long:
+        tables = [(order + 1 - i, all_shares[i], staged(escape_steps(all_shares[i], all_shares[i + 1], order + 1 - i),
+                                                        "byte-contexts")) for i in range(n_long)]
+        codes, _, share = _arrays(most_frequent(all_shares[0], MAX_NODES))
+        long_strings = LongStrings(codes.view(np.uint64), np.log10(share), tables)
+    return TextModel(ByteModel(levels[::-1]), long_strings, words, _arrays(most_frequent(words, MAX_WORDS)), tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -279,15 +343,21 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
 
     ``score`` is the model's log10 probability of the text, A-Z lower-cased. ``base_score``
     sums the smoothed log10 shares of its words and its end. Frequent words are looked up in
-    the task; only the rare ones are joined, and no rare word can be a hot key. Null texts
+    the task; only the rare ones are joined, and no rare word can be a hot key. The same
+    holds for byte strings if there are too many for the task. Null texts
     are empty and score their end. Repeated rows and null ids keep their rows.
     """
     shared_dir(docs.sparkSession)
-    (keys, n), byte_model = model.frequent, model.byte_model
+    (keys, n), byte_model, order = model.frequent, model.byte_model, model.byte_model.order
+    codes = None
+    if model.long_strings:
+        codes, costs = model.long_strings.codes, np.append(model.long_strings.logs, 0.0)
+        order = model.long_strings.tables[0][0] - 1
     logs = np.append(np.log10(n + SMOOTHING), 0.0)  # the last for tokens not found, at -1
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = Index(keys.view(np.uint64))
+        strings = None if codes is None else Index(codes)
         for batch in batches:
             done = 0
             for texts in slices(_lowered(batch["text"])):
@@ -295,23 +365,39 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
                 at = index.find(tokens)
                 rare = at < 0
                 rare_ends = np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))
+                if strings is None:
+                    score, rare_strings = byte_model.code_lengths(texts), None
+                else:
+                    found, firsts = grams(texts, order)
+                    place = strings.find(found)
+                    score = np.add.reduceat(costs[place], firsts)
+                    ends = np.cumsum(np.add.reduceat(place < 0, firsts, dtype=np.int64))
+                    rare_strings = np.split(found[place < 0].view(np.int64), ends[:-1])
                 yield pd.DataFrame({
                     "id": batch["id"].to_numpy()[done:done + len(texts)],
                     "n_tokens": np.diff(starts, append=len(tokens)),
                     "n_frequent": np.add.reduceat(~rare, starts, dtype=np.int64),
                     "logs": np.add.reduceat(logs[at], starts),
-                    "score": byte_model.code_lengths(texts),
-                    "rare": np.split(tokens[rare].view(np.int64), rare_ends[:-1])})
+                    "score": score,
+                    "rare": np.split(tokens[rare].view(np.int64), rare_ends[:-1]),
+                    "rare_strings": rare_strings})
                 done += len(texts)
 
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     scored = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .mapInPandas(score, f"id {id_type}, n_tokens long, n_frequent long, logs double, score double, rare array<long>")
+              .mapInPandas(score, f"id {id_type}, n_tokens long, n_frequent long, logs double, score double, "
+                            "rare array<long>, rare_strings array<long>")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     rare = (scored.select("row", F.explode("rare").alias("key")).join(model.words, "key", "left").groupBy("row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs")))
+    if model.long_strings:
+        strings = scored.select("row", F.explode("rare_strings").alias("string"))
+        costs_of = model.long_strings.costs(strings.select("string").distinct(), byte_model)
+        string_logs = strings.join(costs_of, "string").groupBy("row").agg(F.sum("cost").alias("string_logs"))
+        scored = scored.join(string_logs, "row", "left").withColumn(
+            "score", F.col("score") + F.coalesce("string_logs", F.lit(0.0)))
     share: Column = F.log10(F.lit(model.tokens + SMOOTHING * (model.distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "rare_strings").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"), "score")

@@ -242,3 +242,13 @@ def test_text_scores_against_counts(docs, texts, empty, monkeypatch):
     assert sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in rows) == want
     assert all(r["score"] < 0 for r in rows)
     assert ppm.score_texts(docs, ppm.fit_text_model(empty)).count() == len(texts)
+
+
+def test_text_scores_do_not_depend_on_the_size_of_the_model_in_the_tasks(spark, monkeypatch):
+    table = spark.createDataFrame([(i, words(50 + i, 40), None, None, i) for i in range(12)], SCHEMA)
+    train = table.filter("doc_id < 9")
+    whole = {r["doc_id"]: r["score"] for r in ppm.score_texts(table, ppm.fit_text_model(train)).collect()}
+    monkeypatch.setattr(ppm, "MAX_NODES", 500)  # fewer than there are strings of 4 bytes and more
+    model = ppm.fit_text_model(train)
+    assert model.long_strings and len(model.long_strings.codes) < 500
+    assert {r["doc_id"]: r["score"] for r in ppm.score_texts(table, model).collect()} == pytest.approx(whole, abs=1e-3)
