@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.session import staged
+from martline.session import numbered, staged
 
 
 def _words(text: Column) -> Column:
@@ -67,9 +67,13 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 
 def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no item, all columns kept."""
-    found = staged(contained_items(docs, items, id_col, **options).select(id_col).distinct(), "item-holders")
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+    """The documents that hold no item, all columns kept.
+
+    Each row is judged by its own text, whether or not it has an id of its own.
+    """
+    rows = numbered(docs, "numbered-documents", "_row")
+    found = staged(contained_items(rows, items, "_row", **options).select("_row").distinct(), "item-holders")
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 # All pairs, by definition: which documents hold 0.8 of an item's distinct runs of five words.

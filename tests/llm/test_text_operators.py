@@ -156,6 +156,14 @@ def test_contained_items_against_sql(spark, docs, texts):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {1, 2, 3, 6, 7, 8, 9, 10, None}
 
 
+def test_documents_without_an_id_are_searched_for_items(spark):
+    item = words(41, 30)
+    rows = [(None, words(42, 20) + " " + item), (None, words(43, 50)), (1, item), (1, words(44, 50))]
+    table = spark.createDataFrame([(i, t, None, None, 1) for i, t in rows], SCHEMA)
+    left = decontamination.without_items(table, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert Counter((r["doc_id"], r["text"]) for r in left.collect()) == Counter([rows[1], rows[3]])
+
+
 def test_conversations_against_all_pairs(spark, monkeypatch):
     """Chat turns made up for the test."""
     rng = random.Random(4)
