@@ -19,16 +19,16 @@ UNKNOWN = "unknown"
 
 # Names by which notices call the licences of each family; they are the templates as well.
 FAMILY_NAMES = {
-    "agpl": ["GNU Affero General Public License", "AGPL-3.0"],
-    "apache": ["Apache License", "Apache-2.0"],
-    "bsd": ["BSD License", "BSD-3-Clause", "BSD-2-Clause"],
-    "cc-by": ["Creative Commons Attribution", "CC BY", "CC-BY-4.0"],
+    "agpl": ["GNU Affero General Public License", "AGPL", "GNU AGPL"],
+    "apache": ["Apache License", "Apache 2", "Apache Software License"],
+    "bsd": ["BSD License", "BSD-3-Clause", "BSD-2-Clause", "BSD"],
+    "cc-by": ["Creative Commons Attribution", "CC BY"],
     "cc-by-nc": ["Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"],
-    "cc-by-sa": ["Creative Commons Attribution-ShareAlike", "CC BY-SA", "CC BY-SA-4.0"],
-    "gpl": ["GNU General Public License", "GPL-2.0", "GPL-3.0", "GNU GPL"],
-    "lgpl": ["GNU Lesser General Public License", "LGPL-2.1", "LGPL-3.0"],
-    "mit": ["MIT License", "MIT licence", "SPDX-License-Identifier: MIT"],
-    "mpl": ["Mozilla Public License", "MPL-2.0"],
+    "cc-by-sa": ["Creative Commons Attribution-ShareAlike", "CC BY-SA"],
+    "gpl": ["GNU General Public License", "GPL", "GNU GPL"],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "GNU LGPL"],
+    "mit": ["MIT License", "MIT"],
+    "mpl": ["Mozilla Public License", "MPL"],
     "public-domain": ["CC0", "the Unlicense", "released into the public domain"],
 }
 # Terms that are no open licence, for the unknown class.
@@ -39,15 +39,19 @@ PHRASES = ["Licensed under {}", "Licensed under the {}", "Released under the {}"
            "This work is licensed under {}", "Distributed under the terms of the {}", "Available under {}",
            "This file is subject to the {}", "See the {} for details", "You may use this software under the {}",
            "Copyright the authors. {}", "{}", "All content is published under {} unless noted",
-           "Permission is granted to copy and distribute this document under the {}"]
-ENDINGS = ["", ", version 2.0", ", version 3", " 4.0", " or any later version"]
+           "Permission is granted to copy and distribute this document under the {}", "SPDX-License-Identifier: {}"]
+ENDINGS = ["", ", version 2.0", ", version 3", " 4.0", " or any later version", "v3", "-3.0-only", "-2.0-or-later"]
 # A paragraph that names none of these is no notice; each template holds one.
 NOTICE_PATTERN = (r"(?i)licen[cs]e|copyright|creative commons|public domain|spdx|\bCC[ -]BY|\bCC0|"
-                  r"\b[AL]?GPL\b|\bMPL\b|\bBSD\b|apache-2")
+                  r"\b[AL]?GPL|\bMPL|\bBSD\b|apache[ -]2")
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^a-z0-9-]+"), "")
+    """Lower-case words, spelled one way: hyphens and versions are split off."""
+    text = F.regexp_replace(F.lower(text), r"\blicen[cs]ed?\b", "license")
+    text = F.regexp_replace(text, r"\b(non|share)[ -](commercial|alike)", "$1$2")
+    text = F.regexp_replace(text, r"([a-z])v?([0-9])", "$1 $2")  # GPLv3, CC0
+    return F.array_remove(F.split(text, r"[^a-z0-9]+"), "")
 
 
 def _grams(words: Column) -> Column:
@@ -98,7 +102,7 @@ def fit_licence_model(notices: DataFrame, max_false_share: float = 0.01) -> tupl
 
 
 def licence_notices(docs: DataFrame, model: PipelineModel, min_probability: float, id_col: str = "doc_id",
-                    text_col: str = "text", min_overlap: float = 1.0) -> DataFrame:
+                    text_col: str = "text", min_overlap: float = 0.75) -> DataFrame:
     """One row per paragraph (line) that speaks of a licence or copyright.
 
     Returns id, paragraph (its number from 0), text, family, probability, overlap. A family

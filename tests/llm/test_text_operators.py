@@ -225,6 +225,18 @@ def test_licence_families(spark, docs):
     assert licences.licence_notices(docs, model, limit).count() == 0
 
 
+def test_licence_names_spelled_in_other_ways(spark):
+    lines = {"Licensed under Apache 2.0": "apache", "Licensed under MPL 2.0": "mpl", "Licensed under GPLv3": "gpl",
+             "SPDX-License-Identifier: GPL-3.0-only": "gpl", "GPL-2.0-or-later": "gpl", "CC-BY-SA-4.0": "cc-by-sa",
+             "CC-BY-NC-4.0": "cc-by-nc", "This package is MIT licensed.": "mit", "Code is under the 3-clause BSD licence.": "bsd",
+             "Creative Commons Attribution-Share Alike 3.0 Unported": "cc-by-sa", "Released under AGPLv3 or later.": "agpl",
+             "The software license may not be transferred to third parties.": "unknown",
+             "A pilot's license for the Apache helicopter": "unknown"}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = licences.licence_notices(table, *licences.fit_licence_model(licences.training_notices(spark))).collect()
+    assert {r["text"]: r["family"] for r in found} == lines
+
+
 def test_quality_model_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     model = quality_model.fit_quality(docs, labels.filter("doc_id % 3 != 0"))
