@@ -312,7 +312,7 @@ def fit_text_model(docs: DataFrame, text_col: str = "text", order: int = MAX_ORD
     counts = gather_counts(docs, text_col, order).checkpoint()
     words = counts.filter("kind = 0").select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    levels, all_shares, strings = [], [], counts.filter("kind = 1").select("key", "n")
+    levels, long_shares, strings = [], [], counts.filter("kind = 1").select("key", "n")
     for length in range(order + 1, 0, -1):
         size, once, twice = strings.agg(
             F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -323,17 +323,20 @@ def fit_text_model(docs: DataFrame, text_col: str = "text", order: int = MAX_ORD
         shares = strings.select("key", "n", ((F.col("n") - discount) / F.col("total")).alias("share"))
         if size > MAX_NODES and length > 1:  # there are 256 single bytes at most
             strings = shares = staged(shares, "byte-strings")
+            long_shares.append((length, shares))
         else:
+            if len(long_shares) == order + 1 - length:
+                longest_short = shares
             level = _arrays(strings)
             levels.append(Level(level[0].astype(np.uint64), level[1], level[2], discount))
-        all_shares.append(shares)
         strings = strings.groupBy(F.col("key").bitwiseAND((1 << 8 * (length - 1)) - 1).alias("key")).agg(
             F.count(F.lit(1)).alias("n"))
-    long_strings, n_long = None, order + 1 - len(levels)
-    if n_long:
-        tables = [(order + 1 - i, all_shares[i], staged(escape_steps(all_shares[i], all_shares[i + 1], order + 1 - i),
-                                                        "byte-contexts")) for i in range(n_long)]
-        codes, _, share = _arrays(most_frequent(all_shares[0], MAX_NODES))
+    long_strings = None
+    if long_shares:
+        shorter = [shares for _, shares in long_shares[1:]] + [longest_short]
+        tables = [(length, shares, staged(escape_steps(shares, rest, length), "byte-contexts"))
+                  for (length, shares), rest in zip(long_shares, shorter)]
+        codes, _, share = _arrays(most_frequent(long_shares[0][1], MAX_NODES))
         long_strings = LongStrings(codes.view(np.uint64), np.log10(share), tables)
     return TextModel(ByteModel(levels[::-1]), long_strings, words, _arrays(most_frequent(words, MAX_WORDS)), tokens, distinct)
 
