@@ -31,6 +31,30 @@ FAMILY_NAMES = {
     "mpl": ["Mozilla Public License", "MPL"],
     "public-domain": ["CC0", "the Unlicense", "released into the public domain"],
 }
+# Sentences of the licences and their headers, most of which do not name the licence.
+FAMILY_TEXTS = {
+    "agpl": ["it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "apache": ["you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+               "http://www.apache.org/licenses/LICENSE-2.0"],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation"],
+    "gpl": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation"],
+    "lgpl": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation"],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files, to deal in the Software without restriction",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
+    "public-domain": ["This is free and unencumbered software released into the public domain"],
+}
+TEXT_PHRASES = ["{}", "{}.", "Copyright the authors. {}", "{}, either version 2 or any later version", "All rights reserved. {}",
+                "This file is part of the project. {}", "{} and so on", "Copyright (c) 2020. {}."]
 # Terms that are no open licence, for the unknown class.
 OTHER_NAMES = ["a commercial license", "the terms of sale", "the end user license agreement", "our house rules",
                "a driving licence", "the vendor's proprietary license", "a fishing licence", "the site license",
@@ -42,8 +66,13 @@ PHRASES = ["Licensed under {}", "Licensed under the {}", "Released under the {}"
            "Permission is granted to copy and distribute this document under the {}", "SPDX-License-Identifier: {}"]
 ENDINGS = ["", ", version 2.0", ", version 3", " 4.0", " or any later version", "v3", "-3.0-only", "-2.0-or-later"]
 # A paragraph that names none of these is no notice; each template holds one.
+GAP = r"[\s*#/]+"  # a line may end within a name, also in a comment of source code
 NOTICE_PATTERN = (r"(?i)licen[cs]e|copyright|creative commons|public domain|spdx|\bCC[ -]BY|\bCC0|"
-                  r"\b[AL]?GPL|\bMPL|\bBSD\b|apache[ -]2")
+                  r"\b[AL]?GPL|\bMPL|\bBSD\b|apache[ -]2|hereby granted|redistributions? (?:and use|in binary|of source)|"
+                  r"free software|general public").replace("[ -]", "[-\\s*#/]+").replace(" ", GAP)
+# Paragraphs end at blank lines and at lines that end a sentence; other lines are wrapped.
+PARAGRAPH_END = r"(?<=[.!?:])[ \t\r]*\n(?:[ \t\r*#/]*\n)*|\n(?:[ \t\r*#/]*\n)+"
+LINE_WRAP = r"\r?\n[ \t*#/]*"
 
 
 def _words(text: Column) -> Column:
@@ -63,11 +92,13 @@ def _grams(words: Column) -> Column:
 
 
 def training_notices(spark: SparkSession) -> DataFrame:
-    """(text, family) for every name in every phrase and ending."""
+    """(text, family) for every name in every phrase and ending, and for the licence texts."""
     named = [(name, family) for family, names in FAMILY_NAMES.items() for name in names]
     named += [(name, UNKNOWN) for name in OTHER_NAMES]
     rows = [(phrase.format(name + ending) + ".", family)
             for name, family in named for phrase in PHRASES for ending in ENDINGS]
+    rows += [(phrase.format(text), family)
+             for family, texts in FAMILY_TEXTS.items() for text in texts for phrase in TEXT_PHRASES]
     return spark.createDataFrame(rows, "text string, family string").coalesce(1)
 
 
@@ -103,7 +134,7 @@ def fit_licence_model(notices: DataFrame, max_false_share: float = 0.01) -> tupl
 
 def licence_notices(docs: DataFrame, model: PipelineModel, min_probability: float, id_col: str = "doc_id",
                     text_col: str = "text", min_overlap: float = 0.75) -> DataFrame:
-    """One row per paragraph (line) that speaks of a licence or copyright.
+    """One row per paragraph that speaks of a licence or copyright, its wrapped lines joined.
 
     Returns id, paragraph (its number from 0), text, family, probability, overlap. A family
     is confirmed if the paragraph has at least ``min_overlap`` of the words of one of its
@@ -111,13 +142,14 @@ def licence_notices(docs: DataFrame, model: PipelineModel, min_probability: floa
     texts have no notices; repeated documents give repeated rows.
     """
     lines = (docs.filter(F.col(text_col).rlike(NOTICE_PATTERN))  # most texts end here
-             .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
+             .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, PARAGRAPH_END)).alias("paragraph", "text"))
+             .withColumn("text", F.regexp_replace("text", LINE_WRAP, " "))
              .filter(F.col("text").rlike(NOTICE_PATTERN)))
     scored = classify(lines, model)
     overlaps = []
     for family, names in FAMILY_NAMES.items():
         shares = [F.size(F.array_intersect("words", template)) / F.size(template)
-                  for template in (F.array_distinct(_words(F.lit(name))) for name in names)]
+                  for template in (F.array_distinct(_words(F.lit(name))) for name in [*names, *FAMILY_TEXTS.get(family, [])])]
         overlaps.append(F.when(F.col("guess") == family, F.greatest(*shares)))
     overlap = F.coalesce(*overlaps, F.lit(0.0))
     sure = (F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap)

@@ -237,6 +237,15 @@ def test_licence_names_spelled_in_other_ways(spark):
     assert {r["text"]: r["family"] for r in found} == lines
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    notices = ["This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+               "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or any later version.",
+               "Permission is hereby\ngranted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction."]
+    table = spark.createDataFrame([(i, f"A heading\n\n{t}\nMore text") for i, t in enumerate(notices)], "doc_id long, text string")
+    found = licences.licence_notices(table, *licences.fit_licence_model(licences.training_notices(spark))).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(0, 1, "lgpl"), (1, 1, "mit")]
+
+
 def test_quality_model_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     model = quality_model.fit_quality(docs, labels.filter("doc_id % 3 != 0"))
