@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.llm import (
-    chats, compression_bands, decontamination, licences, mixing, passages, ppm, quality_model, simhash, warc)
+    chats, compression_bands, decontamination, licences, line_runs, mixing, passages, ppm, quality_model,
+    simhash, token_alignment, warc, whitening)
 from martline.llm.words import WORD_PATTERN
 from martline.session import new_run_dir
 from martline.sources.tables import read_table
@@ -89,3 +90,32 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations that no longer log repeats, rendered as text."""
     return chats.rendered_conversations(read_table(spark, folder, "conversations"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that many documents share."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return line_runs.without_common_lines(docs).select("doc_id", "lines.*", kept.alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    docs = token_alignment.with_token_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+    groups = F.col("alignment.groups")
+    docs = docs.select(
+        "doc_id", F.struct("alignment.pairs", "alignment.times").alias("alignment"), "alignment.n_a", "alignment.n_b",
+        F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256)).alias("groups_sha256"))
+    return token_alignment.with_link_counts(docs).select(
+        "doc_id", "n_a", "n_b", F.col("link_counts.n_links").alias("n_groups"), "link_counts.*", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the leading components of all different ones."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    explained = F.lit((model.values / model.trace).tolist() if len(model.values) else [0.0])
+    return (whitening.with_whitening(vectors, model)
+            .select("vec_id", "whitening.deviation", F.posexplode("whitening.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
