@@ -148,6 +148,7 @@ def without_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    done = rows.join(drop, "row", "left").withColumn("cut", cut(text, "drop"))
+    # by merging at every size: the lists grow with the table, so no machine is sure to hold them
+    done = rows.join(drop.hint("merge"), "row", "left").withColumn("cut", cut(text, "drop"))
     counts = F.struct("cut.n_lines", "cut.n_dropped")
     return unpacked(done, [c for c in docs.columns if c != as_name], **{text_col: F.col("cut.text"), as_name: counts})

@@ -131,7 +131,10 @@ class Aligner:
             yield *sizes[:, :2].sum(axis=0).tolist(), ";".join(groups), *np.unique(self.pairs[places], return_counts=True)
 
 
-aligner = lru_cache(1)(Aligner)
+@lru_cache(1)
+def aligner(byte_bpe: str, pieces: str) -> Aligner:
+    """One for all tasks of a Python worker."""
+    return Aligner(byte_bpe, pieces)
 
 
 def with_token_groups(docs: DataFrame, byte_bpe: str | None = None, pieces: str | None = None,

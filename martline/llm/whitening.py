@@ -99,17 +99,17 @@ def leading_components(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     count = min(count, count_above(matrix, TINY * trace)) if trace > 0 else 0
     values, vectors = np.zeros(0), np.zeros((len(matrix), 0))
     for k in range(1, count + 1):
-        low, high = 0.0, 1.01 * trace  # the k-th value lies between
-        many = True
+        low, high = 0.0, 1.01 * trace  # the k-th value lies between,
+        below, over = len(matrix), 0  # and so many lie above either end
         while True:
             middle = (low + high) / 2
             above = count_above(matrix, middle)
-            low, high = (middle, high) if above >= k else (low, middle)
-            many = high - low > 1e-3 * high
-            if many:
+            low, high, below, over = (middle, high, above, over) if above >= k else (low, middle, below, above)
+            equal = high - low < 1e-12 * trace  # values this close count as one
+            if not equal and (below - over > 1 or high - low > 1e-3 * high):
                 continue
             value, vector = _refine(matrix, (low + high) / 2, vectors)
-            if low - 1e-11 * trace <= value <= high + 1e-11 * trace or high - low < 1e-13 * trace:
+            if equal or low <= value <= high:
                 break  # otherwise a neighbour was nearer: narrow the bracket
         values, vectors = np.append(values, value), np.column_stack((vectors, vector))
     order = np.argsort(-values, kind="stable")
