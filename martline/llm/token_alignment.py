@@ -16,7 +16,7 @@ from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from martline.llm.rows import packed_rows, unpacked
 from martline.session import staged
 
 WORD_START = re.compile(r" (?=[\w!-~])(?<=[\w!-~] )")
-REMEMBERED = 400_000  # words
+REMEMBERED = 500_000  # words
 TEXTS_AT_ONCE = 256
 COMMON_SHARE = 200_000  # a common pair has more than one in so many links: there are no more than this of them
 
@@ -151,12 +151,21 @@ def with_token_groups(docs: DataFrame, byte_bpe: str | None = None, pieces: str
     folder = os.environ.get("TOKENIZER_DIR", ".")
     files = byte_bpe or f"{folder}/byte_bpe_50k.json", pieces or f"{folder}/piece_bpe_32k.model"
 
-    @F.pandas_udf("n_a long, n_b long, groups string, pairs array<long>, times array<long>")
-    def align(texts: pd.Series) -> pd.DataFrame:
-        rows = [row for i in range(0, len(texts), TEXTS_AT_ONCE) for row in aligner(*files).texts(texts[i:i + TEXTS_AT_ONCE].tolist())]
-        return pd.DataFrame(rows, columns=["n_a", "n_b", "groups", "pairs", "times"])
-
-    return docs.withColumn(as_name, align(F.col(text_col)))
+    columns = [c for c in docs.columns if c != as_name]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                found = zip(*aligner(*files).texts(part.column(text_col).to_pylist()))
+                struct = pa.StructArray.from_arrays([pa.array(list(values), kind) for values, kind in zip(found, kinds)], names)
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], struct], [*columns, as_name])
+
+    names, numbers = ["n_a", "n_b", "groups", "pairs", "times"], pa.list_(pa.int64())
+    kinds = [pa.int64(), pa.int64(), pa.string(), numbers, numbers]
+    struct_type = "struct<n_a:bigint,n_b:bigint,groups:string,pairs:array<bigint>,times:array<bigint>>"
+    schema = docs.select(*columns, F.lit(None).cast(struct_type).alias(as_name)).schema
+    return docs.select(*columns).mapInArrow(align, schema)
 
 
 def with_link_counts(aligned: DataFrame, alignment: str = "alignment", as_name: str = "link_counts") -> DataFrame:
