@@ -74,6 +74,42 @@ def violation_reason(df: DataFrame, spec: TableSpec) -> Column:
     return F.concat_ws(", ", *checks)
 
 
+def with_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns of ``df``; those it lacks hold their declared default.
+
+    A null that is there stays null. A lacking column without a default is null, or an
+    error if it may not be.
+    """
+    lacking = [c for c in spec.columns if c.name not in df.columns]
+    if lost := [c.name for c in lacking if c.default is None and not c.nullable]:
+        raise ValueError(f"{spec.name}: no value and no default for {', '.join(lost)}")
+    return df.withColumns({c.name: F.lit(c.default).cast(c.dtype) for c in lacking}).select(*spec.names)
+
+
+def append_violations(new: dict[str, DataFrame], stored: dict[str, DataFrame],
+                      specs: Sequence[TableSpec]) -> DataFrame:
+    """(table_name, problem, rows) of new rows that would break a declared constraint once
+    they stand beside the stored ones. Plans as one job; no rows if all is well."""
+    parts = []
+
+    def add(spec: TableSpec, problem: str | Column, bad: DataFrame) -> None:
+        parts.append(bad.select(F.lit(spec.name).alias("table_name"), (F.lit(problem) if isinstance(problem, str) else problem)
+                                .alias("problem")).groupBy("table_name", "problem").agg(F.count(F.lit(1)).alias("rows")))
+
+    for spec in specs:
+        rows, key = new[spec.name], list(spec.key)
+        reason = violation_reason(rows, spec)
+        add(spec, reason, rows.filter(reason != ""))
+        add(spec, f"{', '.join(key)} repeated", rows.groupBy(*key).count().filter("count > 1"))
+        add(spec, f"{', '.join(key)} stored already", rows.join(stored[spec.name].select(*key), key, "left_semi"))
+        for ref in spec.foreign_keys:
+            parents = reduce(DataFrame.unionByName, [tables[ref.parent].select(F.col(ref.parent_column).alias("_parent"))
+                                                     for tables in (stored, new)])
+            used = rows.select(F.col(ref.column).alias("_parent")).dropna()
+            add(spec, f"{ref.column} has no parent", used.join(parents, "_parent", "left_anti"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def constraint_counts(tables: dict[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """Rows checked and rows in breach for every constraint the specs declare.
 

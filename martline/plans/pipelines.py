@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.operators.quality import constraint_counts, orphans, violation_reason
+from martline.operators.quality import constraint_counts, orphans, violation_reason, with_defaults
 from martline.plans.clean import TYPED_LINES_SQL as _TYPED_SQL
 from martline.plans.clean import clean_rows, invalid_date_cells, numbered_lines, read_export, rejected_rows
 from martline.plans.normalized import NORMALIZED_BUILD_SQL as _NORM
@@ -280,7 +280,8 @@ def create_tables(spark: SparkSession, store: TableStore, specs, run_id: str | N
 
 
 def append_strict(store: TableStore, spec, df: DataFrame, run_id: str | None = None) -> int:
-    """Append every row of ``df`` to a stored table, or nothing at all.
+    """Append every row of ``df`` to a stored table, or nothing at all. Columns that ``df``
+    lacks get their declared defaults.
 
     The rows are staged, then the staged rows together with the stored ones are
     checked for key repeats, NULL in NOT NULL columns, too wide values and parents
@@ -289,7 +290,7 @@ def append_strict(store: TableStore, spec, df: DataFrame, run_id: str | None = N
     """
     spark = df.sparkSession
     run_id = run_id or new_run_id()
-    store.write(spec.name, df.select(*spec.names), run_id)
+    store.write(spec.name, with_defaults(df, spec), run_id)
     staged = spark.read.parquet(store.table_dir(spec.name, run_id))
     combined = store.read(spec.name).unionByName(staged) if store.has(spec.name) else staged
     validate({spec.name: combined}, [spec], foreign_keys=False)

@@ -1,8 +1,9 @@
 """Declared table specs of the normalized model and the star schema.
 
-A spec lists each column's Spark type, whether it may be null and, for text,
-its declared width in characters. The quality checks and the loads read the
-specs, so a table's keys, NOT NULL columns and widths are stated once.
+A spec lists each column's Spark type, whether it may be null, the value that a
+row without the column gets and, for text, its declared width in characters. The
+quality checks and the loads read the specs, so a table's keys, NOT NULL columns,
+widths and defaults are stated once.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ class Col:
     dtype: T.DataType
     nullable: bool = False
     width: int | None = None
+    default: str | int | None = None
 
 
 @dataclass(frozen=True)
@@ -94,8 +96,8 @@ ORDERS = TableSpec("orders", (
 
 ORDER_LINES = TableSpec("order_lines", (
     Col("line_id", L), Col("order_id", S, width=25), Col("product_id", S, width=20),
-    Col("sales", _dec(12, 2)), Col("quantity", I), Col("discount", _dec(5, 2)),
-    Col("profit", _dec(12, 2)), Col("shipping_cost", _dec(10, 2)),
+    Col("sales", _dec(12, 2)), Col("quantity", I), Col("discount", _dec(5, 2), default=0),
+    Col("profit", _dec(12, 2)), Col("shipping_cost", _dec(10, 2), default=0),
 ), key=("line_id",), foreign_keys=(
     ForeignKey("order_id", "orders", "order_id"),
     ForeignKey("product_id", "products", "product_id"),
@@ -108,25 +110,25 @@ DIM_DATE = TableSpec("dim_date", (
     Col("date_key", I), Col("full_date", D), Col("year", I), Col("quarter", I),
     Col("quarter_name", S, width=2), Col("month", I), Col("month_name", S, width=10),
     Col("month_short", S, width=3), Col("week", I), Col("day_of_month", I),
-    Col("day_of_week", I), Col("day_name", S, width=10), Col("is_weekend", I),
+    Col("day_of_week", I), Col("day_name", S, width=10), Col("is_weekend", I, default=0),
 ), key=("date_key",))
 
 DIM_PRODUCT = TableSpec("dim_product", (
     Col("product_key", L), Col("product_id", S, width=20), Col("product_name", S, width=200),
     Col("sub_category", S, width=50), Col("category", S, width=50),
-    Col("supplier_name", S, width=150),
+    Col("supplier_name", S, width=150, default="Unknown"),
 ), key=("product_key",), unique=(("product_id",),))
 
 DIM_CUSTOMER = TableSpec("dim_customer", (
     Col("customer_key", L), Col("customer_id", S, width=20), Col("customer_name", S, width=100),
     Col("segment", S, width=20), Col("valid_from", D), Col("valid_to", D, nullable=True),
-    Col("is_current", I),
+    Col("is_current", I, default=1),
 ), key=("customer_key",))
 
 DIM_LOCATION = TableSpec("dim_location", (
     Col("location_key", L), Col("city", S, width=100), Col("state", S, width=100),
     Col("country", S, width=100), Col("market", S, width=20), Col("region", S, width=50),
-    Col("postal_code", S, width=20),
+    Col("postal_code", S, width=20, default="N/A"),
 ), key=("location_key",))
 
 DIM_SHIPMODE = TableSpec("dim_shipmode", (
@@ -137,8 +139,8 @@ FACT_SALES = TableSpec("fact_sales", (
     Col("sales_key", L), Col("order_id", S, width=25), Col("product_key", L),
     Col("customer_key", L), Col("location_key", L), Col("ship_mode_key", L),
     Col("order_date_key", I), Col("ship_date_key", I), Col("sales", _dec(12, 2)),
-    Col("quantity", I), Col("discount", _dec(6, 4)), Col("profit", _dec(12, 2)),
-    Col("shipping_cost", _dec(10, 2)), Col("delivery_days", I),
+    Col("quantity", I), Col("discount", _dec(6, 4), default=0), Col("profit", _dec(12, 2)),
+    Col("shipping_cost", _dec(10, 2), default=0), Col("delivery_days", I, default=0),
 ), key=("sales_key",), foreign_keys=(
     ForeignKey("product_key", "dim_product", "product_key"),
     ForeignKey("customer_key", "dim_customer", "customer_key"),

@@ -53,6 +53,14 @@ class TableStore:
             return []
         return sorted(rows, key=lambda r: r["run_id"])
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every stored table as of now, from one look at the commits."""
+        runs: dict[str, list[str]] = {}
+        for c in self.commits():
+            for name in c["tables"]:
+                runs[name] = [*(runs.get(name, []) if c["mode"] == "append" else []), c["run_id"]]
+        return {name: self.spark.read.parquet(*[self.table_dir(name, r) for r in of]) for name, of in runs.items()}
+
     def runs_of(self, name: str) -> list[str]:
         """Committed runs that make up a table: the last replacing run and appends after it."""
         runs: list[str] = []
