@@ -72,6 +72,13 @@ NOTICE_PATTERN = (r"(?i)licen[cs]e|copyright|creative commons|public domain|spdx
                   r"free software|general public").replace("[ -]", "[-\\s*#/]+").replace(" ", GAP)
 # Paragraphs end at blank lines and at lines that end a sentence; other lines are wrapped.
 PARAGRAPH_END = r"(?<=[.!?:])[ \t\r]*\n(?:[ \t\r*#/]*\n)*|\n(?:[ \t\r*#/]*\n)+"
+# In long paragraphs each mention is judged with this many words before and after it.
+AROUND = (20, 30)
+NOTICE_WINDOW = rf"(?i)(?:\S+\s+){{0,{AROUND[0]}}}\S*(?:{NOTICE_PATTERN.removeprefix('(?i)')})\S*(?:\s+\S+){{0,{AROUND[1]}}}"
+# Names that mean other things too: they count in capitals and beside a word that makes them a licence.
+SHORT_NAMES = {"mit": "MIT", "bsd": "BSD"}
+CALLED = (r"(?i:licen[cs]ed?|under|identifier|terms of)\W+(?i:the\W+|an?\W+)?(?:\w+-clause\W+)?{0}\b(?!\W+Press)|"
+          r"\b{0}\b(?:-\d-Clause|\W+(?i:style\W+)?(?i:licen[cs]e))")
 LINE_WRAP = r"\r?\n[ \t*#/]*"
 
 
@@ -134,7 +141,8 @@ def fit_licence_model(notices: DataFrame, max_false_share: float = 0.01) -> tupl
 
 def licence_notices(docs: DataFrame, model: PipelineModel, min_probability: float, id_col: str = "doc_id",
                     text_col: str = "text", min_overlap: float = 0.75) -> DataFrame:
-    """One row per paragraph that speaks of a licence or copyright, its wrapped lines joined.
+    """One row per paragraph that speaks of a licence or copyright, its wrapped lines joined. A
+    paragraph of many words has a row for each mention instead, with the words around it.
 
     Returns id, paragraph (its number from 0), text, family, probability, overlap. A family
     is confirmed if the paragraph has at least ``min_overlap`` of the words of one of its
@@ -145,11 +153,19 @@ def licence_notices(docs: DataFrame, model: PipelineModel, min_probability: floa
              .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, PARAGRAPH_END)).alias("paragraph", "text"))
              .withColumn("text", F.regexp_replace("text", LINE_WRAP, " "))
              .filter(F.col("text").rlike(NOTICE_PATTERN)))
+    long = F.regexp_count("text", F.lit(r"\S+")) > sum(AROUND)
+    windows = F.when(long, F.regexp_extract_all("text", F.lit(NOTICE_WINDOW), F.lit(0))).otherwise(F.array("text"))
+    lines = lines.select("id", "paragraph", F.explode(windows).alias("text"))
     scored = classify(lines, model)
     overlaps = []
     for family, names in FAMILY_NAMES.items():
-        shares = [F.size(F.array_intersect("words", template)) / F.size(template)
-                  for template in (F.array_distinct(_words(F.lit(name))) for name in [*names, *FAMILY_TEXTS.get(family, [])])]
+        shares = [F.lit(0.0)]
+        for text in [*names, *FAMILY_TEXTS.get(family, [])]:
+            template = F.array_distinct(_words(F.lit(text)))
+            share = F.size(F.array_intersect("words", template)) / F.size(template)
+            if family in SHORT_NAMES and text in names:
+                share = F.when(F.col("text").rlike(CALLED.format(SHORT_NAMES[family])), share).otherwise(0.0)
+            shares.append(share)
         overlaps.append(F.when(F.col("guess") == family, F.greatest(*shares)))
     overlap = F.coalesce(*overlaps, F.lit(0.0))
     sure = (F.col("probability") >= min_probability) & (F.col("overlap") >= min_overlap)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martline.llm.rows import packed_rows, unpacked
 from martline.session import shared_dir
 
 # Hash slices per source for running totals: a window reads one slice of one source.
@@ -33,7 +34,7 @@ def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame
 
 def mix_sources(docs: DataFrame, size_of, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1),
                 max_epochs: float = 2.0, seed: int = 42, id_col: str = "doc_id",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", draw_by: Column | None = None) -> DataFrame:
     """How often each document enters a mix of ``share`` times all sizes.
 
     ``size_of`` is a column with a document's size. Sources in code point order, null
@@ -43,14 +44,14 @@ def mix_sources(docs: DataFrame, size_of, share: float = 1.5, weights: tuple[flo
     therefore miss the target by half a document at most.
 
     Returns one row per input row: id, size, source, source_size, target, repeats, taken.
-    Documents of size zero take nothing. Repeated rows count each time; which of them is
+    ``draw_by`` is what the hash is taken of, the id unless given. Documents of size zero take nothing. Repeated rows count each time; which of them is
     taken does not matter. An empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        F.coalesce(size_of, F.lit(0)).cast("long").alias("size"))
-    draw = F.xxhash64("id", F.lit(seed))
-    sized = sized.withColumns({"draw": draw, "slice": F.pmod(F.shiftright(draw, 40), F.lit(SLICES))}).checkpoint()
+                        F.coalesce(size_of, F.lit(0)).cast("long").alias("size"),
+                        F.xxhash64(F.col(id_col) if draw_by is None else draw_by, F.lit(seed)).alias("draw"))
+    sized = sized.withColumns({"slice": F.pmod(F.shiftright("draw", 40), F.lit(SLICES))}).checkpoint()
 
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     by_size = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
@@ -84,11 +85,13 @@ def mix_sources(docs: DataFrame, size_of, share: float = 1.5, weights: tuple[flo
                          ).withColumn("taken", F.col("size") * F.col("repeats"))
 
 
-def repeated(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The mixed documents themselves: each row as often as ``mix`` says, numbered from 1 in
-    ``repetition``. Other columns of ``docs`` stay; a column of that name is replaced. Rows
-    that share an id are all repeated as often as the one taken most."""
-    times = mix.groupBy(F.col(id_col).alias("_mixed")).agg(F.max("repeats").cast("int").alias("_times")).filter("_times > 0")
-    return (docs.join(times, F.col(id_col).eqNullSafe(F.col("_mixed")))
-            .withColumn("repetition", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .drop("_mixed", "_times"))
+def mixed_documents(docs: DataFrame, size_of: Column, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
+    """The mix itself: each row as often as ``mix_sources`` finds, numbered from 1 in ``repetition``.
+
+    Rows are told apart by a number of their own, so those that share an id, or have none, are
+    taken one by one. Other columns stay; a column called ``repetition`` is replaced.
+    """
+    rows = packed_rows(docs, "mixed-texts", size=size_of, source=F.col(source_col), id=F.col(id_col))
+    mix = mix_sources(rows.select("row", "size", "source", "id"), F.col("size"), id_col="row", draw_by=F.col("id"), **options)
+    times = mix.filter("repeats > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias("repetition"))
+    return unpacked(rows.join(times, "row"), [c for c in docs.columns if c != "repetition"], repetition=F.col("repetition"))

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martline.llm.rows import free_name
 from martline.session import staged
 
 LENGTH = 200
@@ -199,7 +200,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     other; null texts stay null and count as empty.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col))
-    spans = repeated_spans(docs, key, text_col, length).withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    row, found, done = (free_name(docs, name) for name in ("_key", "_spans", "_cut"))
+    spans = repeated_spans(docs, key, text_col, length).withColumnsRenamed({"key": row, "spans": found})
 
     @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -211,6 +213,6 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pd.DataFrame(rows, columns=["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     columns = [c for c in docs.columns if c != as_name]
-    return (docs.withColumn("_key", key).join(spans, "_key", "left").withColumn("_cut", cut(F.col(text_col), "_spans"))
-            .select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in columns],
-                    F.struct(*[F.col(f"_cut.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]).alias(as_name)))
+    return (docs.withColumn(row, key).join(spans, row, "left").withColumn(done, cut(F.col(text_col), found))
+            .select(*[F.col(done).getField("text").alias(c) if c == text_col else F.col(c) for c in columns],
+                    F.struct(*[F.col(done).getField(c).alias(c) for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]).alias(as_name)))

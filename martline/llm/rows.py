@@ -22,3 +22,11 @@ def unpacked(packed: DataFrame, columns: list[str], **changed: Column) -> DataFr
     """The columns of the packed table again. ``changed`` replaces columns or adds them at the end."""
     return packed.select(*[(changed[c] if c in changed else F.col("doc").getField(c)).alias(c) for c in columns],
                          *[c.alias(name) for name, c in changed.items() if name not in columns])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

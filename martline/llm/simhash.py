@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.operators.components import connected_components
+from martline.llm.rows import free_name
 from martline.session import numbered, shared_dir, staged
 
 BITS = 64
@@ -198,8 +199,10 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> Dat
     It is the one with the smallest id; of rows that share the id any one, and one without
     an id only if no row of the group has any.
     """
-    rows = numbered(docs, "numbered-texts", "_row")
-    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
-    groups = simhash_groups(rows.withColumn("_order", order), "_order", **options)
-    drop = staged(groups.filter("_order.row != component_id.row").select(F.col("_order.row").alias("_row")), "near-copies")
-    return rows.join(drop, "_row", "left_anti").select(*docs.columns)
+    row, named = free_name(docs, "_row"), free_name(docs, "_order")
+    rows = numbered(docs, "numbered-texts", row)
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    groups = simhash_groups(rows.withColumn(named, order), named, **options)
+    number = F.col(named).getField("row")
+    drop = staged(groups.filter(number != F.col("component_id.row")).select(number.alias(row)), "near-copies")
+    return rows.join(drop, row, "left_anti").select(*docs.columns)

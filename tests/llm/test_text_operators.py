@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martline.llm import (
     chats, compression_bands, decontamination, licences, mixing, passages, ppm, quality_model, simhash, warc)
 from martline.llm.words import WORD_PATTERN
+from martline.session import staged
 
 SCHEMA = "doc_id long, text string, source string, fingerprint string, n int"
 
@@ -135,7 +136,8 @@ def test_source_mix(docs, empty):
     for s in sizes:
         assert targets[s] == pytest.approx(min(2 * sizes[s], weight[s] * level), rel=1e-6)
         assert abs(taken[s] - targets[s]) <= largest / 2 + 1
-    repeated = mixing.repeated(docs, mix)
+    repeated = mixing.mixed_documents(docs, size)
+    assert repeated.columns == [*docs.columns, "repetition"]
     assert repeated.filter("doc_id = 1").count() == [r["repeats"] for r in rows if r["doc_id"] == 1][0]
     assert mixing.mix_sources(empty, size).count() == 0
 
@@ -143,7 +145,7 @@ def test_source_mix(docs, empty):
 def test_contained_items_against_sql(spark, docs, texts):
     item = words(4, 60).split()
     items = [(1, " ".join(item[10:40]).upper()), (2, " ".join(item[:30] + ["other"] * 3)), (3, words(9, 30)), (4, None),
-             (5, "too short"), (6, words(2, 80)), (7, "the same the same the same")]
+             (5, "in no text"), (6, words(2, 80)), (7, "the same the same the same"), (8, "The SAME"), (9, "same"), (10, " "), (11, item[20])]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.contained_items(docs, items)
     con = duckdb.connect()
@@ -151,11 +153,23 @@ def test_contained_items_against_sql(spark, docs, texts):
     con.register("benchmark", items.toArrow())
     want = con.sql(decontamination.CONTAINED_ITEMS_SQL).fetchall()
     assert Counter(tuple(r) for r in found.collect()) == Counter((int(a), int(b), *r) for a, b, *r in want)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} >= {(5, 1), (5, 2), (4, 6), (5, 6), (11, 7)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} >= {(5, 1), (5, 2), (4, 6), (5, 6), (11, 7), (11, 8), (11, 9), (5, 11)}
     left = decontamination.without_items(docs, items)
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {1, 2, 3, 6, 7, 8, 9, 10, None}
 
 
+def test_an_opening_that_items_share_brings_no_candidates(spark, monkeypatch):
+    opening = words(60, 12)
+    items = spark.createDataFrame([(i, f"{opening} {words(3000 + i, 12)}") for i in range(200)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{opening} {words(6000 + i, 12)}") for i in range(199)]
+                                 + [(500, f"{opening} {words(3007, 12)}")], "doc_id long, text string")
+    kept = {}
+    monkeypatch.setattr(decontamination, "staged", lambda df, name: kept.setdefault(name, staged(df, name)))
+    found = decontamination.contained_items(docs, items).collect()
+    assert [(r["doc_id"], r["item_id"], r["containment"]) for r in found] == [(500, 7, 1.0)]
+    assert kept["item-candidates"].count() < 20  # of 40,000 pairs with the same opening
+
+
 def test_documents_without_an_id_are_searched_for_items(spark):
     item = words(41, 30)
     rows = [(None, words(42, 20) + " " + item), (None, words(43, 50)), (1, item), (1, words(44, 50))]
@@ -237,6 +251,25 @@ def test_licence_names_spelled_in_other_ways(spark):
     assert {r["text"]: r["family"] for r in found} == lines
 
 
+def test_licence_notices_in_long_paragraphs_and_other_languages(spark):
+    """The sentences in other languages are made up for the test; none names an open licence."""
+    notices = {"Licensed under the Apache License, Version 2.0.": "apache", "Released under the MIT License.": "mit",
+               "Distributed under the GNU General Public License, version 3.": "gpl"}
+    foreign = ["Copyright 2021. Nachdruck nur mit Genehmigung des Verlags.", "Die License gilt nur mit Zustimmung.", "Copyright 2020 MIT Press",
+               "Copyright bei den Autoren, mit freundlicher Unterstützung der Stadt.", "Lizenz und Copyright liegen beim Sender mit Sitz in Bonn.",
+               "Copyright Le Monde, tous droits réservés.", "La licence de pêche est valable un an.", "Licence accordée par la mairie pour la buvette.",
+               "Copyright de los autores. Prohibida su venta.", "Copyright 2019, todos los derechos reservados por la editorial.",
+               "Das Copyright endet mit dem Vertrag.", "Une licence de sport est demandée à chaque joueur.",
+               "Software license mit Wartung für ein Jahr.", "Copyright y licencia del museo de la ciudad.",
+               "The new licence plates arrive with the car.", "Copyright notices are printed on page two."]
+    rows = [(i, f"{words(70 + i, 1000)} {text} {words(80 + i, 1000)}") for i, text in enumerate(notices)]
+    rows += [(100 + i, text) for i, text in enumerate(foreign)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.licence_notices(table, *licences.fit_licence_model(licences.training_notices(spark))).collect()
+    assert {r["doc_id"]: r["family"] for r in found if r["doc_id"] < 100} == dict(enumerate(notices.values()))
+    assert {r["text"]: r["family"] for r in found if r["family"] != "unknown" and r["doc_id"] >= 100} == {}
+
+
 def test_licence_notices_wrapped_over_lines(spark):
     notices = ["This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
                "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or any later version.",
