@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martline.llm import decontamination, mixing, passages, quality_model, simhash
 from martline.llm.queries import QUALITY_LIMIT
+from martline.llm.rows import free_name
 from martline.llm.words import WORD_PATTERN
 from martline.session import staged
 from martline.sources.tables import read_table
@@ -21,8 +22,9 @@ from martline.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a model of the quality labels scores below the limit."""
     model = quality_model.fit_quality(docs, read_table(spark, folder, "labels"))
-    scored = quality_model.with_quality(docs, model, "_quality")
-    return scored.filter(F.col("_quality") >= QUALITY_LIMIT).select(*docs.columns)
+    quality = free_name(docs, "_quality")
+    scored = quality_model.with_quality(docs, model, quality)
+    return scored.filter(F.col(quality) >= QUALITY_LIMIT).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +34,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur again; documents of which no word is left go."""
-    cut = passages.without_repeated_passages(docs, as_name="_cut")
-    kept = cut.filter((F.col("_cut.n_removed") == 0) | F.col("text").rlike(WORD_PATTERN))
+    found = free_name(docs, "_passages")
+    cut = passages.without_repeated_passages(docs, as_name=found)
+    kept = cut.filter((F.col(found).getField("n_removed") == 0) | F.col("text").rlike(WORD_PATTERN))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)
@@ -46,8 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their weights."""
-    mix = mixing.mix_sources(docs, F.regexp_count("text", F.lit(WORD_PATTERN)))
-    return mixing.repeated(docs, mix)
+    return mixing.mixed_documents(docs, F.regexp_count("text", F.lit(WORD_PATTERN)))
 
 
 STAGES = [
