@@ -26,8 +26,8 @@ from martline.llm.rows import packed_rows, unpacked
 from martline.session import staged
 
 WORD_START = re.compile(r" (?=[\w!-~])(?<=[\w!-~] )")
-REMEMBERED = 600_000  # words
-TEXTS_AT_ONCE = 1024
+REMEMBERED = 500_000  # words
+TEXTS_AT_ONCE = 256
 COMMON_SHARE = 200_000  # a common pair has more than one in so many links: there are no more than this of them
 
 
