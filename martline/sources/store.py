@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "run_id string, mode string, step string, tables array<string>, committed_at timestamp"
+COMMIT_SCHEMA = "run_id string, mode string, step string, tables array<string>, committed_at timestamp, replaced array<string>"
 
 
 def new_run_id() -> str:
@@ -25,6 +26,11 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def adds(commit, name: str) -> bool:
+    """Whether a commit adds to a table, rather than replacing it."""
+    return commit["mode"] == "append" and name not in (commit["replaced"] or ())
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -38,10 +44,12 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, run_id: str, tables: list[str], mode: str = "replace", step: str = "") -> None:
+    def commit(self, run_id: str, tables: list[str], mode: str = "replace", step: str = "",
+               replaced: Collection[str] = ()) -> None:
         """Make a run visible. ``mode`` 'replace' hides earlier runs of its tables;
-        'append' adds to them. ``step`` names the unit of work the run finished."""
-        row = [(run_id, mode, step, tables, None)]
+        'append' adds to them, except for those in ``replaced``. ``step`` names the unit of
+        work the run finished."""
+        row = [(run_id, mode, step, tables, None, list(replaced))]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA)
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/run={run_id}"))
@@ -58,7 +66,7 @@ class TableStore:
         runs: dict[str, list[str]] = {}
         for c in self.commits():
             for name in c["tables"]:
-                runs[name] = [*(runs.get(name, []) if c["mode"] == "append" else []), c["run_id"]]
+                runs[name] = [*(runs.get(name, []) if adds(c, name) else []), c["run_id"]]
         return {name: self.spark.read.parquet(*[self.table_dir(name, r) for r in of]) for name, of in runs.items()}
 
     def runs_of(self, name: str) -> list[str]:
@@ -66,7 +74,7 @@ class TableStore:
         runs: list[str] = []
         for c in self.commits():
             if name in c["tables"]:
-                runs = [c["run_id"]] if c["mode"] == "replace" else runs + [c["run_id"]]
+                runs = runs + [c["run_id"]] if adds(c, name) else [c["run_id"]]
         return runs
 
     def finished_steps(self) -> set[str]:

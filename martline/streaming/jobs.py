@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martline.operators.keys import with_dense_index
 from martline.plans.clean import (
     CLEAN_COLUMNS, FILE_ORDER, clean_rows, rejected_rows, typed_lines)
+from martline.session import staged
 from martline.sources.export import EXPORT_COLUMNS, EXPORT_SCHEMA, LANDED_COLUMNS
 from martline.sources.store import TableStore, new_run_id
 
@@ -31,6 +32,10 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
+# State that a batch writes anew instead of adding to it.
+REPLACED = frozenset({"open_days", "arrivals"})
+
+
 class StopRequested(RuntimeError):
     """Raised inside a batch to stop the stream before that batch is handled."""
 
@@ -56,7 +61,7 @@ def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: Table
             raise StopRequested(step)
         run_id = new_run_id()
         tables = handle(batch, store, run_id)
-        store.commit(run_id, tables, mode="append", step=step)
+        store.commit(run_id, tables, mode="append", step=step, replaced=REPLACED.intersection(tables))
         done.add(step)
         handled["n"] += 1
 
@@ -124,30 +129,40 @@ def unique_lines_output(store: TableStore) -> DataFrame:
 
 def daily_sales_batch(batch: DataFrame, store: TableStore, run_id: str,
                       max_days_late: int = 30) -> list[str]:
-    """Accept clean rows landing at most ``max_days_late`` days after their order date;
-    add their per-day counts to the daily deltas, and set later rows aside."""
+    """Add the clean rows landing at most ``max_days_late`` days after their order date to the
+    days still open, set later rows aside, and close days.
+
+    A day is closed once rows have landed so late that none after them can be accepted for it.
+    It is then written to ``daily_sales`` and never read or written again, so a batch costs as
+    much as its own rows and the open days, however long the stream has run.
+    """
+    stored = store.read_all()
     clean = typed_lines(batch).filter(F.col("order_date").isNotNull()
                                       & F.col("ship_date").isNotNull())
     late_by = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
-    accepted = clean.filter(late_by <= max_days_late)
-    deltas = accepted.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"),
-                                                F.sum("sales").alias("sales"))
-    arrived = batch.agg(F.max(F.to_date("loaded_at")).alias("arrived_until"))
-    store.write("daily_deltas", deltas, run_id)
+    days = (clean.filter(late_by <= max_days_late).groupBy("order_date")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")))
+    arrived = batch.select(F.to_date("loaded_at").alias("arrived_until"))
+    if "open_days" in stored:
+        days = (days.unionByName(stored["open_days"]).groupBy("order_date")
+                .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales")))
+        arrived = arrived.unionByName(stored["arrivals"])
+    until = arrived.agg(F.max("arrived_until").alias("arrived_until")).first()[0]
+    closed = F.coalesce(F.date_add("order_date", max_days_late) < F.lit(until), F.lit(False))
+    days = staged(days, "daily-sales")  # a few rows a day
+    store.write("daily_sales", days.filter(closed), run_id)
+    store.write("open_days", days.filter(~closed), run_id)
+    store.write("arrivals", store.spark.createDataFrame([(until,)], "arrived_until date"), run_id)
     store.write("late_lines", clean.filter(late_by > max_days_late)
                 .select("src_file", "src_line", "loaded_at", "order_id", "order_date", "sales"),
                 run_id)
-    store.write("arrivals", arrived, run_id)
-    return ["daily_deltas", "late_lines", "arrivals"]
+    return ["daily_sales", "open_days", "arrivals", "late_lines"]
 
 
-def daily_sales_output(store: TableStore, max_days_late: int = 30) -> DataFrame:
-    """Per order date: lines and sales of accepted rows, and whether the day is final
-    (no row landing later can still be accepted for it)."""
-    until = store.read("arrivals").agg(F.max("arrived_until")).first()[0]
-    totals = store.read("daily_deltas").groupBy("order_date").agg(
-        F.sum("lines").cast("long").alias("lines"), F.sum("sales").alias("sales"))
-    return totals.withColumn("final", F.date_add(F.col("order_date"), max_days_late) < F.lit(until))
+def daily_sales_output(store: TableStore) -> DataFrame:
+    """Per order date: lines and sales of accepted rows, and whether the day is closed."""
+    return (store.read("daily_sales").withColumn("final", F.lit(True))
+            .unionByName(store.read("open_days").withColumn("final", F.lit(False))))
 
 
 # Running totals per customer -----------------------------------------------------------
