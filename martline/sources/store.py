@@ -37,7 +37,9 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def table_dir(self, name: str, run_id: str) -> str:
-        return f"{self.root}/{name}/run={run_id}"
+        """Where a run has a table, or a part of one named ``table/column=value``."""
+        table, _, part = name.partition("/")
+        return f"{self.root}/{table}/run={run_id}" + (f"/{part}" if part else "")
 
     def write(self, name: str, df: DataFrame, run_id: str) -> str:
         path = self.table_dir(name, run_id)
@@ -88,3 +90,25 @@ class TableStore:
         if not runs:
             raise KeyError(f"no committed run of table {name} in {self.root}")
         return self.spark.read.parquet(*[self.table_dir(name, r) for r in runs])
+
+    def write_parts(self, name: str, by: str, values: list[str], df: DataFrame, run_id: str) -> list[str]:
+        """Write ``df`` in one part for each of the ``values`` of its text column ``by``.
+
+        Returns the names to commit. Committed as replaced, each part hides the one before
+        it, and parts of other values stay as they are.
+        """
+        df.repartition(by, F.pmod(F.hash(*[c for c in df.columns if c != by]), F.lit(16))).write.partitionBy(by).mode(
+            "errorifexists").parquet(self.table_dir(name, run_id))
+        return [f"{name}/{by}={value}" for value in values]
+
+    def read_parts(self, name: str, by: str, values: list[str] | None = None) -> DataFrame | None:
+        """The current parts of a table, all or those of ``values``; None if there are none."""
+        run_of = {part: c["run_id"] for c in self.commits() for part in c["tables"] if part.startswith(f"{name}/{by}=")}
+        wanted = run_of if values is None else {f"{name}/{by}={value}" for value in values} & run_of.keys()
+        found = None
+        for run_id in sorted({run_of[part] for part in wanted}):
+            parts = [self.table_dir(part, run_id) for part in sorted(wanted) if run_of[part] == run_id]
+            rows = self.spark.read.option("basePath", self.table_dir(name, run_id)).parquet(*parts)
+            rows = rows.withColumn(by, F.col(by).cast("string"))
+            found = rows if found is None else found.unionByName(rows)
+        return found

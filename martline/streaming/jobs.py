@@ -7,6 +7,11 @@ is skipped when the stream replays it after a restart, and a half-written
 batch is redone into a fresh run folder. Together with the stream's own
 checkpoint this gives exactly-once results across stops and restarts.
 
+Jobs that must remember keys (lines already seen, orders, customers) let the
+stream aggregate by key: the engine keeps that state with the checkpoint, and a
+batch gets the keys it touched with their values so far. What a batch costs then
+follows its own rows, not those that came before.
+
 Deliveries are assumed to land in file order (loaded_at, src_file), one or
 more whole files per micro-batch.
 """
@@ -33,7 +38,7 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 
 
 # State that a batch writes anew instead of adding to it.
-REPLACED = frozenset({"open_days", "arrivals"})
+REPLACED = frozenset({"open_days", "arrivals", "customer_totals"})
 
 
 class StopRequested(RuntimeError):
@@ -42,11 +47,13 @@ class StopRequested(RuntimeError):
 
 def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: TableStore,
                 handle: Callable[[DataFrame, TableStore, str], list[str]],
-                files_per_batch: int = 1, max_batches: int | None = None) -> bool:
+                files_per_batch: int = 1, max_batches: int | None = None,
+                by_key: Callable[[DataFrame], DataFrame] | None = None) -> bool:
     """Drain the landing folder through ``handle``, committing each batch once.
 
     ``handle(batch, store, run_id)`` writes the batch's tables under ``run_id``
-    and returns their names. With ``max_batches`` the stream stops, like a
+    and returns their names. ``by_key`` aggregates the stream; a batch then holds the
+    groups that its lines touched, with their values since the stream began. With ``max_batches`` the stream stops, like a
     crash, when the next batch begins; that batch is not marked processed, so
     a restart picks it up. Returns True when the landing folder was drained.
     """
@@ -60,13 +67,17 @@ def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: Table
         if max_batches is not None and handled["n"] >= max_batches:
             raise StopRequested(step)
         run_id = new_run_id()
-        tables = handle(batch, store, run_id)
-        store.commit(run_id, tables, mode="append", step=step, replaced=REPLACED.intersection(tables))
+        # reading an aggregated batch updates its state, so it is read once
+        tables = handle(batch if by_key is None else staged(batch, "stream-batch"), store, run_id)
+        store.commit(run_id, tables, mode="append", step=step,
+                     replaced=[t for t in tables if t in REPLACED or "/" in t])
         done.add(step)
         handled["n"] += 1
 
     stream = read_landing(spark, landing, files_per_batch)
-    query = (stream.writeStream.foreachBatch(each)
+    if by_key is not None:
+        stream = by_key(stream)
+    query = (stream.writeStream.foreachBatch(each).outputMode("append" if by_key is None else "update")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         query.awaitTermination()
@@ -99,30 +110,35 @@ def clean_lines_output(store: TableStore) -> DataFrame:
 
 # Dropping repeated deliveries ----------------------------------------------------------
 
-def _cells_key() -> F.Column:
-    return F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in EXPORT_COLUMNS])
+DEDUP_COLUMNS = ("src_file", "src_line", "loaded_at") + LANDED_COLUMNS
 
 
-DEDUP_COLUMNS = ("src_file", "src_line", "loaded_at") + LANDED_COLUMNS
+def _with_batch_time(lines: DataFrame) -> DataFrame:
+    """Adds the start time of the batch that a line came with, which a replay keeps."""
+    return lines.withColumn("_batch", F.current_timestamp())
+
+
+def _is_new() -> F.Column:
+    """Whether all lines of a group came with the batch at hand."""
+    return F.col("_first_batch") == F.col("_last_batch")
 
 
-def dedup_batch(batch: DataFrame, store: TableStore, run_id: str) -> list[str]:
-    """Keep the earliest line of each group of copies not stored in an earlier batch."""
-    first = (batch.groupBy(*EXPORT_COLUMNS)
-             .agg(F.min(F.struct(*FILE_ORDER)).alias("_o"))
-             .select(*EXPORT_COLUMNS, "_o.*")
-             .withColumn("_cells", _cells_key()))
-    if store.has("unique_lines"):
-        seen = store.read("unique_lines").select(*EXPORT_COLUMNS, "_cells")
-        cond = [first["_cells"] == seen["_cells"]] + [first[c].eqNullSafe(seen[c])
-                                                       for c in EXPORT_COLUMNS]
-        first = first.join(seen, cond, "left_anti")
-    store.write("unique_lines", first.select(*DEDUP_COLUMNS, "_cells"), run_id)
+def copies_by_cells(lines: DataFrame) -> DataFrame:
+    """One group for all lines with the same cells, with the place of the earliest."""
+    return (_with_batch_time(lines).groupBy(*EXPORT_COLUMNS)
+            .agg(F.min(F.struct(*FILE_ORDER)).alias("_place"),
+                 F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")))
+
+
+def dedup_batch(groups: DataFrame, store: TableStore, run_id: str) -> list[str]:
+    """Store the earliest line of each group of copies that no earlier batch held."""
+    first = groups.filter(_is_new()).select(*EXPORT_COLUMNS, "_place.*")
+    store.write("unique_lines", first.select(*DEDUP_COLUMNS), run_id)
     return ["unique_lines"]
 
 
 def unique_lines_output(store: TableStore) -> DataFrame:
-    return store.read("unique_lines").select(*DEDUP_COLUMNS)
+    return store.read("unique_lines")
 
 
 # Daily sales with a lateness bound -----------------------------------------------------
@@ -167,50 +183,48 @@ def daily_sales_output(store: TableStore) -> DataFrame:
 
 # Running totals per customer -----------------------------------------------------------
 
-def customer_totals_batch(batch: DataFrame, store: TableStore, run_id: str) -> list[str]:
-    """Add a batch's clean rows to the per-customer totals.
+def lines_by_customer(lines: DataFrame) -> DataFrame:
+    """Groups of two kinds: all lines of a customer, and those of each of the customer's orders.
 
-    The distinct-order count keeps the (customer, order) pairs already seen.
-    The totals table is upserted by appending the new value of every
-    customer the batch touches; a read takes each customer's latest value.
+    The first carry the totals, the second tell a new order from one seen before.
     """
-    clean = (typed_lines(batch).filter(F.col("order_date").isNotNull()
-                                       & F.col("ship_date").isNotNull()
+    clean = (typed_lines(lines).filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
                                        & F.col("customer_id").isNotNull()))
-    pairs = clean.filter(F.col("order_id").isNotNull()).select("customer_id", "order_id").distinct()
-    if store.has("customer_orders"):
-        pairs = pairs.join(store.read("customer_orders"), ["customer_id", "order_id"], "left_anti")
-    pairs = pairs.checkpoint(eager=True)
-    new_orders = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
-    delta = (clean.groupBy("customer_id")
-             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"),
-                  F.min("order_date").alias("first_order_date"),
-                  F.max("order_date").alias("last_order_date"))
-             .join(new_orders, "customer_id", "left")
-             .withColumn("orders", F.coalesce("new_orders", F.lit(0)).cast("long")))
-    if store.has("customer_totals"):
-        prior = latest_customer_totals(store).join(delta.select("customer_id"), "customer_id",
-                                                   "left_semi")
-        both = delta.join(prior.select(*[F.col(c).alias(f"p_{c}") for c in prior.columns]),
-                          F.col("customer_id") == F.col("p_customer_id"), "left")
-        delta = both.select(
-            "customer_id",
-            (F.col("lines") + F.coalesce("p_lines", F.lit(0))).alias("lines"),
-            (F.col("orders") + F.coalesce("p_orders", F.lit(0))).alias("orders"),
-            (F.col("sales") + F.coalesce("p_sales", F.lit(0.0))).alias("sales"),
-            F.least("first_order_date", "p_first_order_date").alias("first_order_date"),
-            F.greatest("last_order_date", "p_last_order_date").alias("last_order_date"))
-    store.write("customer_totals", delta.select(
-        "customer_id", F.col("lines").cast("long"), F.col("orders").cast("long"), "sales",
-        "first_order_date", "last_order_date", F.lit(run_id).alias("_run")), run_id)
-    store.write("customer_orders", pairs, run_id)
-    return ["customer_totals", "customer_orders"]
-
-
-def latest_customer_totals(store: TableStore) -> DataFrame:
-    rows = store.read("customer_totals")
-    latest = rows.groupBy("customer_id").agg(F.max("_run").alias("_run"))
-    return rows.join(latest, ["customer_id", "_run"]).drop("_run")
+    as_total = F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("order_id"))
+    as_order = F.struct(F.lit(False).alias("is_total"), F.col("order_id"))
+    return (_with_batch_time(clean)
+            .select("customer_id", "order_date", "sales", "_batch", F.inline(F.array(as_total, as_order)))
+            .groupBy("customer_id", "is_total", "order_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"),
+                 F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
+                 F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")))
+
+
+def customer_totals_batch(groups: DataFrame, store: TableStore, run_id: str) -> list[str]:
+    """Put the new totals of each customer in a batch in the place of the earlier ones.
+
+    The table has one row per customer and is written anew; the lines and orders behind
+    it are not read again.
+    """
+    new_order = ~F.col("is_total") & F.col("order_id").isNotNull() & _is_new()
+    values = ["lines", "sales", "first_order_date", "last_order_date"]
+    totals = groups.groupBy("customer_id").agg(
+        F.count_if(new_order).alias("orders"), *[F.max(F.when(F.col("is_total"), F.col(c))).alias(c) for c in values])
+    stored = store.read_all()
+    if "customer_totals" in stored:
+        before = stored["customer_totals"]
+        before = before.select("customer_id", *[F.col(c).alias(f"_{c}") for c in before.columns if c != "customer_id"])
+        # a customer's line count is never null, so it tells whether the batch has the customer
+        totals = totals.join(before, "customer_id", "full").select(
+            "customer_id", (F.coalesce("orders", F.lit(0)) + F.coalesce("_orders", F.lit(0))).alias("orders"),
+            *[F.when(F.col("lines").isNotNull(), F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in values])
+    store.write("customer_totals", totals.select(
+        "customer_id", "lines", "orders", "sales", "first_order_date", "last_order_date"), run_id)
+    return ["customer_totals"]
+
+
+def customer_totals_output(store: TableStore) -> DataFrame:
+    return store.read("customer_totals")
 
 
 # Orders kept current -------------------------------------------------------------------
@@ -218,32 +232,29 @@ def latest_customer_totals(store: TableStore) -> DataFrame:
 ORDER_FIELDS = ("customer_id", "order_date", "ship_date", "ship_mode", "order_priority")
 
 
-def orders_batch(batch: DataFrame, store: TableStore, run_id: str) -> list[str]:
-    """Per order in the batch: the header of its earliest line and its line and sales
-    additions. The header of an order stored earlier never changes, since its
-    earliest line arrived earlier."""
-    clean = (typed_lines(batch).filter(F.col("order_date").isNotNull()
-                                       & F.col("ship_date").isNotNull()
+def lines_by_order(lines: DataFrame) -> DataFrame:
+    """Orders with the header of their earliest line, and the count and sales of all lines."""
+    clean = (typed_lines(lines).filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
                                        & F.col("order_id").isNotNull()))
-    delta = (clean.groupBy("order_id")
-             .agg(F.min(F.struct(*FILE_ORDER, *ORDER_FIELDS)).alias("_h"),
-                  F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"))
-             .select("order_id", F.col("_h.loaded_at").alias("_l"), F.col("_h.src_file").alias("_f"),
-                     F.col("_h.src_line").alias("_n"),
-                     *[F.col(f"_h.{c}").alias(c) for c in ORDER_FIELDS], "lines", "sales"))
-    store.write("order_deltas", delta, run_id)
-    return ["order_deltas"]
+    return (clean.groupBy("order_id")
+            .agg(F.min(F.struct(*FILE_ORDER, *ORDER_FIELDS)).alias("header"),
+                 F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")))
 
 
-def orders_output(store: TableStore) -> DataFrame:
-    """The orders table: header from the earliest arriving line, totals over all lines."""
-    d = store.read("order_deltas")
-    return (d.groupBy("order_id")
-            .agg(F.min(F.struct("_l", "_f", "_n", *ORDER_FIELDS)).alias("_h"),
-                 F.sum("lines").cast("long").alias("lines"), F.sum("sales").alias("sales"))
-            .select("order_id", *[F.col(f"_h.{c}").alias(c) for c in ORDER_FIELDS],
-                    "lines", "sales"))
+def orders_batch(changed: DataFrame, store: TableStore, run_id: str) -> list[str]:
+    """Put the orders that a batch changed in the place of their earlier rows.
 
+    Orders are stored by the month of their date. A header never changes, so an order stays in
+    its month, and only the months with a changed order are written anew.
+    """
+    orders = changed.select("order_id", *[F.col(f"header.{c}").alias(c) for c in ORDER_FIELDS], "lines", "sales",
+                            F.date_format("header.order_date", "yyyy-MM").alias("month"))
+    months = [row["month"] for row in orders.select("month").distinct().collect()]
+    before = store.read_parts("orders", "month", months)
+    if before is not None:
+        orders = before.join(orders, "order_id", "left_anti").unionByName(orders)
+    return store.write_parts("orders", "month", months, orders, run_id)
 
-def customer_totals_output(store: TableStore) -> DataFrame:
-    return latest_customer_totals(store)
+
+def orders_output(store: TableStore) -> DataFrame:
+    return store.read_parts("orders", "month").drop("month")

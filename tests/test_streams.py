@@ -2,7 +2,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martline.plans.clean import clean_extract_unnumbered, read_export, rejected_rows, typed_lines
+from martline.plans.clean import FILE_ORDER, clean_extract_unnumbered, read_export, rejected_rows, typed_lines
+from martline.sources.export import EXPORT_COLUMNS
 from martline.sources.store import TableStore
 from martline.streaming import jobs
 from tests.compare import rows_of
@@ -24,11 +25,12 @@ def landing(spark, folder, tmp_path_factory):
     return path
 
 
-def drained(spark, landing, work, handle):
+def drained(spark, landing, work, handle, by_key=None):
     """The store of a stream that was stopped after two batches and started again."""
     store = TableStore(spark, f"{work}/store")
-    assert not jobs.run_batches(spark, landing, f"{work}/checkpoint", store, handle, files_per_batch=4, max_batches=2)
-    assert jobs.run_batches(spark, landing, f"{work}/checkpoint", store, handle, files_per_batch=4)
+    assert not jobs.run_batches(spark, landing, f"{work}/checkpoint", store, handle, files_per_batch=4, max_batches=2,
+                                by_key=by_key)
+    assert jobs.run_batches(spark, landing, f"{work}/checkpoint", store, handle, files_per_batch=4, by_key=by_key)
     return store
 
 
@@ -55,8 +57,39 @@ def test_quarantine_of_the_cleaning_stream(spark, folder, landing, scratch_dir):
 
 
 def test_customer_totals(spark, folder, landing, scratch_dir):
-    store = drained(spark, landing, scratch_dir, jobs.customer_totals_batch)
+    store = drained(spark, landing, scratch_dir, jobs.customer_totals_batch, jobs.lines_by_customer)
     want = clean_extract_unnumbered(spark, folder).dropna(subset=["customer_id"]).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"), F.sum("sales").alias("sales"),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
     assert rows_of(jobs.customer_totals_output(store), want.columns) == rows_of(want, want.columns)
+    out = jobs.customer_totals_output(store)
+    assert out.count() == out.select("customer_id").distinct().count()
+
+
+def test_repeated_deliveries_pass_once(spark, folder, landing, scratch_dir):
+    # every delivery lands again after the last one, as a later file with later arrival times
+    again = f"{scratch_dir}/landing"
+    lines = read_export(spark, folder)
+    lines.filter("loaded_at < '2013-01-01'").coalesce(1).write.mode("append").parquet(again)
+    lines.filter("loaded_at >= '2013-01-01'").coalesce(1).write.mode("append").parquet(again)
+    (lines.withColumn("loaded_at", F.expr("loaded_at + interval 10 years")).coalesce(1)
+     .write.mode("append").parquet(again))
+    store = TableStore(spark, f"{scratch_dir}/store")
+    for most in (1, 1, None):
+        jobs.run_batches(spark, again, f"{scratch_dir}/checkpoint", store, jobs.dedup_batch, max_batches=most,
+                         by_key=jobs.copies_by_cells)
+    want = (lines.groupBy(*EXPORT_COLUMNS).agg(F.min(F.struct(*FILE_ORDER)).alias("place"))
+            .select(*EXPORT_COLUMNS, "place.*"))
+    assert rows_of(jobs.unique_lines_output(store), want.columns) == rows_of(want, want.columns)
+
+
+def test_orders_are_stored_once(spark, folder, landing, scratch_dir):
+    store = drained(spark, landing, scratch_dir, jobs.orders_batch, jobs.lines_by_order)
+    clean = typed_lines(read_export(spark, folder)).dropna(subset=["order_id", "order_date", "ship_date"])
+    want = (clean.groupBy("order_id").agg(
+        F.min(F.struct(*FILE_ORDER, *jobs.ORDER_FIELDS)).alias("header"),
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"))
+        .select("order_id", *[f"header.{c}" for c in jobs.ORDER_FIELDS], "lines", "sales"))
+    out = jobs.orders_output(store)
+    assert rows_of(out, want.columns) == rows_of(want, want.columns)
+    assert out.count() == out.select("order_id").distinct().count()
