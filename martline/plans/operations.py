@@ -1,4 +1,4 @@
-"""Planning and upkeep: shipping costs, the order backlog, restated months, and the repair of
+"""Planning and upkeep: shipping costs, what drives yearly sales, the order backlog, restated months, and the repair of
 rows that the order-entry database stores twice."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.plans.clean import TYPED_LINES_SQL, read_export, typed_lines
@@ -77,6 +77,47 @@ def monthly_sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return sales_restatements(read_export(spark, folder))
 
 
+def change_drivers(lines: DataFrame) -> DataFrame:
+    """The change in yearly sales of each sub-category, split into volume, price and range.
+
+    ``lines`` holds category_name, sub_category, product_id, order_date, sales and quantity.
+    Each product's year counts once as the year itself and once as the year before the next,
+    so one grouping sets the two side by side.
+    """
+    group = ("category_name", "sub_category")
+    sold = staged(lines.groupBy(*group, "product_id", F.year("order_date").alias("year"))
+                  .agg(F.sum("sales").alias("s"), F.sum("quantity").alias("u")), "product-years")
+    first, last = sold.agg(F.min("year"), F.max("year")).first()
+    no_sales, no_units = F.lit(0).cast(sold.schema["s"].dataType), F.lit(0).cast("long")
+    sides = F.array(
+        F.struct("year", "s", "u", no_sales.alias("s0"), no_units.alias("u0")),
+        F.struct((F.col("year") + 1).alias("year"), no_sales.alias("s"), no_units.alias("u"),
+                 F.col("s").alias("s0"), F.col("u").alias("u0")))
+    years = (sold.select(*group, "product_id", F.inline(sides)).filter(F.col("year").between(F.lit(first) + 1, F.lit(last)))
+             .groupBy(*group, "product_id", "year").agg(*[F.sum(c).alias(c) for c in ("s", "u", "s0", "u0")]))
+    in_both = (F.col("u") > 0) & (F.col("u0") > 0)
+    now, before = F.col("s").cast("double"), F.col("s0").cast("double")
+    at_old_price = before * F.col("u") / F.col("u0")
+
+    def effect(value: Column) -> Column:
+        total = F.coalesce(F.sum(F.when(in_both, value)), F.lit(0.0))
+        return F.when(F.abs(total) < 0.001, 0.0).otherwise(total)
+
+    return years.groupBy(*group, "year").agg(
+        F.sum("s0").cast("decimal(22,2)").alias("prior_sales"), F.sum("s").cast("decimal(22,2)").alias("sales"),
+        effect(at_old_price - before).alias("volume_effect"), effect(now - at_old_price).alias("price_effect"),
+        F.sum(F.when(in_both, no_sales).otherwise(F.col("s") - F.col("s0"))).cast("decimal(22,2)").alias("range_effect"))
+
+
+def sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, price and range effects on each sub-category's yearly sales."""
+    src = source_tables(spark, folder)
+    products = src["products"].join(src["categories"], "category_id").select("product_id", "category_name", "sub_category")
+    orders = src["orders"].select("order_id", "order_date")
+    lines = src["order_lines"].select("order_id", "product_id", "sales", "quantity")
+    return change_drivers(lines.join(orders, "order_id").join(products, "product_id"))
+
+
 # Where the surrogate ids of the tables with repeats are referred to.
 REFERRING = {"db_shippers": "db_orders", "db_locations": "db_orders", "db_suppliers": "db_products",
              "db_categories": "db_products"}
@@ -156,3 +197,22 @@ REPAIR_RERUN_DUPLICATES_SQL = " UNION ALL ".join(
   {f'(SELECT count(*) FROM {REFERRING[name]} c WHERE c.{id_col} = t.id)' if name in REFERRING else '0'} AS repointed
 FROM (SELECT {id_col} AS id, min({id_col}) OVER (PARTITION BY {', '.join(key)}) AS kept_id FROM {name}) t
 WHERE t.id <> t.kept_id""" for name, key, id_col in NATURAL_KEYS)
+
+SALES_CHANGE_DRIVERS_SQL = """
+WITH sold AS (SELECT category_name, sub_category, product_id, year(order_date) AS year, sum(sales) AS s, sum(quantity) AS u
+  FROM db_order_lines JOIN db_orders USING (order_id) JOIN db_products USING (product_id) JOIN db_categories USING (category_id)
+  GROUP BY ALL),
+both_years AS (SELECT coalesce(n.category_name, p.category_name) AS category_name,
+    coalesce(n.sub_category, p.sub_category) AS sub_category, coalesce(n.year, p.year + 1) AS year,
+    coalesce(n.s, 0) AS s, coalesce(n.u, 0) AS u, coalesce(p.s, 0) AS s0, coalesce(p.u, 0) AS u0
+  FROM sold n FULL JOIN sold p ON n.product_id = p.product_id AND n.year = p.year + 1
+    AND n.category_name IS NOT DISTINCT FROM p.category_name AND n.sub_category IS NOT DISTINCT FROM p.sub_category),
+effects AS (SELECT category_name, sub_category, year, sum(s0) AS prior_sales, sum(s) AS sales,
+    coalesce(sum(s0::DOUBLE * u / u0 - s0::DOUBLE) FILTER (u > 0 AND u0 > 0), 0) AS v,
+    coalesce(sum(s::DOUBLE - s0::DOUBLE * u / u0) FILTER (u > 0 AND u0 > 0), 0) AS p,
+    coalesce(sum(s - s0) FILTER (NOT (u > 0 AND u0 > 0)), 0) AS range_effect
+  FROM both_years GROUP BY ALL)
+SELECT category_name, sub_category, year, prior_sales, sales, CASE WHEN abs(v) < 0.001 THEN 0 ELSE v END AS volume_effect,
+  CASE WHEN abs(p) < 0.001 THEN 0 ELSE p END AS price_effect, range_effect
+FROM effects WHERE year > (SELECT min(year) FROM sold) AND year <= (SELECT max(year) FROM sold)
+"""
