@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martline.operators.keys import with_dense_index
+
 # Turns per slice: running sums and rendered parts never span more rows of one conversation.
 SLICE_TURNS = 1000
 
@@ -18,30 +20,27 @@ def prefix_hashes(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "tu
                   role_col: str = "role", text_col: str = "text") -> DataFrame:
     """(conv, turn, role, text, slice, at, prefix): each turn's place and the hash up to it.
 
-    The hash is a pair of exact sums over two seeds. Sums are built per slice of turn numbers
+    The hash is a pair of exact sums over two seeds. Sums are built per slice of a thousand turns
     and the slices' totals added, so that a conversation with a large share of all rows does not
-    pass through one task. Turns order by number, then role and text; null numbers come first.
+    pass through one task, whatever its turn numbers are. Turns order by number, then role and
+    text; null numbers come first.
     """
     rows = turns.select(F.col(id_col).alias("conv"), F.col(turn_col).cast("long").alias("turn"),
                         F.col(role_col).alias("role"), F.col(text_col).alias("text")).filter("conv IS NOT NULL")
-    # rows that tie on a turn number (repeated rows) are dealt over slices by content
-    rows = rows.withColumn("slice", F.coalesce(F.floor(F.col("turn") / SLICE_TURNS), F.lit(-(1 << 40))))
-    order = ["turn", "role", "text"]
-    within = Window.partitionBy("conv", "slice").orderBy(*order)
-    placed = rows.withColumn("in_slice", F.row_number().over(within))
-    sizes = placed.groupBy("conv", "slice").agg(F.max("in_slice").alias("size"))
-    earlier = Window.partitionBy("conv").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("conv", "slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    placed = placed.join(sizes, ["conv", "slice"]).withColumn("at", F.col("before") + F.col("in_slice"))
+    ordered = with_dense_index(rows, ["conv", "turn", "role", "text"], "number")
+    firsts = ordered.groupBy("conv").agg(F.min("number").alias("first"))
+    placed = (ordered.join(firsts, "conv").withColumn("at", F.col("number") - F.col("first") + 1)
+              .withColumn("slice", F.floor((F.col("at") - 1) / SLICE_TURNS)).drop("number", "first"))
 
     def mark(seed: int) -> Column:
         content = [F.lit(seed), F.col("at"), F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0"))]
         return F.xxhash64(*content).cast("decimal(20,0)")
 
-    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("conv", "slice").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("conv").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     summed = placed.withColumns({"a": F.sum(mark(1)).over(running), "b": F.sum(mark(2)).over(running)})
-    totals = summed.groupBy("conv", "slice").agg(F.max_by("a", "in_slice").alias("a"),
-                                                 F.max_by("b", "in_slice").alias("b"))
+    totals = summed.groupBy("conv", "slice").agg(F.max_by("a", "at").alias("a"),
+                                                 F.max_by("b", "at").alias("b"))
     zero = F.lit(0).cast("decimal(38,0)")
     carried = totals.select("conv", "slice", *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"{c}0") for c in "ab"])
     return summed.join(carried, ["conv", "slice"]).select(
@@ -70,7 +69,7 @@ def rendered_conversations(turns: DataFrame, start: str = "<|im_start|>", end: s
 
     A turn is ``start``, the role, a line feed, the text, ``end`` and a line feed. Null roles
     read "user" and null texts are empty. A blank breaks up marks that stand in a text or role,
-    so that no turn can forge another. A conversation has one part per thousand turn numbers, in order:
+    so that no turn can forge another. A conversation has one part per thousand turns, in order:
     joined, they are its text, and no row grows without bound. Rows without a conversation
     id are left out.
     """

@@ -203,6 +203,18 @@ def test_conversations_against_all_pairs(spark, monkeypatch):
         assert set(lengths.items()) == want
         text = "".join(r["text"] for r in sorted(out, key=lambda r: r["part"]) if r["conv_id"] == 70)
         assert text.count("<|im_end|>") == text.count("<|im_start|>") == 3
+        assert max(r["n_turns"] for r in out) <= slice_turns
+
+
+def test_turns_without_numbers_spread_over_slices(spark):
+    """Chat turns made up for the test: one conversation whose turns have no number."""
+    turns = spark.range(5000).selectExpr("1L AS conv_id", "CAST(NULL AS LONG) AS turn", "'user' AS role",
+                                         "CAST(id % 700 AS STRING) AS text", "id AS slice", "id AS at")
+    parts = sorted(chats.rendered_conversations(turns).collect(), key=lambda r: r["part"])
+    assert [r["n_turns"] for r in parts] == [1000] * 5
+    said = [t.split("\n")[1].removesuffix("<|im_end|>") for r in parts for t in r["text"].split("<|im_start|>")[1:]]
+    assert said == sorted(str(i % 700) for i in range(5000))
+    assert not chats.rendered_conversations(turns.limit(0)).collect()
 
 
 def test_warc_round_trip(spark, scratch_dir):
