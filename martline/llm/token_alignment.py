@@ -3,8 +3,8 @@
 Both report where in the text a token stands, by characters. Places where tokens of both end
 are coarse cuts; between them, tokens that split a character (bytes of a byte-level token, or
 pieces like <0xE2>) have no place of their own, so the tokens' decoded bytes refine the cuts.
-Neither tokenizer joins a word with what stands before its blank, so texts are cut there and
-each word is aligned once and remembered.
+Neither tokenizer joins a word with what stands before its blank or line feed, so texts are cut
+there and each word is aligned once and remembered.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from tokenizers import Tokenizer
 from martline.llm.rows import packed_rows, unpacked
 from martline.session import staged
 
-WORD_START = re.compile(r" (?=[\w!-~])(?<=[\w!-~] )")
+# a blank between words is left out; a line feed between words stays with the second
+WORD_START = re.compile(r" (?=[\w!-~])(?<=[\w!-~] )|(?=\n[\w!-~])(?:(?<=[\w!-~])|\A)")
+LINE_START = re.compile(r"\n[\w!-~]")
 REMEMBERED = 500_000  # words
 TEXTS_AT_ONCE = 256
 COMMON_SHARE = 200_000  # a common pair has more than one in so many links: there are no more than this of them
@@ -66,33 +68,36 @@ class Aligner:
         self.a, self.b = Tokenizer.from_file(byte_bpe), sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.a.encode_special_tokens = True
         letters = byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-                        for token, i in self.a.get_vocab().items()}
+        names = map(self.a.id_to_token, range(self.a.get_vocab_size()))
+        self.a_bytes = [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode() for name in names]
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(name[1:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
-        self.by_words = not any(re.search("[^▁]▁", name) for name in names)
+        self.by_words = not any(re.search("[^▁]▁|\n", name) for name in names)
+        self.blank = {"ids": [self.b.piece_to_id("▁")], "offsets": [(0, 0)]}
         self.known: dict[str, int] = {}  # number of a word, by which the lists below hold it
         self.groups: list[str | None] = []
         self.sizes = np.zeros((0, 3), np.int64)  # tokens of each side and links
         self.pairs = np.zeros(0, np.int64)  # linked ids of one word after the other
 
-    def _align(self, word: str, a_ids: list, a_spans: list, b_ids: list, b_spans: list) -> tuple[str | None, list[int]]:
-        """Groups as text, None where the tokens do not spell the word, and the linked id pairs."""
-        data = (" " + word).encode()
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
+    def _align(self, word: str, a_ids: list, a_spans: list, b_ids: list, b_spans: list) -> tuple[list[str] | None, list[int]]:
+        """The groups, None where the tokens do not spell the word, and the linked id pairs."""
+        a_bytes, b_bytes = list(map(self.a_bytes.__getitem__, a_ids)), list(map(self.b_bytes.__getitem__, b_ids))
+        spelled = b"".join(a_bytes)
+        if spelled != b"".join(b_bytes) or spelled != (" " + word).encode():
             return None, []
-        if word.isascii():  # places count from the added blank
+        if len(spelled) == len(word) + 1:  # one byte a character; places count from the added blank
             ends = shared_ends([end for _, end in a_spans], [end + 1 for _, end in b_spans])
         else:
             ends = refined_ends(a_spans, b_spans, a_bytes, b_bytes)
-        groups, i, j = [], 0, 0
+        groups, linked, i, j = [], [], 0, 0
         for k, m in ends:
-            groups.append(f"{a_ids[i]}|{b_ids[j]}" if k - i == m - j == 1 else
+            a, b = a_ids[k - 1], b_ids[m - 1]
+            groups.append(f"{a}|{b}" if k - i == m - j == 1 else
                           f"{','.join(map(str, a_ids[i:k]))}|{','.join(map(str, b_ids[j:m]))}")
+            linked.append(a << 32 | b)
             i, j = k, m
-        return ";".join(groups), [a_ids[i - 1] << 32 | b_ids[j - 1] for i, j in ends]
+        return groups, linked
 
     def _learn(self, words: list[str]) -> None:
         """Align words not known yet, in place of any that were forgotten."""
@@ -101,12 +106,14 @@ class Aligner:
         pairs, sizes = [], []
         for word, a, b in zip(words, self.a.encode_batch([" " + word for word in words], add_special_tokens=False),
                               self.b.encode(words, return_type="offset_mapping", num_threads=1)):
-            a_ids = a.ids
+            a_ids, b = a.ids, b if word else self.blank
             groups, linked = self._align(word, a_ids, a.offsets, b["ids"], b["offsets"])
+            # the blank added before a line feed is a token by itself on both sides, and not in the text
+            added = int(self.by_words and LINE_START.match(word) is not None)
             self.known[word] = len(self.groups)
-            self.groups.append(groups)
-            sizes.append((len(a_ids), len(b["ids"]), len(linked)))
-            pairs += linked
+            self.groups.append(None if groups is None else ";".join(groups[added:]))
+            sizes.append((len(a_ids) - added, len(b["ids"]) - added, len(linked[added:])))
+            pairs += linked[added:]
         self.pairs = np.concatenate((self.pairs[:self.sizes[:, 2].sum()], np.array(pairs, np.int64)))
         self.sizes = np.concatenate((self.sizes, np.array(sizes, np.int64).reshape(-1, 3)))
 

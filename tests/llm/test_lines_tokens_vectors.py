@@ -102,7 +102,7 @@ def odd_texts():
     rng = random.Random(6)
     parts = ["a", "b", " ", "  ", "\n", "'s", "é", "漢", "▁", "𒀀", "!", "1", "\t", "\x85", "　", "the", "́", "_", "\x00"]
     return ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(300)] + [
-        "<|endoftext|> <s> </s>", "it's we'll don't", "ﬁ ① é", " ", "word " * 30_000, "", None, "same words", "same words"]
+        "<|endoftext|> <s> </s>", "\none\ntwo.\n's three\n", "\n\none\n\ntwo", "one\nzwölf\n漢", "\n", "it's we'll don't", "ﬁ ① é", " ", "word " * 30_000, "", None, "same words", "same words"]
 
 
 def test_alignment_by_words_equals_whole_texts(tokenizer_files, monkeypatch):
