@@ -15,12 +15,13 @@ FILE = ["loaded_at", "src_file"]
 
 def load_in_steps(raw: DataFrame, store: TableStore, tables: Sequence[str],
                   load: Callable[[SparkSession, DataFrame, TableStore, str], None],
-                  period: str = "year", max_steps: int | None = None) -> bool:
+                  period: str = "year", max_steps: int | None = None, replaced: Sequence[str] = ()) -> bool:
     """Call ``load`` with the lines of the files not loaded yet; True when all are loaded.
 
     A step takes the files that landed within one ``period`` (year, month, day), oldest
     first. Each finished file is recorded by name in the run that holds its rows, so a file
-    that lands late is taken by the next call, wherever its time falls.
+    that lands late is taken by the next call, wherever its time falls. A step's rows add to
+    the ``tables``, except for those named in ``replaced``.
     """
     spark = raw.sparkSession
     shared_dir(spark)
@@ -37,5 +38,6 @@ def load_in_steps(raw: DataFrame, store: TableStore, tables: Sequence[str],
         lines = raw.filter(F.col("loaded_at").between(F.lit(first), F.lit(last)))
         load(spark, lines.join(chosen, FILE, "left_semi"), store, run_id)
         store.write("deliveries", chosen, run_id)
-        store.commit(run_id, [*tables, "deliveries"], mode="append", step=f"{period} {start}")
+        store.commit(run_id, [*tables, "deliveries"], mode="append", step=f"{period} {start}",
+                     replaced=replaced)
     return True

@@ -42,12 +42,6 @@ PLACE = ["city", "state", "country", "market"]
 HEADER = ["order_id", *ORDER_HEADER]
 
 
-def _stored(store: TableStore, name: str, schema: str) -> DataFrame:
-    if store.has(name):
-        return store.read(name)
-    return store.spark.createDataFrame([], schema)
-
-
 SCHEMAS = {
     "customers": "customer_id string, customer_name string, segment string",
     "locations": "location_id bigint, city string, state string, country string, "
@@ -82,7 +76,8 @@ def last_places(places: DataFrame) -> DataFrame:
 def load_step(spark: SparkSession, raw_step: DataFrame, store: TableStore, run_id: str) -> None:
     """Append one step's new rows to the stored tables (written under ``run_id``)."""
     clean = clean_rows(numbered_lines(raw_step))
-    st = {n: _stored(store, n, SCHEMAS[n]) for n in TABLES + STATE_TABLES}
+    stored = store.read_all()
+    st = {n: stored[n] if n in stored else spark.createDataFrame([], SCHEMAS[n]) for n in TABLES + STATE_TABLES}
     seen = st["seen_keys"]
 
     def unseen(df, kind, key):

@@ -39,48 +39,66 @@ def dim_date_between(spark: SparkSession, lo: dt.date, hi: dt.date) -> DataFrame
     return spark.range(days).select(*[c.alias(n) for n, c in calendar_columns(day).items()])
 
 
-def dim_product_from(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
+def product_rows(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Products with category, sub-category and supplier names; 'Unknown' without a supplier."""
-    cats = categories.select("category_id", F.col("category_name").alias("category"),
-                             "sub_category")
-    sups = suppliers.select("supplier_id", "supplier_name")
-    rows = (products.join(cats, "category_id", "inner")
-            .join(sups, "supplier_id", "left")
+    cats = categories.select("category_id", F.col("category_name").alias("category"), "sub_category")
+    return (products.join(cats, "category_id", "inner")
+            .join(suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
             .select("product_id", "product_name", "sub_category", "category",
                     F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name")))
-    keyed = with_dense_index(rows, ["category", "sub_category", "product_name", "product_id"],
-                             "product_key")
-    return keyed.select("product_key", "product_id", "product_name", "sub_category", "category",
-                        "supplier_name")
 
 
-def dim_customer_from(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def customer_rows(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Type 2 versions of each ordering customer, first seen on its earliest order."""
     first_seen = orders.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    observed = customers.join(first_seen, "customer_id", "inner")
-    dim = scd2_versions(observed, "customer_id", ["customer_name", "segment"], "order_date",
-                        "customer_key", ["customer_id", "valid_from", "customer_name", "segment"])
-    return dim
+    return scd2_versions(customers.join(first_seen, "customer_id", "inner"),
+                         "customer_id", ["customer_name", "segment"], "order_date", None)
 
 
-def dim_location_from(locations: DataFrame) -> DataFrame:
+def place_rows(locations: DataFrame) -> DataFrame:
     """Distinct six-part places, used or not; a missing postal code reads 'N/A'."""
-    places = locations.select("city", "state", "country", "market", "region",
-                              F.coalesce("postal_code", F.lit("N/A")).alias("postal_code")
-                              ).distinct()
-    keyed = with_dense_index(places, ["market", "country", "state", "city", "region",
-                                      "postal_code"], "location_key")
-    return keyed.select("location_key", "city", "state", "country", "market", "region",
-                        "postal_code")
+    return locations.select("city", "state", "country", "market", "region",
+                            F.coalesce("postal_code", F.lit("N/A")).alias("postal_code")).distinct()
 
 
-def dim_shipmode_from(orders: DataFrame, shippers: DataFrame) -> DataFrame:
+def ship_mode_rows(orders: DataFrame, shippers: DataFrame) -> DataFrame:
     """(ship mode, priority) pairs that occur in orders."""
-    pairs = (orders.select("shipper_id", "order_priority").distinct()
-             .join(shippers, "shipper_id", "inner")
-             .select("ship_mode", "order_priority").distinct())
-    keyed = with_dense_index(pairs, ["ship_mode", "order_priority"], "ship_mode_key")
-    return keyed.select("ship_mode_key", "ship_mode", "order_priority")
+    return (orders.select("shipper_id", "order_priority").distinct()
+            .join(shippers, "shipper_id", "inner")
+            .select("ship_mode", "order_priority").distinct())
+
+
+# each keyed dimension: its key and the columns that order it and tell its rows apart
+DIMENSION_KEYS = {
+    "dim_product": ("product_key", ["category", "sub_category", "product_name", "product_id"]),
+    "dim_customer": ("customer_key", ["customer_id", "valid_from", "customer_name", "segment"]),
+    "dim_location": ("location_key", ["market", "country", "state", "city", "region", "postal_code"]),
+    "dim_shipmode": ("ship_mode_key", ["ship_mode", "order_priority"]),
+}
+
+
+def dimension_rows(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of the four keyed dimensions, without their keys."""
+    return {"dim_product": product_rows(src["products"], src["categories"], src["suppliers"]),
+            "dim_customer": customer_rows(src["customers"], src["orders"]),
+            "dim_location": place_rows(src["locations"]),
+            "dim_shipmode": ship_mode_rows(src["orders"], src["shippers"])}
+
+
+def keyed_dimensions(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Dimensions with their key first, each numbered from 1, all in one pass."""
+    keyed = dense_index_each({name: (df, DIMENSION_KEYS[name][1]) for name, df in rows.items()}, "_key")
+    return {name: keyed[name].select(F.col("_key").alias(DIMENSION_KEYS[name][0]), *df.columns)
+            for name, df in rows.items()}
+
+
+def _keyed(name: str, rows: DataFrame) -> DataFrame:
+    key, order = DIMENSION_KEYS[name]
+    return with_dense_index(rows, order, key, costly_input=name == "dim_customer").select(key, *rows.columns)
+
+
+def dim_product_from(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
+    return _keyed("dim_product", product_rows(products, categories, suppliers))
 
 
 @dataclass
@@ -97,41 +115,8 @@ class StarDimensions:
 def build_dimensions(spark: SparkSession, src: dict[str, DataFrame]) -> StarDimensions:
     """The calendar and the four keyed dimensions; the four are numbered in one pass."""
     lo, hi = calendar_bounds(src["orders"])
-    cats = src["categories"].select("category_id", F.col("category_name").alias("category"),
-                                    "sub_category")
-    products = (src["products"].join(cats, "category_id", "inner")
-                .join(src["suppliers"].select("supplier_id", "supplier_name"), "supplier_id", "left")
-                .select("product_id", "product_name", "sub_category", "category",
-                        F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name")))
-    first_seen = src["orders"].groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    versions = scd2_versions(src["customers"].join(first_seen, "customer_id", "inner"),
-                             "customer_id", ["customer_name", "segment"], "order_date", None)
-    places = src["locations"].select("city", "state", "country", "market", "region",
-                                     F.coalesce("postal_code", F.lit("N/A")).alias("postal_code")
-                                     ).distinct()
-    pairs = (src["orders"].select("shipper_id", "order_priority").distinct()
-             .join(src["shippers"], "shipper_id", "inner")
-             .select("ship_mode", "order_priority").distinct())
-    keyed = dense_index_each({
-        "product": (products, ["category", "sub_category", "product_name", "product_id"]),
-        "customer": (versions, ["customer_id", "valid_from", "customer_name", "segment"]),
-        "location": (places, ["market", "country", "state", "city", "region", "postal_code"]),
-        "shipmode": (pairs, ["ship_mode", "order_priority"]),
-    }, "_key")
-    return StarDimensions(
-        dim_date=dim_date_between(spark, lo, hi),
-        dim_product=keyed["product"].select(
-            F.col("_key").alias("product_key"), "product_id", "product_name", "sub_category",
-            "category", "supplier_name"),
-        dim_customer=keyed["customer"].select(
-            F.col("_key").alias("customer_key"), "customer_id", "customer_name", "segment",
-            "valid_from", "valid_to", "is_current"),
-        dim_location=keyed["location"].select(
-            F.col("_key").alias("location_key"), "city", "state", "country", "market", "region",
-            "postal_code"),
-        dim_shipmode=keyed["shipmode"].select(
-            F.col("_key").alias("ship_mode_key"), "ship_mode", "order_priority"),
-        calendar_lo=lo, calendar_hi=hi)
+    return StarDimensions(dim_date=dim_date_between(spark, lo, hi), **keyed_dimensions(dimension_rows(src)),
+                          calendar_lo=lo, calendar_hi=hi)
 
 
 def resolve_lines(src: dict[str, DataFrame], dims: StarDimensions) -> DataFrame:
@@ -242,20 +227,11 @@ def resolve_natural(src: dict[str, DataFrame]) -> DataFrame:
     pair must exist, and both dates must lie in the calendar.
     """
     lo, hi = calendar_bounds(src["orders"])
-    cats = src["categories"].select("category_id", F.col("category_name").alias("category"),
-                                    "sub_category")
-    products = (src["products"].join(cats, "category_id", "inner")
-                .join(src["suppliers"].select("supplier_id", "supplier_name"), "supplier_id", "left")
-                .select("product_id", "product_name", "category", "sub_category",
-                        F.coalesce("supplier_name", F.lit("Unknown")).alias("supplier_name")))
-    first_seen = src["orders"].groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    versions = scd2_versions(src["customers"].join(first_seen, "customer_id", "inner"),
-                             "customer_id", ["customer_name", "segment"], "order_date", None)
+    products = product_rows(src["products"], src["categories"], src["suppliers"])
+    versions = customer_rows(src["customers"], src["orders"])
     places = (src["locations"].select("city", "state", "country", "market").distinct()
               .withColumn("_place_ok", F.lit(True)))
-    pairs = (src["orders"].select("shipper_id", "order_priority").distinct()
-             .join(src["shippers"], "shipper_id").select("ship_mode", "order_priority").distinct()
-             .withColumn("_ship_ok", F.lit(True)))
+    pairs = ship_mode_rows(src["orders"], src["shippers"]).withColumn("_ship_ok", F.lit(True))
     orders = (src["orders"]
               .join(src["locations"].select("location_id", "city", "state", "country", "market"),
                     "location_id", "left")
@@ -334,16 +310,16 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     src = source_tables(spark, folder)
-    return dim_customer_from(src["customers"], src["orders"])
+    return _keyed("dim_customer", customer_rows(src["customers"], src["orders"]))
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_location_from(source_tables(spark, folder)["locations"])
+    return _keyed("dim_location", place_rows(source_tables(spark, folder)["locations"]))
 
 
 def dim_shipmode(spark: SparkSession, folder: str) -> DataFrame:
     src = source_tables(spark, folder)
-    return dim_shipmode_from(src["orders"], src["shippers"])
+    return _keyed("dim_shipmode", ship_mode_rows(src["orders"], src["shippers"]))
 
 
 def resolved_lines(spark: SparkSession, folder: str) -> DataFrame:
