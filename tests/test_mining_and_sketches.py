@@ -1,5 +1,6 @@
 import itertools
 import os
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -63,3 +64,25 @@ def test_distinct_customer_estimates_within_five_percent(spark, data_root):
              .agg(F.count_distinct("customer_id")).collect()}
     for r in mining.approx_distinct_customers_by_month(spark, folder).collect():
         assert abs(r["customers_estimate"] - exact[(r["year"], r["month"])]) <= 0.05 * exact[(r["year"], r["month"])]
+
+
+def test_recommendations_with_popular_products_match_brute_force(spark):
+    # invented orders: products 0 and 1 are in most of them, so nearly all products are linked
+    rng = random.Random(5)
+    sold = [(f"c{o % 40}", f"o{o}", f"p{int(60 * rng.random() ** 3):02}") for o in range(300) for _ in range(4)]
+    orders, has, together = {}, {}, Counter()
+    for customer, order, product in sold:
+        orders.setdefault(order, set()).add(product)
+        has.setdefault(customer, set()).add(product)
+    for products in orders.values():
+        together.update(itertools.permutations(products, 2))
+    want = set()
+    for customer, owned in has.items():
+        scores = Counter()
+        for (a, b), n in together.items():
+            if a in owned and b not in owned:
+                scores[b] += n
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:5]
+        want |= {(customer, rank, product, score) for rank, (product, score) in enumerate(best, 1)}
+    got = mining.recommended_products(spark.createDataFrame(sold, "customer_id string, order_id string, product_id string"))
+    assert {tuple(row) for row in got.collect()} == want
