@@ -87,9 +87,15 @@ def check_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines landed more than once, loaded twice or re-sent in a later file."""
-    raw = read_export(spark, folder)
-    return (raw.groupBy(*EXPORT_COLUMNS)
+    """Export lines landed more than once, loaded twice or re-sent in a later file.
+
+    Lines are told apart by a SHA-256 of their cells, so that tasks do not hold whole lines.
+    """
+    # each cell after its length, so that different lines never join to the same text
+    cells = F.concat(*[F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in EXPORT_COLUMNS])
+    ids = ["row_id", "order_id", "product_id"]
+    raw = read_export(spark, folder).select(*ids, "src_file", "loaded_at", F.unhex(F.sha2(cells, 256)).alias("cells"))
+    return (raw.groupBy("cells", *ids)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("src_file").alias("files"),
                  F.min("loaded_at").alias("first_loaded_at"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martline.plans import analytics, clean, mining, pipelines, reports
 from martline.operators.text import _fold_blanks
+from martline.sources.export import EXPORT_COLUMNS
 from martline.sources.tables import read_table
 
 
@@ -136,3 +137,14 @@ def test_header_map_of_stored_export(spark, data_root):
     rows = reports.extract_header_map(spark, os.path.join(data_root, "sf0.001")).collect()
     assert len(rows) == 24 and all(r["source_column"] == r["canonical_column"] for r in rows)
     assert all(r["default_value"] is None for r in rows)
+
+
+def test_lines_that_differ_only_in_where_cells_end_are_no_copies(spark, scratch_dir):
+    cells = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), ("-", "1:a"), ("-1:a", ""), ("x", None), ("x", None)]
+    rows = [(f"f{i}.csv", i, *pair) for i, pair in enumerate(cells)]
+    lines = spark.createDataFrame(rows, "src_file string, src_line bigint, city string, state string").select(
+        "src_file", "src_line", F.lit("2014-01-01").cast("timestamp_ntz").alias("loaded_at"),
+        *[F.col(c) if c in ("city", "state") else F.lit("1").alias(c) for c in EXPORT_COLUMNS])
+    lines.write.parquet(f"{scratch_dir}/extract_lines.parquet")
+    found = reports.duplicate_deliveries(spark, scratch_dir)
+    assert [(r["copies"], r["files"]) for r in found.collect()] == [(2, 2)]
