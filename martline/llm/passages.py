@@ -118,7 +118,7 @@ def repeated_spans(docs: DataFrame, key: Column, text_col: str = "text", length:
                 yield pd.DataFrame({"key": keys[of], "start": start, "windows": windows,
                                     "anchor": anchor, "content": content})
 
-    runs = texts.mapInPandas(scan, RUNS)
+    runs = staged(texts.mapInPandas(scan, RUNS), "text-runs")  # read twice; texts are hashed once
     contents = staged(runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n_equal")), "run-contents")
     shared = contents.join(contents.groupBy("anchor").agg(F.sum("n_equal").alias("n"), F.count(F.lit(1)).alias("kinds"))
                            .filter("n > 1"), "anchor")
@@ -199,7 +199,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     All other columns stay. Repeated rows are documents of their own and so cover each
     other; null texts stay null and count as empty.
     """
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    key, whole = F.xxhash64(F.col(id_col), F.col(text_col)), F.coalesce(F.col(text_col), F.lit(""))
     row, found, done = (free_name(docs, name) for name in ("_key", "_spans", "_cut"))
     spans = repeated_spans(docs, key, text_col, length).withColumnsRenamed({"key": row, "spans": found})
 
@@ -207,12 +207,20 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, spans):
+            if found is None:
+                rows.append((None,) * 5)
+                continue
             kept, removed, runs = remove_spans(text, found)
-            rows.append((None if text is None else kept.decode(errors="ignore"), len(kept) + removed, removed, runs,
-                         hashlib.sha256(kept).hexdigest()))
+            rows.append((kept.decode(errors="ignore"), len(kept) + removed, removed, runs, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
+    # a text without spans stays as it is, so only the others are sent to Python
+    has_spans = F.col(found).isNotNull()
+    as_is = {"text": F.col(text_col), "n_bytes": F.octet_length(whole).cast("long"), "n_removed": F.lit(0).cast("long"),
+             "n_spans": F.lit(0).cast("long"), "kept_sha256": F.sha2(whole.cast("binary"), 256)}
+    parts = {name: F.when(has_spans, F.col(done).getField(name)).otherwise(value).alias(name) for name, value in as_is.items()}
     columns = [c for c in docs.columns if c != as_name]
-    return (docs.withColumn(row, key).join(spans, row, "left").withColumn(done, cut(F.col(text_col), found))
-            .select(*[F.col(done).getField("text").alias(c) if c == text_col else F.col(c) for c in columns],
-                    F.struct(*[F.col(done).getField(c).alias(c) for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]).alias(as_name)))
+    return (docs.withColumn(row, key).join(spans, row, "left")
+            .withColumn(done, cut(F.when(has_spans, F.col(text_col)), F.col(found)))
+            .select(*[parts["text"].alias(c) if c == text_col else F.col(c) for c in columns],
+                    F.struct(*[parts[c] for c in as_is if c != "text"]).alias(as_name)))
