@@ -10,9 +10,10 @@ NULL_TOKENS = ("N/A", "NULL", "#N/A", "null", "NaN", "n/a", "None", "")
 
 # Accepted date layouts: M/D/YYYY, M-D-YYYY or YYYY-MM-DD (leading zeros optional),
 # optionally followed by a blank and a time of day H:MM or H:MM:SS, which is dropped.
+# There is no year 0000.
 _TIME = r"(?: \d{1,2}:\d{2}(?::\d{2})?)?"
 DATE_REGEX = (
-    r"^(?:(\d{1,2})/(\d{1,2})/(\d{4})|(\d{1,2})-(\d{1,2})-(\d{4})|(\d{4})-(\d{1,2})-(\d{1,2}))"
+    r"^(?:(\d{1,2})/(\d{1,2})/((?!0000)\d{4})|(\d{1,2})-(\d{1,2})-((?!0000)\d{4})|((?!0000)\d{4})-(\d{1,2})-(\d{1,2}))"
     + _TIME + "$"
 )
 
@@ -21,8 +22,12 @@ PLAIN_DECIMAL_REGEX = r"^[+-]?(?:\d+\.?\d*|\.\d+)$"
 
 
 def null_if_token(c: Column, tokens=NULL_TOKENS) -> Column:
-    """The cell, or null when it is exactly one of the missing-value tokens."""
-    return F.when(~c.isin(*tokens), c)
+    """The cell, or null when it is exactly one of the missing-value tokens.
+
+    The tokens, which hold no comma, are looked up in one text: ``isin`` compares them one by
+    one in generated code, which for all cells of a line is more than the JVM compiles.
+    """
+    return F.when(F.find_in_set(c, F.lit(",".join(tokens))) == 0, c)
 
 
 def parse_export_date(c: Column) -> Column:
@@ -34,8 +39,7 @@ def parse_export_date(c: Column) -> Column:
     """
     text = F.trim(c)
     iso = F.regexp_replace(text, DATE_REGEX, "$3$6$7-$1$4$8-$2$5$9")
-    parsed = F.when(text.rlike(DATE_REGEX), F.try_to_date(iso, "y-M-d"))
-    return F.when(F.year(parsed) >= 1, parsed)
+    return F.when(text.rlike(DATE_REGEX), iso.try_cast("date"))
 
 
 def parse_plain_number(c: Column, default: float) -> Column:

@@ -34,7 +34,7 @@ def typed_lines(raw: DataFrame, keep_raw=("order_id", "order_date", "ship_date")
 
     Keeps the delivery metadata and the raw text of the ``keep_raw`` cells
     (prefixed ``raw_``) so one frame can feed cleaned rows and reports on the
-    original cells.
+    original cells. Missing-value tokens are no dates or numbers, so those cells need no look-up of them.
     """
     cells = {c: null_if_token(F.col(c)) for c in EXPORT_COLUMNS}
     out = {c: F.col(c) for c in DELIVERY_COLUMNS + (("seq",) if "seq" in raw.columns else ())}
@@ -42,13 +42,13 @@ def typed_lines(raw: DataFrame, keep_raw=("order_id", "order_date", "ship_date")
         out[f"raw_{c}"] = F.col(c)
     for c in EXPORT_COLUMNS:
         if c in ("order_date", "ship_date"):
-            out[c] = parse_export_date(cells[c])
+            out[c] = parse_export_date(F.col(c))
         elif c == "postal_code":
             out[c] = F.coalesce(cells[c], F.lit("N/A"))
         elif c in _MEASURES:
-            out[c] = parse_plain_number(cells[c], 0.0)
+            out[c] = parse_plain_number(F.col(c), 0.0)
         elif c == "quantity":
-            out[c] = parse_quantity(cells[c])
+            out[c] = parse_quantity(F.col(c))
         else:
             out[c] = cells[c]
     out["supplier_name"] = first_word(cells["product_name"])

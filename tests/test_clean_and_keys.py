@@ -1,11 +1,12 @@
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martline.functions.cleaning import parse_export_date, parse_plain_number, parse_quantity
+from martline.functions.cleaning import null_if_token, parse_export_date, parse_plain_number, parse_quantity
 from martline.functions.rounding import round_discount, round_money
 from martline.operators.keys import first_by_key, with_dense_index
 from martline.plans import clean
@@ -105,3 +106,17 @@ def test_cleaning_matches_reference_sql(spark, data_root, scale):
     assert_same(clean.clean_extract(spark, folder), con, clean.CLEAN_EXTRACT_SQL)
     assert_same(clean.extract_rejects(spark, folder), con, clean.EXTRACT_REJECTS_SQL)
     assert_same(clean.invalid_date_count(spark, folder), con, clean.INVALID_DATE_COUNT_SQL)
+
+
+def test_cleaning_a_line_is_compiled(spark, data_root, capsys):
+    # the JVM interprets methods of over 8000 bytes, which takes several times as long
+    clean.typed_lines(clean.read_export(spark, f"{data_root}/sf0.001")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_missing_value_tokens_match_whole_cells(spark):
+    cells = ["N/A", "", "null", "Null", " N/A", "N/A,NULL", ",", "None,", "n/a", None, "x"]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    got = [r[0] for r in df.orderBy("i").select(null_if_token(F.col("c"))).collect()]
+    assert got == [None, None, None, "Null", " N/A", "N/A,NULL", ",", "None,", None, None, "x"]
