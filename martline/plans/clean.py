@@ -35,12 +35,14 @@ def typed_lines(raw: DataFrame, keep_raw=("order_id", "order_date", "ship_date")
     Keeps the delivery metadata and the raw text of the ``keep_raw`` cells
     (prefixed ``raw_``) so one frame can feed cleaned rows and reports on the
     original cells. Missing-value tokens are no dates or numbers, so those cells need no look-up of them.
+    Cells that ``raw`` leaves out are left out here too.
     """
-    cells = {c: null_if_token(F.col(c)) for c in EXPORT_COLUMNS}
+    present = [c for c in EXPORT_COLUMNS if c in raw.columns]
+    cells = {c: null_if_token(F.col(c)) for c in present}
     out = {c: F.col(c) for c in DELIVERY_COLUMNS + (("seq",) if "seq" in raw.columns else ())}
     for c in keep_raw:
         out[f"raw_{c}"] = F.col(c)
-    for c in EXPORT_COLUMNS:
+    for c in present:
         if c in ("order_date", "ship_date"):
             out[c] = parse_export_date(F.col(c))
         elif c == "postal_code":
@@ -51,7 +53,8 @@ def typed_lines(raw: DataFrame, keep_raw=("order_id", "order_date", "ship_date")
             out[c] = parse_quantity(F.col(c))
         else:
             out[c] = cells[c]
-    out["supplier_name"] = first_word(cells["product_name"])
+    if "product_name" in cells:
+        out["supplier_name"] = first_word(cells["product_name"])
     return raw.select(*[col.alias(name) for name, col in out.items()])
 
 

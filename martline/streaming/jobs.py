@@ -18,7 +18,7 @@ more whole files per micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +48,15 @@ class StopRequested(RuntimeError):
 def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: TableStore,
                 handle: Callable[[DataFrame, TableStore, str], list[str]],
                 files_per_batch: int = 1, max_batches: int | None = None,
-                by_key: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+                by_key: Callable[[DataFrame], DataFrame] | None = None,
+                columns: Sequence[str] | None = None) -> bool:
     """Drain the landing folder through ``handle``, committing each batch once.
 
     ``handle(batch, store, run_id)`` writes the batch's tables under ``run_id``
     and returns their names. ``by_key`` aggregates the stream; a batch then holds the
-    groups that its lines touched, with their values since the stream began. With ``max_batches`` the stream stops, like a
+    groups that its lines touched, with their values since the stream began. ``columns`` names the
+    columns that ``handle`` uses: a batch cannot leave out columns once the stream has begun, so
+    without them every use of a batch reads whole lines. With ``max_batches`` the stream stops, like a
     crash, when the next batch begins; that batch is not marked processed, so
     a restart picks it up. Returns True when the landing folder was drained.
     """
@@ -75,6 +78,8 @@ def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: Table
         handled["n"] += 1
 
     stream = read_landing(spark, landing, files_per_batch)
+    if columns is not None:
+        stream = stream.select(*columns)
     if by_key is not None:
         stream = by_key(stream)
     query = (stream.writeStream.foreachBatch(each).outputMode("append" if by_key is None else "update")
@@ -143,6 +148,9 @@ def unique_lines_output(store: TableStore) -> DataFrame:
 
 # Daily sales with a lateness bound -----------------------------------------------------
 
+SALES_COLUMNS = ("src_file", "src_line", "loaded_at", "order_id", "order_date", "ship_date", "sales")
+
+
 def daily_sales_batch(batch: DataFrame, store: TableStore, run_id: str,
                       max_days_late: int = 30) -> list[str]:
     """Add the clean rows landing at most ``max_days_late`` days after their order date to the
@@ -153,12 +161,13 @@ def daily_sales_batch(batch: DataFrame, store: TableStore, run_id: str,
     much as its own rows and the open days, however long the stream has run.
     """
     stored = store.read_all()
-    clean = typed_lines(batch).filter(F.col("order_date").isNotNull()
-                                      & F.col("ship_date").isNotNull())
+    # every table below is made from these few columns, so the batch is read and cleaned once
+    lines = staged(typed_lines(batch, keep_raw=()).select(*SALES_COLUMNS), "sales-lines")
+    clean = lines.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
     late_by = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
     days = (clean.filter(late_by <= max_days_late).groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")))
-    arrived = batch.select(F.to_date("loaded_at").alias("arrived_until"))
+    arrived = lines.select(F.to_date("loaded_at").alias("arrived_until"))
     if "open_days" in stored:
         days = (days.unionByName(stored["open_days"]).groupBy("order_date")
                 .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales")))

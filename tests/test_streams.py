@@ -93,3 +93,16 @@ def test_orders_are_stored_once(spark, folder, landing, scratch_dir):
     out = jobs.orders_output(store)
     assert rows_of(out, want.columns) == rows_of(want, want.columns)
     assert out.count() == out.select("order_id").distinct().count()
+
+
+def test_daily_sales_need_few_columns(spark, landing, scratch_dir):
+    seen, outputs = set(), []
+    for columns in (None, jobs.SALES_COLUMNS):
+        def handle(batch, store, run_id):
+            seen.add(tuple(batch.columns))
+            return jobs.daily_sales_batch(batch, store, run_id)
+        store = TableStore(spark, f"{scratch_dir}/store-{len(outputs)}")
+        assert jobs.run_batches(spark, landing, f"{scratch_dir}/checkpoint-{len(outputs)}", store, handle,
+                                files_per_batch=10, columns=columns)
+        outputs.append(rows_of(jobs.daily_sales_output(store), ["order_date", "lines", "sales", "final"]))
+    assert jobs.SALES_COLUMNS in seen and outputs[0] == outputs[1]
