@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.session import staged, target_partitions
+from martline.session import staged
 
 ColumnLike = str | Column
 
@@ -40,12 +40,12 @@ def with_dense_index(df: DataFrame, order_by: Sequence[ColumnLike], name: str,
     an input that is costly to compute (joins, aggregates) ``costly_input``
     stores it first, so both passes read the stored rows.
     """
-    spark = df.sparkSession
-    n = partitions or target_partitions(spark)
     order = _cols(order_by)
     if costly_input:
         df = staged(df, "index-input")
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # without a given count, adaptive execution merges small ranges, so a small table makes few files
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     if transform is not None:
         ordered = transform(ordered)
     tagged = staged(ordered.withColumn("_ix_part", F.spark_partition_id())

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.session import shared_dir
+from martline.session import shared_dir, staged
 from martline.sources.store import TableStore, new_run_id
 
 FILE = ["loaded_at", "src_file"]
@@ -28,7 +28,8 @@ def load_in_steps(raw: DataFrame, store: TableStore, tables: Sequence[str],
     files = raw.select(*FILE).distinct()
     if store.has("deliveries"):
         files = files.join(store.read("deliveries"), FILE, "left_anti")
-    files = files.withColumn("period", F.date_trunc(period, "loaded_at")).checkpoint()
+    # stored, so that its size is known and a short list is joined without sorting the lines by file
+    files = staged(files.withColumn("period", F.date_trunc(period, "loaded_at")), "new-files")
     # one row per period of the calendar, not per file
     periods = files.groupBy("period").agg(F.min("loaded_at"), F.max("loaded_at")).orderBy("period").collect()
     for done, (start, first, last) in enumerate(periods):

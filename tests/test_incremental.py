@@ -1,5 +1,8 @@
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from martline.plans import clean, customer_history, incremental, normalized, reports
 from martline.sources.store import TableStore
 
@@ -53,3 +56,18 @@ def test_history_merge_resumes_and_matches_batch_history(spark, data_root, scrat
     assert _same(past, reports.versions_from_orders(clean.unnumbered_clean_rows(then)), cols)
     assert _same(past, merged.join(past.select("version_key"), "version_key"), ["version_key", *cols[:3]])
     assert customer_history.versions_as_of(store, before="1999-01-01 00:00:00").count() == 0
+
+
+def test_order_lines_are_not_sorted_to_number_them(spark, data_root, scratch_dir, monkeypatch):
+    sorted_by = []
+    repartition = type(spark.range(0)).repartitionByRange
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange",
+                        lambda df, *args: sorted_by.append(df.columns) or repartition(df, *args))
+    raw = clean.read_export(spark, os.path.join(data_root, "sf0.001")).filter(
+        F.col("loaded_at") < F.lit(dt.datetime(2011, 3, 1)))
+    store = TableStore(spark, os.path.join(scratch_dir, "unsorted"))
+    assert incremental.load_deliveries(raw, store) is True
+    lines = store.read("order_lines")
+    assert 0 < lines.count() == lines.select("line_id").distinct().count()
+    # only the places, suppliers and the like are numbered in order
+    assert sorted_by and not any({"sales", "order_id"} & set(columns) for columns in sorted_by)
