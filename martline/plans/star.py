@@ -159,9 +159,17 @@ def facts_from(resolved: DataFrame, resolved_is_stored: bool = False) -> DataFra
     Unless ``resolved`` is already stored (checkpointed or written), it is
     checkpointed before numbering so its joins run once.
     """
-    kept = resolved.filter(_all_keys_present())
-    keyed = with_dense_index(kept, ["order_date", "line_id"], "sales_key",
-                             costly_input=not resolved_is_stored)
+    return fact_rows(with_dense_index(complete_lines(resolved), ["order_date", "line_id"], "sales_key",
+                                      costly_input=not resolved_is_stored))
+
+
+def complete_lines(resolved: DataFrame) -> DataFrame:
+    """Lines with every key resolved."""
+    return resolved.filter(_all_keys_present())
+
+
+def fact_rows(keyed: DataFrame) -> DataFrame:
+    """Resolved lines with a ``sales_key`` in the fact's columns."""
     return keyed.select(
         "sales_key", "order_id", "product_key", "customer_key", "location_key", "ship_mode_key",
         "order_date_key", "ship_date_key",
