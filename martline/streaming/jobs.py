@@ -7,10 +7,10 @@ is skipped when the stream replays it after a restart, and a half-written
 batch is redone into a fresh run folder. Together with the stream's own
 checkpoint this gives exactly-once results across stops and restarts.
 
-Jobs that must remember keys (lines already seen, orders, customers) let the
-stream aggregate by key: the engine keeps that state with the checkpoint, and a
-batch gets the keys it touched with their values so far. What a batch costs then
-follows its own rows, not those that came before.
+Jobs that keep values by key (orders, customers) let the stream aggregate by key:
+the engine keeps that state with the checkpoint, and a batch gets the keys it touched
+with their values so far. What a batch costs then follows its own rows, not those that
+came before. Lines already seen are remembered by a short key stored with each line.
 
 Deliveries are assumed to land in file order (loaded_at, src_file), one or
 more whole files per micro-batch.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.operators.keys import with_dense_index
@@ -53,8 +53,9 @@ def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: Table
     """Drain the landing folder through ``handle``, committing each batch once.
 
     ``handle(batch, store, run_id)`` writes the batch's tables under ``run_id``
-    and returns their names. ``by_key`` aggregates the stream; a batch then holds the
-    groups that its lines touched, with their values since the stream began. ``columns`` names the
+    and returns their names. ``by_key`` adds keys to the stream or aggregates it. A batch of an
+    aggregated stream holds the groups that its lines touched, with their values since the stream
+    began; ``handle`` must read it exactly once, as reading it updates that state. ``columns`` names the
     columns that ``handle`` uses: a batch cannot leave out columns once the stream has begun, so
     without them every use of a batch reads whole lines. With ``max_batches`` the stream stops, like a
     crash, when the next batch begins; that batch is not marked processed, so
@@ -70,8 +71,7 @@ def run_batches(spark: SparkSession, landing: str, checkpoint: str, store: Table
         if max_batches is not None and handled["n"] >= max_batches:
             raise StopRequested(step)
         run_id = new_run_id()
-        # reading an aggregated batch updates its state, so it is read once
-        tables = handle(batch if by_key is None else staged(batch, "stream-batch"), store, run_id)
+        tables = handle(batch, store, run_id)
         store.commit(run_id, tables, mode="append", step=step,
                      replaced=[t for t in tables if t in REPLACED or "/" in t])
         done.add(step)
@@ -118,32 +118,32 @@ def clean_lines_output(store: TableStore) -> DataFrame:
 DEDUP_COLUMNS = ("src_file", "src_line", "loaded_at") + LANDED_COLUMNS
 
 
-def _with_batch_time(lines: DataFrame) -> DataFrame:
-    """Adds the start time of the batch that a line came with, which a replay keeps."""
-    return lines.withColumn("_batch", F.current_timestamp())
-
-
-def _is_new() -> F.Column:
-    """Whether all lines of a group came with the batch at hand."""
-    return F.col("_first_batch") == F.col("_last_batch")
+def copies_by_cells(lines: DataFrame) -> DataFrame:
+    """Adds ``_cells``, a digest that lines share when all their cells are equal, null to null.
 
+    The lengths of the cells stand before their text, so no two lists of cells give one text.
+    """
+    lengths = [F.coalesce(F.octet_length(c).cast("string"), F.lit("-")) for c in EXPORT_COLUMNS]
+    text = F.concat_ws(",", *lengths, F.concat_ws("", *EXPORT_COLUMNS))
+    return lines.withColumn("_cells", F.unhex(F.sha2(text, 256)))
 
-def copies_by_cells(lines: DataFrame) -> DataFrame:
-    """One group for all lines with the same cells, with the place of the earliest."""
-    return (_with_batch_time(lines).groupBy(*EXPORT_COLUMNS)
-            .agg(F.min(F.struct(*FILE_ORDER)).alias("_place"),
-                 F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch")))
 
+def dedup_batch(lines: DataFrame, store: TableStore, run_id: str) -> list[str]:
+    """Store the earliest line of each group of copies that no earlier batch held.
 
-def dedup_batch(groups: DataFrame, store: TableStore, run_id: str) -> list[str]:
-    """Store the earliest line of each group of copies that no earlier batch held."""
-    first = groups.filter(_is_new()).select(*EXPORT_COLUMNS, "_place.*")
-    store.write("unique_lines", first.select(*DEDUP_COLUMNS), run_id)
+    Of the lines stored before, only the digests are read.
+    """
+    in_order = Window.partitionBy("_cells").orderBy(*FILE_ORDER)
+    first = lines.withColumn("_copy", F.row_number().over(in_order)).filter("_copy = 1")
+    stored = store.read_all()
+    if "unique_lines" in stored:
+        first = first.join(stored["unique_lines"].select("_cells"), "_cells", "left_anti")
+    store.write("unique_lines", first.select(*DEDUP_COLUMNS, "_cells"), run_id)
     return ["unique_lines"]
 
 
 def unique_lines_output(store: TableStore) -> DataFrame:
-    return store.read("unique_lines")
+    return store.read("unique_lines").drop("_cells")
 
 
 # Daily sales with a lateness bound -----------------------------------------------------
@@ -192,6 +192,16 @@ def daily_sales_output(store: TableStore) -> DataFrame:
 
 # Running totals per customer -----------------------------------------------------------
 
+def _with_batch_time(lines: DataFrame) -> DataFrame:
+    """Adds the start time of the batch that a line came with, which a replay keeps."""
+    return lines.withColumn("_batch", F.current_timestamp())
+
+
+def _is_new() -> F.Column:
+    """Whether all lines of a group came with the batch at hand."""
+    return F.col("_first_batch") == F.col("_last_batch")
+
+
 def lines_by_customer(lines: DataFrame) -> DataFrame:
     """Groups of two kinds: all lines of a customer, and those of each of the customer's orders.
 
@@ -256,6 +266,7 @@ def orders_batch(changed: DataFrame, store: TableStore, run_id: str) -> list[str
     Orders are stored by the month of their date. A header never changes, so an order stays in
     its month, and only the months with a changed order are written anew.
     """
+    changed = staged(changed, "changed-orders")
     orders = changed.select("order_id", *[F.col(f"header.{c}").alias(c) for c in ORDER_FIELDS], "lines", "sales",
                             F.date_format("header.order_date", "yyyy-MM").alias("month"))
     months = [row["month"] for row in orders.select("month").distinct().collect()]

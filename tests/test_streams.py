@@ -1,4 +1,6 @@
 """The streams over deliveries of a small export, stopped on the way, against batch results."""
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,19 @@ def test_daily_sales_need_few_columns(spark, landing, scratch_dir):
                                 files_per_batch=10, columns=columns)
         outputs.append(rows_of(jobs.daily_sales_output(store), ["order_date", "lines", "sales", "final"]))
     assert jobs.SALES_COLUMNS in seen and outputs[0] == outputs[1]
+
+
+def test_lines_are_copies_only_when_all_cells_are_equal(spark):
+    # made-up cells: moved one column on, run together, and with the separator of the digest's lengths
+    starts = [("a", None), (None, "a"), ("ab", "c"), ("a", "bc"), ("", None), (None, ""), ("1,2", ""), ("1", ",2"), ("a", None)]
+    rows = [start + (None,) * (len(EXPORT_COLUMNS) - 2) for start in starts]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in EXPORT_COLUMNS))
+    digests = [bytes(r["_cells"]) for r in jobs.copies_by_cells(lines).collect()]
+    assert len(set(digests)) == len(starts) - 1 and digests[0] == digests[-1]
+
+
+def test_lines_seen_are_not_kept_whole_as_stream_state(spark, landing, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    assert jobs.run_batches(spark, landing, f"{scratch_dir}/checkpoint", store, jobs.dedup_batch, files_per_batch=10,
+                            by_key=jobs.copies_by_cells)
+    assert jobs.unique_lines_output(store).count() and not os.path.exists(f"{scratch_dir}/checkpoint/state")
