@@ -97,6 +97,15 @@ def _rows_so_far(store: TableStore, names: list[str]) -> int:
     return sum(store.read(n).count() for n in names if store.has(n))
 
 
+def _keyed_if_clean(lines: DataFrame, key: str) -> DataFrame:
+    """Typed lines whose ``key`` is null where a date cannot be read.
+
+    Such lines are left out after grouping: a filter before it would have every date parsed twice.
+    """
+    has_dates = F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
+    return typed_lines(lines, keep_raw=()).withColumn(key, F.when(has_dates, F.col(key)))
+
+
 # Cleaning ------------------------------------------------------------------------
 
 def clean_batch(batch: DataFrame, store: TableStore, run_id: str) -> list[str]:
@@ -252,10 +261,11 @@ ORDER_FIELDS = ("customer_id", "order_date", "ship_date", "ship_mode", "order_pr
 
 
 def lines_by_order(lines: DataFrame) -> DataFrame:
-    """Orders with the header of their earliest line, and the count and sales of all lines."""
-    clean = (typed_lines(lines).filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
-                                       & F.col("order_id").isNotNull()))
-    return (clean.groupBy("order_id")
+    """Orders with the header of their earliest line, and the count and sales of all lines.
+
+    Lines that count for no order are in the group without an order.
+    """
+    return (_keyed_if_clean(lines, "order_id").groupBy("order_id")
             .agg(F.min(F.struct(*FILE_ORDER, *ORDER_FIELDS)).alias("header"),
                  F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")))
 
@@ -266,7 +276,7 @@ def orders_batch(changed: DataFrame, store: TableStore, run_id: str) -> list[str
     Orders are stored by the month of their date. A header never changes, so an order stays in
     its month, and only the months with a changed order are written anew.
     """
-    changed = staged(changed, "changed-orders")
+    changed = staged(changed.filter(F.col("order_id").isNotNull()), "changed-orders")
     orders = changed.select("order_id", *[F.col(f"header.{c}").alias(c) for c in ORDER_FIELDS], "lines", "sales",
                             F.date_format("header.order_date", "yyyy-MM").alias("month"))
     months = [row["month"] for row in orders.select("month").distinct().collect()]

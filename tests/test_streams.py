@@ -124,3 +124,12 @@ def test_lines_seen_are_not_kept_whole_as_stream_state(spark, landing, scratch_d
     assert jobs.run_batches(spark, landing, f"{scratch_dir}/checkpoint", store, jobs.dedup_batch, files_per_batch=10,
                             by_key=jobs.copies_by_cells)
     assert jobs.unique_lines_output(store).count() and not os.path.exists(f"{scratch_dir}/checkpoint/state")
+
+
+def parsed_dates(groups):
+    """How many times the plan rewrites a cell to a date."""
+    return groups._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(")
+
+
+def test_orders_parse_each_date_once(spark, folder):
+    assert parsed_dates(jobs.lines_by_order(read_export(spark, folder))) == 2
