@@ -214,12 +214,13 @@ def _is_new() -> F.Column:
 def lines_by_customer(lines: DataFrame) -> DataFrame:
     """Groups of two kinds: all lines of a customer, and those of each of the customer's orders.
 
-    The first carry the totals, the second tell a new order from one seen before.
+    The first carry the totals, the second tell a new order from one seen before. Lines that
+    count for no customer are in the groups without a customer.
     """
-    clean = (typed_lines(lines).filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
-                                       & F.col("customer_id").isNotNull()))
+    clean = _keyed_if_clean(lines, "customer_id")
+    order_id = F.when(F.col("customer_id").isNotNull(), F.col("order_id"))
     as_total = F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("order_id"))
-    as_order = F.struct(F.lit(False).alias("is_total"), F.col("order_id"))
+    as_order = F.struct(F.lit(False).alias("is_total"), order_id.alias("order_id"))
     return (_with_batch_time(clean)
             .select("customer_id", "order_date", "sales", "_batch", F.inline(F.array(as_total, as_order)))
             .groupBy("customer_id", "is_total", "order_id")
@@ -236,7 +237,7 @@ def customer_totals_batch(groups: DataFrame, store: TableStore, run_id: str) ->
     """
     new_order = ~F.col("is_total") & F.col("order_id").isNotNull() & _is_new()
     values = ["lines", "sales", "first_order_date", "last_order_date"]
-    totals = groups.groupBy("customer_id").agg(
+    totals = groups.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count_if(new_order).alias("orders"), *[F.max(F.when(F.col("is_total"), F.col(c))).alias(c) for c in values])
     stored = store.read_all()
     if "customer_totals" in stored:

@@ -133,3 +133,7 @@ def parsed_dates(groups):
 
 def test_orders_parse_each_date_once(spark, folder):
     assert parsed_dates(jobs.lines_by_order(read_export(spark, folder))) == 2
+
+
+def test_customer_totals_parse_each_date_once(spark, folder):
+    assert parsed_dates(jobs.lines_by_customer(read_export(spark, folder))) == 2
